@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from tests.support import write_table
+from tests.support import table_records, write_table
 from visitcast.session import build_session
 from visitcast.sources.schemas import BY_TABLE
 
@@ -50,10 +50,11 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+def empty_dir(spark: SparkSession, tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows. Only the stored models are there, since scoring refuses to start without them."""
     folder = str(tmp_path_factory.mktemp("empty"))
     for name in BY_TABLE:
-        write_table(folder, name, [])
+        write_table(folder, name, table_records(tiny_dir, name) if name == "model_terms" else [])
     return folder
 
 

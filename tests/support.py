@@ -4,19 +4,26 @@ import importlib
 import inspect
 import math
 import pkgutil
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import visitcast.queries
+from visitcast.columns import LABEL
+from visitcast.learning.labelled import Labelled
 from visitcast.sources import schemas
+from visitcast.sources.files import Journal
 from visitcast.sources.tables import table_path
 
 PAYMENT_PAGE = "/buy/processPayU"
@@ -42,6 +49,16 @@ def frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataF
     return spark.createDataFrame(as_arrow(records, schema), schema)
 
 
+def labelled(spark: SparkSession, labels: Sequence[int], **features: Sequence[float | None]) -> Labelled:
+    """One visitor per label, with the given numeric features."""
+    lines = [
+        {"clientid": str(number), "target_date": date(2021, 2, 1), LABEL: label, **dict(zip(features, values))}
+        for number, (label, *values) in enumerate(zip(labels, *features.values(), strict=True))
+    ]
+    schema = ", ".join([f"clientid string, target_date date, {LABEL} long", *(f"{name} double" for name in features)])
+    return Labelled.of(frame(spark, lines, schema).coalesce(2), list(features))
+
+
 def write_table(folder: str | Path, name: str, records: Sequence[Mapping], files: int = 1) -> str:
     """Write one of the input tables as a folder of Parquet files."""
     path = Path(table_path(str(folder), name))
@@ -64,6 +81,20 @@ def file_times(folder: str | Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+@contextmanager
+def stopped_at_commit(number: int) -> Iterator[None]:
+    """Stop the job in the block just before its so-manyth journal entry, when that step's data is written."""
+    append, entries = Journal.append, count(1)
+
+    def append_or_stop(journal: Journal, entry: dict) -> None:
+        if next(entries) >= number:
+            raise InterruptedError("stopped for the test")
+        append(journal, entry)
+
+    with patch.object(Journal, "append", append_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -53,12 +53,17 @@ def any_of(rules: Iterable[str]) -> str:
     return " OR ".join(f"({rule})" for rule in rules)
 
 
+def fields_of(expression: str) -> list[str]:
+    """The hit fields that an expression mentions. It must mention one."""
+    mentioned = set(_MENTION.findall(expression.lower()))
+    if not mentioned:
+        raise ValueError(f"{expression!r} mentions none of the hit fields {list(HIT_FIELDS)} as hit.<field>")
+    return [field for field in HIT_FIELDS if field in mentioned]
+
+
 def flat_hits(*expressions: str) -> str:
     """The row's hits as flat structs with just the fields that `expressions` mention."""
-    mentioned = set(_MENTION.findall(" ".join(expressions).lower()))
-    if not mentioned:
-        raise ValueError(f"{expressions} mention none of the hit fields {list(HIT_FIELDS)} as hit.<field>")
-    return f"arrays_zip({', '.join(path for field, path in HIT_FIELDS.items() if field in mentioned)})"
+    return f"arrays_zip({', '.join(HIT_FIELDS[field] for field in fields_of(' '.join(expressions)))})"
 
 
 def any_hit(rule: str) -> str:

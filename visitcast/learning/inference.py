@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.linear import LinearFit, Problem, TrainingSet
+from visitcast.learning.newton import Descent
 from visitcast.model import Model
 
 # Near a finite maximum Newton's gains collapse. If the classes can be separated they only shrink by 1/e.
@@ -38,33 +40,39 @@ def significance_stages(
     if not data.size or not features:
         return [Coefficient("full", name) for name in features], None
     with TrainingSet(data.rows, data.summaries, data.label) as rows:
-        [full] = rows.fit([Problem(features, intercept=False)])
-        table = _regression_table("full", full, level)
+        table, full = _stage(rows, "full", Problem(features, intercept=False), level)
         model = Model.linear("reduced", 0.0, {}, {})
         if significant := [line.feature for line in table if line.significant]:
-            [reduced] = rows.fit([Problem(significant, intercept=False, start=full)])
-            table += _regression_table("reduced", reduced, level)
-            model = rows.model("reduced", reduced)
+            lines, reduced = _stage(rows, "reduced", Problem(significant, intercept=False, start=full), level)
+            table, model = table + lines, rows.model("reduced", reduced)
     return table, model if all(line.coefficient is not None for line in table) else None
 
 
-def _regression_table(stage: str, fit: LinearFit, level: float) -> list[Coefficient]:
-    errors = _standard_errors(fit)
+def _stage(rows: TrainingSet, stage: str, problem: Problem, level: float) -> tuple[list[Coefficient], LinearFit]:
+    [fit] = rows.fit([problem])
+    errors = None
+    if _has_settled(fit.descent):
+        # One more pass, so that the information matrix is the one at the estimate itself.
+        [fit] = rows.fit([replace(problem, start=fit)])
+        errors = _standard_errors(fit.descent.derivatives.hessian)
     if errors is None:
-        return [Coefficient(stage, name) for name in fit.weights]
+        return [Coefficient(stage, name) for name in fit.weights], fit
     table = []
     for (name, weight), error in zip(fit.weights.items(), errors):
         p_value = math.erfc(abs(weight / error) / math.sqrt(2))
         table.append(Coefficient(stage, name, weight, error, weight / error, p_value, p_value < level))
-    return table
+    return table, fit
 
 
-def _standard_errors(fit: LinearFit) -> list[float] | None:
-    gains, information = fit.descent.gains, fit.descent.derivatives.hessian
-    still_climbing = len(gains) > 1 and gains[-1] > _SETTLED_GAIN_RATIO * gains[-2]
-    if still_climbing or not fit.descent.converged or not (information.diagonal() > 0).all():
-        return None
+def _has_settled(descent: Descent) -> bool:
+    gains = descent.gains
+    return descent.converged and (len(gains) == 1 or gains[-1] <= _SETTLED_GAIN_RATIO * gains[-2])
+
+
+def _standard_errors(information: np.ndarray) -> list[float] | None:
     scale = np.sqrt(information.diagonal())
+    if not scale.all():
+        return None
     balanced = information / scale / scale[:, None]
     if np.linalg.eigvalsh(balanced)[0] < _SINGULAR:
         return None

@@ -14,7 +14,7 @@ from visitcast.functions.sql import named_columns, quoted
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.linear import Problem, TrainingSet
 from visitcast.operators.cleaning import mean_filled
-from visitcast.operators.distributions import stacked
+from visitcast.operators.distributions import stacked, with_blank_rows
 from visitcast.operators.ranking import with_report_rank
 from visitcast.parallel import run_concurrently
 
@@ -70,12 +70,13 @@ def anova_scores(data: Labelled, keep: int = 10) -> DataFrame:
         "freedom / (freedom + f_score), freedom / 2, 0.5D))"
     )
     values = stacked({name: [value] for name, value in mean_filled(data.summaries).items()}, "x")
-    every_feature = data.rows.sparkSession.range(1).select(F.explode(F.lit(data.features)).alias("column_name"))
-    report = (
+    classes = (
         data.rows.selectExpr(f"{quoted(data.label)} AS label", values)
         .groupBy("column_name", "label")
         .agg(*named_columns(per_class))
-        .unionByName(every_feature, allowMissingColumns=True)
+    )
+    report = (
+        with_blank_rows(classes, data.features)
         .groupBy("column_name")
         .agg(*named_columns(per_feature))
         .selectExpr("column_name AS feature", "f_score", f"if(f_score IS NULL, NULL, {tail}) AS p_value")

@@ -52,10 +52,19 @@ class Term:
             return f"double({contains_flag(column, self.category)})"
         if self.spread == 0:
             return "0D"
-        filled = f"coalesce(double({column}), {literal(self.fill_value)})"
-        scaled = f"(({filled} - {literal(self.center)}) / {literal(self.spread)})"
+        scaled = f"({self._centred} / {literal(self.spread)})"
         return scaled if self.kind == "scaled" else f"least(greatest({scaled}, 0D), 1D)"
 
+    def summand(self, unit: float) -> str:
+        """The expression for weight times value, counted in multiples of `unit`."""
+        if self.kind == "scaled" and self.spread:
+            return f"{literal(self.weight / unit / self.spread)} * {self._centred}"
+        return f"{literal(self.weight / unit)} * {self.value}"
+
+    @property
+    def _centred(self) -> str:
+        return f"(coalesce(double({quoted(self.input_column)}), {literal(self.fill_value)}) - {literal(self.center)})"
+
 
 @dataclass(frozen=True)
 class Model:

@@ -9,7 +9,7 @@ from visitcast.columns import LABEL
 from visitcast.functions.sql import literal, named_columns, quoted
 from visitcast.operators.batches import as_matrix, fold_batches
 from visitcast.operators.cleaning import mean_filled
-from visitcast.operators.distributions import stacked, summarise_columns
+from visitcast.operators.distributions import stacked, summarise_columns, with_blank_rows
 from visitcast.operators.ranking import with_report_rank
 from visitcast.sources.tables import small_frame
 
@@ -77,7 +77,7 @@ def leakage_ranking(rows: DataFrame, measures: Sequence[str], limit: float = 0.5
     correlation = f"if({both_vary}, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
     values = stacked({name: [f"double({quoted(name)})"] for name in measures}, "x")
     report = (
-        rows.selectExpr(f"double({quoted(label)}) AS label", values)
+        with_blank_rows(rows.selectExpr(f"double({quoted(label)}) AS label", values), measures)
         .selectExpr("column_name AS feature", "x", "if(x IS NULL, NULL, label) AS y")
         .groupBy("feature")
         .agg(*named_columns({"correlation": correlation}))

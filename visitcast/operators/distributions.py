@@ -108,14 +108,18 @@ def _cell(field: T.StructField) -> tuple[str, str]:
     return number, "string(NULL)" if kind == "number" else category_text(field.name)
 
 
+def with_blank_rows(stacked_rows: DataFrame, columns: Sequence[str], *values: str) -> DataFrame:
+    """Add a row of nulls, but for `values`, per column, so that a report lists it even for an empty table."""
+    one_row = stacked_rows.sparkSession.range(1, numPartitions=1)
+    blanks = one_row.selectExpr(*values, f"explode(array({literals(columns)})) AS column_name")
+    return stacked_rows.unionByName(blanks, allowMissingColumns=True)
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
     """`row_count` and `converters` of every distinct cell. Each column has a null cell, if only of 0 rows."""
     found = cells(rows, columns, "1L AS row_count", f"bigint({quoted(label) if label else 0}) AS converters")
-    blanks = rows.sparkSession.range(1, numPartitions=1).selectExpr(
-        "0L AS row_count", "0L AS converters", f"explode(array({literals(columns)})) AS column_name"
-    )
     return (
-        found.unionByName(blanks, allowMissingColumns=True)
+        with_blank_rows(found, columns, "0L AS row_count", "0L AS converters")
         .groupBy("column_name", "number", "text")
         .agg(*named_columns({"row_count": "sum(row_count)", "converters": "sum(converters)"}))
     )

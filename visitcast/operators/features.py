@@ -1,11 +1,12 @@
 """The labelled visitor feature table that models train on and score."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from visitcast.columns import LABEL
+from visitcast.columns import LABEL, ROW_KEYS
 from visitcast.functions import hits
 from visitcast.functions.sql import literal, named, quoted
 from visitcast.functions.text import decimal_number
@@ -40,6 +41,13 @@ class FeatureRules:
     purchase_history: bool = False
     single_touch: bool = False
 
+    def __post_init__(self) -> None:
+        for rule in (hits.any_of(self.positive_terms), self.conversion, *self.flags.values()):
+            hits.fields_of(rule)
+        names = Counter([*ROW_KEYS, *BEHAVIOUR_TYPES, *HISTORY_TYPES, *self.flags, self.label_column])
+        if taken := [name for name, uses in names.items() if uses > 1]:
+            raise ValueError(f"the feature table already has columns named {taken}")
+
 
 ACCOUNT_FLAGS = {
     "create_account": hits.is_event("account", "create"),
@@ -85,8 +93,6 @@ def build_features(sessions: DataFrame, window: RunWindow, rules: FeatureRules =
         columns.extend(HISTORY_TYPES)
 
     flags = {**rules.flags, rules.label_column: hits.any_of(rules.positive_terms)}
-    if taken := sorted({*columns, "target_date"}.intersection(flags) | {rules.label_column} & {*rules.flags}):
-        raise ValueError(f"the feature table already has columns named {taken}")
     # Flags travel under numbered names, so that a shop's names cannot clash with working columns.
     carried_as = {name: f"flag_{number}" for number, name in enumerate(flags)}
     tallies = {

@@ -19,6 +19,7 @@ from visitcast.operators.distributions import (
     stacked,
     summarise_columns,
     value_counts,
+    with_blank_rows,
 )
 from visitcast.operators.ranking import with_report_rank
 
@@ -95,8 +96,9 @@ def approximate_profile(rows: DataFrame, measures: Sequence[str], others: Sequen
         "quartiles": f"percentile_approx({measured}, array({literals(QUARTILES.values())}), 1000)",
     }
     quartiles = {name: f"quartiles[{place}]" for place, name in enumerate(QUARTILES)}
+    columns = [*measures, *others]
     return (
-        cells(rows, [*measures, *others])
+        with_blank_rows(cells(rows, columns), columns)
         .groupBy("column_name")
         .agg(*named_columns(sketches))
         .selectExpr("column_name", "non_null", "approx_distinct", *named(quartiles))

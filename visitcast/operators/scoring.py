@@ -13,6 +13,9 @@ from visitcast.sources.tables import small_frame
 
 # Spark searches a literal map entry by entry, so longer ones are joined as a hash table instead.
 INLINE_LOOKUP_LIMIT = 512
+# Log odds are summed in this unit. A power of two costs no precision, and it keeps extreme inputs from
+# overflowing into infinities of both signs, whose sum would be NaN.
+_SUMMING_UNIT = 2.0**200
 
 
 def look_up(
@@ -41,13 +44,13 @@ def _probability(rows: DataFrame, model: Model) -> tuple[DataFrame, str]:
     summands, level_weights = [], {}
     for term in model.terms:
         if term.kind == "equals":
-            level_weights.setdefault(term.input_column, {})[term.category] = term.weight
+            level_weights.setdefault(term.input_column, {})[term.category] = term.weight / _SUMMING_UNIT
         else:
-            summands.append(f"{literal(term.weight)} * {term.value}")
+            summands.append(term.summand(_SUMMING_UNIT))
     for column, weights in level_weights.items():
         rows, weight = look_up(rows, column, weights, default=0.0)
         summands.append(weight)
-    return rows, probability(total_of(summands))
+    return rows, probability(f"{total_of(summands)} * {literal(_SUMMING_UNIT)}")
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:

@@ -14,7 +14,7 @@ from visitcast.operators.evaluation import confusion_counts, scorecard
 from visitcast.operators.scoring import score_with_each, with_predictions
 from visitcast.parallel import run_concurrently
 from visitcast.plans.filling import fill_backtest, fill_training
-from visitcast.plans.training import LEAKAGE_VARIANTS, Trainer
+from visitcast.plans.training import Trainer
 from visitcast.settings import Settings
 from visitcast.sources.models import ModelStore
 from visitcast.sources.tables import replace_table, small_frame
@@ -50,7 +50,7 @@ def compare_variants(
     trainer: Trainer,
     target_date: date,
     later_rows: DataFrame,
-    variants: Mapping[str, Sequence[str]] = LEAKAGE_VARIANTS,
+    variants: Mapping[str, Sequence[str]],
     threshold: float = 0.5,
 ) -> DataFrame:
     """Train and register the variants, and show how each does on later rows."""
@@ -74,7 +74,8 @@ def trainer_for(rows: DataFrame, settings: Settings, target_days: int) -> Traine
         rows,
         ModelStore(rows.sparkSession, settings.path(settings.tables.models)),
         target_days,
-        ModelInputs().available_in(rows.columns).with_custom(settings.custom_variables),
+        ModelInputs().available_in(rows.columns),
+        settings.custom_variables,
         settings.label,
         settings.class_weights,
     )

@@ -11,14 +11,19 @@ from visitcast.sources.tables import read_sessions
 
 
 def load_shards(
-    spark: SparkSession, export_path: str, table_path: str, reload: Collection[str] = (), shards_per_step: int = 366
+    spark: SparkSession,
+    export_path: str,
+    table_path: str,
+    reload: Collection[str] = (),
+    shards_per_step: int = 92,
+    visitor_id_column: str = "clientid",
 ) -> DataFrame:
     """Store the export's `table_suffix=` folders that are not loaded yet, and report on all of them.
 
     Rows without a visitor id are rejected and the others are kept as they are. Shards named in `reload`
     are loaded again and replace only themselves. A stopped load resumes with its unfinished step.
     """
-    exported = read_sessions(spark, export_path)
+    exported = read_sessions(spark, export_path, visitor_id_column)
     table = PartitionedTable(spark, table_path, "table_suffix")
     delivered = partition_values(spark, export_path, "table_suffix")
     if unknown := sorted(set(reload) - set(delivered)):
@@ -26,12 +31,13 @@ def load_shards(
     if not delivered:
         return shard_report(exported, known_visitors(exported))
 
+    accepted = known_visitors(exported).withColumnRenamed("clientid", visitor_id_column)
     pending = sorted({*table.unfinished(delivered), *reload})
     for start in range(0, len(pending), shards_per_step):
         shards = pending[start : start + shards_per_step]
         # The export is already split by shard, so the rows go from file to file without a shuffle.
-        table.replace(known_visitors(exported).where(f"table_suffix IN ({literals(shards)})"), shards)
-    return shard_report(exported, table.read(delivered))
+        table.replace(accepted.where(f"table_suffix IN ({literals(shards)})"), shards)
+    return shard_report(exported, table.read(delivered).withColumnRenamed(visitor_id_column, "clientid"))
 
 
 def shard_report(exported: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,13 +16,6 @@ from visitcast.sources.tables import distinct_days, of_day, small_frame
 
 log = logging.getLogger(__name__)
 
-# Variant -> its custom variables. A large gain from one of them suggests that it leaks the label.
-LEAKAGE_VARIANTS = {
-    "all_features": ("create_account", "clicks_join"),
-    "no_create_account": ("clicks_join",),
-    "no_custom_dimensions": (),
-}
-
 _MONTHLY_REPORT = {
     "model_name": "string",
     "previous_model": "string",
@@ -36,6 +29,15 @@ _MONTHLY_REPORT = {
 }
 
 
+def leakage_variants(suspects: Sequence[str]) -> dict[str, Sequence[str]]:
+    """Variant -> its custom variables, leaving out one more of the suspects each time until none is left.
+
+    A large loss of accuracy without a variable suggests that it leaks the label.
+    """
+    partial = {f"no_{name}": suspects[place + 1 :] for place, name in enumerate(suspects[:-1])}
+    return {"all_features": suspects, **partial, "no_custom_dimensions": ()}
+
+
 @dataclass(frozen=True)
 class Trainer:
     """Fits models on single fills of a feature table, each of `target_days`, and saves them in `store`."""
@@ -44,6 +46,7 @@ class Trainer:
     store: ModelStore
     target_days: int = 30
     inputs: ModelInputs = ModelInputs()
+    custom_variables: Sequence[str] = ()
     label: str = LABEL
     class_weights: Sequence[float] | None = None
 
@@ -54,12 +57,10 @@ class Trainer:
 
     def train(self, target_date: date, suffix: str) -> Model | None:
         """Fit, save and reload one model, registered under its suffix. None if the fill has one class."""
-        return self.store.load(suffix) if self.train_variants(target_date, {suffix: ()}) else None
+        return self.store.load(suffix) if self.train_variants(target_date, {suffix: self.custom_variables}) else None
 
-    def train_variants(
-        self, target_date: date, variants: Mapping[str, Sequence[str]] = LEAKAGE_VARIANTS
-    ) -> dict[str, Training]:
-        """Fit, save and register a model for each variant with its further custom variables."""
+    def train_variants(self, target_date: date, variants: Mapping[str, Sequence[str]]) -> dict[str, Training]:
+        """Fit, save and register a model per variant, each with its own choice of custom variables."""
         inputs = {self.model_name(target_date, name): self.inputs.with_custom(more) for name, more in variants.items()}
         trainings = dict(zip(variants, self._fit_and_save(target_date, inputs)))
         if trainings:
@@ -77,7 +78,7 @@ class Trainer:
             if months and target_date <= max(months):
                 continue
             previous = self.store.load(months[max(months)]["model_name"]) if months and not from_scratch else None
-            inputs = {self.model_name(target_date, "monthly"): self.inputs}
+            inputs = {self.model_name(target_date, "monthly"): self.inputs.with_custom(self.custom_variables)}
             for training in self._fit_and_save(target_date, inputs, previous):
                 entry = _entry(training) | {"previous_model": previous and previous.name, "warm_start": bool(previous)}
                 self.store.register({f"monthly/{target_date}": entry, CURRENT: entry})

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import LABEL
-from visitcast.operators.features import FeatureRules
+from visitcast.operators.features import ACCOUNT_FLAGS, FeatureRules
 from visitcast.operators.scoring import score_with_each
 from visitcast.plans import backtesting
-from visitcast.plans.training import Trainer
+from visitcast.plans.training import Trainer, leakage_variants
 from visitcast.queries.standard import BACKTEST_DATE, TODAY, TRAINING_DATE, run_settings, training_rows
 from visitcast.sources.files import run_folder
 from visitcast.sources.models import ModelStore, load_models
@@ -28,7 +28,8 @@ def retrain_monthly_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models with and without the suspect custom flags, compared on the back-test fill to expose leakage."""
-    return backtesting.compare_variants(_trainer(spark, data_dir), TRAINING_DATE, _backtest_rows(spark, data_dir))
+    trainer, later_rows = _trainer(spark, data_dir), _backtest_rows(spark, data_dir)
+    return backtesting.compare_variants(trainer, TRAINING_DATE, later_rows, leakage_variants(list(ACCOUNT_FLAGS)))
 
 
 def backtest_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ class TableNames:
     staging: str = "staging_table"
     scores: str = "daily_scores"
     rollup: str = "visitor_rollup"
+    profile: str = "profile"
+    study: str = "study"
+    streams: str = "streams"
     models: str = "models"
     exports: str = "exports"
 

@@ -3,6 +3,11 @@
 Reading with them saves the inference job and keeps ids and yyyyMMdd folder names as text.
 """
 
+from collections.abc import Iterable
+
+from visitcast.columns import LABEL
+from visitcast.functions.sql import quoted
+
 SESSIONS = """
     clientid string,
     visitid bigint,
@@ -83,24 +88,27 @@ HISTORY_TYPES = {
     "products_array": "string",
 }
 
-FEATURE_ROWS = ", ".join(
-    f"{name} {data_type}"
-    for name, data_type in {
-        "clientid": "string",
-        **BEHAVIOUR_TYPES,
-        **HISTORY_TYPES,
-        "create_account": "bigint",
-        "clicks_join": "bigint",
-        "has_converted": "bigint",
-        "target_date": "date",
-    }.items()
-)
-
-DAILY_RESULTS = """
-    clientid string,
-    predicted_has_converted_probs array<struct<label: int, prob: double>>,
-    prediction_date date
-"""
+
+def sessions(visitor_id_column: str) -> str:
+    """The schema of a session table that has its own name for the visitor's id."""
+    return SESSIONS.replace("clientid", quoted(visitor_id_column))
+
+
+def feature_rows(flags: Iterable[str], label: str = LABEL) -> str:
+    """The schema of a feature table with the purchase history and a shop's own flags."""
+    types = {"clientid": "string", **BEHAVIOUR_TYPES, **HISTORY_TYPES}
+    types |= {**dict.fromkeys([*flags, label], "bigint"), "target_date": "date"}
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+
+
+def daily_results(label: str = LABEL) -> str:
+    """The schema of the stored predictions of a label."""
+    probabilities = f"{quoted(f'predicted_{label}_probs')} array<struct<label: int, prob: double>>"
+    return f"clientid string, {probabilities}, prediction_date date"
+
+
+FEATURE_ROWS = feature_rows(["create_account", "clicks_join"])
+DAILY_RESULTS = daily_results()
 
 MODEL_TERMS = """
     model_name string, kind string, input_column string, category string,

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_sessions(spark: SparkSession, path: str, visitor_id_column: str = "clientid") -> DataFrame:
     """A session table, flat or in `table_suffix=` folders. The visitor's id comes back as clientid."""
-    schema = schemas.SESSIONS.replace("clientid", quoted(visitor_id_column))
+    schema = schemas.sessions(visitor_id_column)
     return spark.read.schema(schema).parquet(path).withColumnRenamed(visitor_id_column, "clientid")
 
 

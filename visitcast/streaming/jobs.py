@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitcast.columns import LABEL
+from visitcast.functions.hits import HAS_TRANSACTION, ON_PAYMENT_PAGE
 from visitcast.functions.scores import ScoreBins, decision
+from visitcast.functions.sql import named
 from visitcast.model import Model
 from visitcast.operators.audience import current_audience
+from visitcast.operators.features import SERVING_RULES, FeatureRules
 from visitcast.operators.identity import exclude_visitors
 from visitcast.operators.scoring import score
 from visitcast.sources import schemas
@@ -28,6 +31,12 @@ class Feed:
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    visitor_id_column: str = "clientid"
+
+    def sessions(self, spark: SparkSession) -> DataFrame:
+        """Arriving session rows, with the visitor's id as clientid."""
+        arriving = self.read(spark, schemas.sessions(self.visitor_id_column))
+        return arriving.withColumnRenamed(self.visitor_id_column, "clientid")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
@@ -59,25 +68,33 @@ class RunningStream:
         return self.read()
 
 
-def track_daily_cohorts(spark: SparkSession, feed: Feed, table_path: str) -> RunningStream:
+def track_daily_cohorts(
+    spark: SparkSession, feed: Feed, table_path: str, positive: str = HAS_TRANSACTION
+) -> RunningStream:
     """Keep exact daily counts of rows, visitors, visits and converters as session files arrive."""
-    return _upserting(summaries.daily_cohorts(feed.read(spark, schemas.SESSIONS)), ["visit_day"], feed, table_path)
+    cohorts = summaries.daily_cohorts(feed.sessions(spark), positive)
+    return _upserting(cohorts, ["visit_day"], feed, table_path)
 
 
-def track_visitor_labels(spark: SparkSession, feed: Feed, table_path: str) -> RunningStream:
+def track_visitor_labels(
+    spark: SparkSession, feed: Feed, table_path: str, positive: str = HAS_TRANSACTION, conversion: str = ON_PAYMENT_PAGE
+) -> RunningStream:
     """Keep each visitor's label, conversion point and interaction count as session files arrive."""
-    return _upserting(summaries.visitor_labels(feed.read(spark, schemas.SESSIONS)), ["clientid"], feed, table_path)
+    labels = summaries.visitor_labels(feed.sessions(spark), positive, conversion)
+    return _upserting(labels, ["clientid"], feed, table_path)
 
 
 def track_visits(spark: SparkSession, feed: Feed, table_path: str) -> RunningStream:
     """Keep one merged row per visit as session files arrive."""
-    visits = summaries.merged_visits(feed.read(spark, schemas.SESSIONS))
-    return _upserting(visits, ["clientid", "visitid"], feed, table_path)
+    return _upserting(summaries.merged_visits(feed.sessions(spark)), ["clientid", "visitid"], feed, table_path)
 
 
-def track_audience(spark: SparkSession, feed: Feed, table_path: str, bins: ScoreBins = ScoreBins()) -> RunningStream:
+def track_audience(
+    spark: SparkSession, feed: Feed, table_path: str, bins: ScoreBins = ScoreBins(), label: str = LABEL
+) -> RunningStream:
     """Keep each visitor's latest score and bin as files of daily results arrive."""
-    return _upserting(current_audience(feed.read(spark, schemas.DAILY_RESULTS), bins), ["clientid"], feed, table_path)
+    audience = current_audience(feed.read(spark, schemas.daily_results(label)), bins, label)
+    return _upserting(audience, ["clientid"], feed, table_path)
 
 
 def score_arrivals(
@@ -87,11 +104,15 @@ def score_arrivals(
     model: Model,
     threshold: float,
     customers: DataFrame | None = None,
-    schema: str = schemas.FEATURE_ROWS,
+    rules: FeatureRules = SERVING_RULES,
 ) -> RunningStream:
-    """Score arriving feature rows, but for known `customers`, and append them by day exactly once."""
-    results = score(exclude_visitors(feed.read(spark, schema), customers), model).selectExpr(
-        "clientid", "target_date AS prediction_date", "prob", f"{decision('prob', threshold)} AS predicted_{LABEL}"
+    """Score arriving feature rows, built by `rules`, and append them by day exactly once, without `customers`."""
+    arriving = feed.read(spark, schemas.feature_rows(rules.flags, rules.label_column))
+    results = score(exclude_visitors(arriving, customers), model).selectExpr(
+        "clientid",
+        "target_date AS prediction_date",
+        "prob",
+        *named({f"predicted_{rules.label_column}": decision("prob", threshold)}),
     )
     writer = results.writeStream.format("parquet").partitionBy("prediction_date").option("path", table_path)
     return RunningStream(

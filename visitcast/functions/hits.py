@@ -4,8 +4,9 @@ A *hit rule* is a SQL condition on one hit, whose fields are written flat as `hi
 
     hit.eventcategory = 'account' AND hit.eventaction = 'create'
 
-A lambda over whole hits would make Spark read every field of every hit. These builders zip only the
-fields that an expression mentions, so the scan is pruned to those leaves.
+A lambda over whole hits would make Spark read every field of every hit. The expressions built here work
+on a column `flat_hits` instead, into which `operators.hits.select_with_hits` zips only the fields that
+are mentioned, so the scan is pruned to those leaves.
 """
 
 import re
@@ -54,33 +55,28 @@ def any_of(rules: Iterable[str]) -> str:
 
 
 def fields_of(expression: str) -> list[str]:
-    """The hit fields that an expression mentions. It must mention one."""
+    """The hit fields that an expression mentions."""
     mentioned = set(_MENTION.findall(expression.lower()))
-    if not mentioned:
-        raise ValueError(f"{expression!r} mentions none of the hit fields {list(HIT_FIELDS)} as hit.<field>")
     return [field for field in HIT_FIELDS if field in mentioned]
 
 
-def flat_hits(*expressions: str) -> str:
-    """The row's hits as flat structs with just the fields that `expressions` mention."""
-    return f"arrays_zip({', '.join(HIT_FIELDS[field] for field in fields_of(' '.join(expressions)))})"
-
-
 def any_hit(rule: str) -> str:
     """Whether some hit of the row meets the rule. Never null."""
-    return f"coalesce(exists({flat_hits(rule)}, hit -> {rule}), false)"
+    return f"coalesce(exists(flat_hits, hit -> {rule}), false)"
 
 
 def count_hits(rule: str) -> str:
     """How many hits of the row meet the rule. Never null."""
-    return f"coalesce(array_size(filter({flat_hits(rule)}, hit -> {rule})), 0)"
+    return f"coalesce(array_size(filter(flat_hits, hit -> {rule})), 0)"
 
 
 def hit_values(value: str, rule: str) -> str:
     """The array of `value` over the row's hits that meet the rule."""
-    return f"transform(filter({flat_hits(value, rule)}, hit -> {rule}), hit -> {value})"
+    return f"transform(filter(flat_hits, hit -> {rule}), hit -> {value})"
 
 
 def first_position(rule: str) -> str:
     """The smallest (visitid, hitnumber) of the row that meets the rule, or null."""
-    return f"array_min({hit_values('struct(visitid, hit.hitnumber AS hitnumber)', rule)})"
+    keep_lower = f"(lowest, hit) -> if(lowest <= hit.hitnumber, lowest, if({rule}, hit.hitnumber, lowest))"
+    as_position = "lowest -> if(lowest IS NULL, NULL, struct(visitid, lowest AS hitnumber))"
+    return f"aggregate(flat_hits, bigint(NULL), {keep_lower}, {as_position})"

@@ -14,7 +14,7 @@ from visitcast.learning.labelled import Labelled
 from visitcast.learning.losses import cautious_log_loss
 from visitcast.learning.newton import Derivatives, descend, newton_step, run_together
 from visitcast.model import MAX_TERMS, Model, Term
-from visitcast.operators.distributions import Summary, stacked
+from visitcast.operators.distributions import Summary, unpivoted
 from visitcast.operators.scoring import look_up
 from visitcast.sources.tables import collect_at_most
 
@@ -169,10 +169,10 @@ def fit_conversion_models(
 def _category_terms(rows: DataFrame, categories: Sequence[str]) -> list[Term]:
     if not categories:
         return []
-    values = rows.selectExpr(stacked({name: [f"string({quoted(name)})"] for name in categories}, "category"))
-    counts = collect_at_most(values.groupBy("column_name", "category").count(), MAX_TERMS, "category values")
-    counts.sort(key=lambda line: (-line["count"], line.column_name, repr(line.category)))
-    return [Term("equals", line.column_name, line.category) for line in counts]
+    values = unpivoted(rows, {name: f"string({quoted(name)})" for name in categories})
+    counts = collect_at_most(values.groupBy("column_name", "value").count(), MAX_TERMS, "category values")
+    counts.sort(key=lambda line: (-line["count"], line.column_name, repr(line.value)))
+    return [Term("equals", line.column_name, line.value) for line in counts]
 
 
 def _term_blocks(rows: DataFrame, label: str, terms: Sequence[Term], categories: Sequence[str]) -> Blocks:

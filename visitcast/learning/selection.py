@@ -14,7 +14,7 @@ from visitcast.functions.sql import named_columns, quoted
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.linear import Problem, TrainingSet
 from visitcast.operators.cleaning import mean_filled
-from visitcast.operators.distributions import stacked, with_blank_rows
+from visitcast.operators.distributions import unpivoted, with_blank_rows
 from visitcast.operators.ranking import with_report_rank
 from visitcast.parallel import run_concurrently
 
@@ -69,12 +69,8 @@ def anova_scores(data: Labelled, keep: int = 10) -> DataFrame:
         "double(java_method('org.apache.commons.math3.special.Beta', 'regularizedBeta', "
         "freedom / (freedom + f_score), freedom / 2, 0.5D))"
     )
-    values = stacked({name: [value] for name, value in mean_filled(data.summaries).items()}, "x")
-    classes = (
-        data.rows.selectExpr(f"{quoted(data.label)} AS label", values)
-        .groupBy("column_name", "label")
-        .agg(*named_columns(per_class))
-    )
+    values = unpivoted(data.rows, mean_filled(data.summaries), f"{quoted(data.label)} AS label")
+    classes = values.withColumnRenamed("value", "x").groupBy("column_name", "label").agg(*named_columns(per_class))
     report = (
         with_blank_rows(classes, data.features)
         .groupBy("column_name")

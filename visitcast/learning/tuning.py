@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from visitcast.functions.sql import literals, quoted, rows_of, total_of
+from visitcast.functions.sql import literals, quoted, total_of
 from visitcast.learning.folds import Folds, Mix, resampled_folds
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.linear import FOR_PREDICTION, LinearFit, Problem, TrainingSet
@@ -134,7 +134,7 @@ def tune_resampling(data: Labelled, mixes: Sequence[Mix] = MIXES, count: int = 5
         shared = by_mix[mixes[0]]
         with shared.training_set() as rows:
             fits = dict(zip(problems, rows.fit(list(problems.values()), squared_hinge_loss, FOR_PREDICTION)))
-        areas = _held_out_areas(shared, mixes, fits)
+        areas = _held_out_areas(shared, fits)
 
     fold_areas = {mix: [areas.get((mix, fold)) for fold in range(count)] for mix in mixes}
     known = {mix: [area for area in found if area is not None] for mix, found in fold_areas.items()}
@@ -148,26 +148,18 @@ def tune_resampling(data: Labelled, mixes: Sequence[Mix] = MIXES, count: int = 5
     )
 
 
-def _held_out_areas(
-    folds: Folds, mixes: Sequence[Mix], fits: Mapping[tuple[Mix, int], LinearFit]
-) -> dict[tuple[Mix, int], float | None]:
+def _held_out_areas(folds: Folds, fits: Mapping[tuple[Mix, int], LinearFit]) -> dict[tuple[Mix, int], float | None]:
     """The exact ROC area of each (mix, fold)'s fit on the rows that the fold holds out."""
-    count = len(folds.held_out)
-
-    def margin(mix: Mix) -> str:
-        """The intercept is left out, as it does not change the order of a fit's scores."""
-        by_fold = [fits[mix, fold].weights if (mix, fold) in fits else {} for fold in range(count)]
-        return total_of(
-            f"array({literals(weights.get(name, 0.0) for weights in by_fold)})[held_out_by] * {quoted(name)}"
-            for name in folds.data.features
-        )
-
-    fold_of_stratum = np.where(folds.held_out.any(axis=0), folds.held_out.argmax(axis=0), -1)
-    scores = rows_of({"fit": f"{place * count} + held_out_by", "prob": margin(mix)} for place, mix in enumerate(mixes))
-    scored = (
-        folds.rows.selectExpr("*", f"array({literals(fold_of_stratum)})[stratum] AS held_out_by")
-        .where("held_out_by >= 0")
-        .selectExpr(quoted(folds.data.label), scores)
+    fits_of_stratum = ", ".join(
+        f"array({literals(place for place, (_, fold) in enumerate(fits) if held_by[fold])})::array<int>"
+        for held_by in folds.held_out.T
     )
+    # The intercept is left out, as it does not change the order of a fit's scores.
+    margin = total_of(
+        f"array({literals(fit.weights[name] for fit in fits.values())})[fit] * {quoted(name)}"
+        for name in folds.data.features
+    )
+    held_out = folds.rows.selectExpr("*", f"explode(array({fits_of_stratum})[stratum]) AS fit")
+    scored = held_out.selectExpr("fit", quoted(folds.data.label), f"{margin} AS prob")
     areas = dict(scorecard(scored, by="fit", label=folds.data.label).select("fit", "roc_auc").collect())
-    return {(mix, fold): areas.get(mixes.index(mix) * count + fold) for mix, fold in fits}
+    return {key: areas.get(place) for place, key in enumerate(fits)}

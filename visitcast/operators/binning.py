@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from visitcast.functions.sql import edges_passed, literals, named_columns, quoted
 from visitcast.operators.cleaning import mean_filled, replace_columns
-from visitcast.operators.distributions import Summary, describe_counts, stacked, summarise_columns, value_counts
+from visitcast.operators.distributions import Summary, describe_counts, summarise_columns, unpivoted, value_counts
 from visitcast.sources.tables import materialise
 
 # Skewed column -> its number of k-means bins.
@@ -59,8 +59,8 @@ def _midpoints(centres: Sequence[Fraction]) -> list[float]:
 
 
 def _bin_totals_of(rows: DataFrame, summaries: Mapping[str, Summary]) -> Callable[[Edges], BinTotals]:
-    values = stacked({name: [value] for name, value in mean_filled(summaries).items()}, "number")
-    counts = materialise(rows.selectExpr(values).groupBy("column_name", "number").count())
+    values = unpivoted(rows, mean_filled(summaries)).withColumnRenamed("value", "number")
+    counts = materialise(values.groupBy("column_name", "number").count())
     histogram = counts.limit(SMALL_HISTOGRAM + 1).toArrow()
     if histogram.num_rows <= SMALL_HISTOGRAM:
         return partial(_totals_of_small_histogram, dict(iter(histogram.to_pandas().groupby("column_name"))))

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from visitcast.columns import PRODUCT_FLAGS
 from visitcast.functions.sql import literal, literals, named, named_columns, quoted
 from visitcast.functions.text import contains_flag, unless_not_set
-from visitcast.operators.distributions import COLUMN_COUNTS, Summary, category_text, summarise_columns, value_counts
+from visitcast.operators.distributions import (
+    COLUMN_COUNTS,
+    Summary,
+    as_doubles,
+    category_text,
+    summarise_columns,
+    value_counts,
+)
 
 MISSING_PERCENT_LIMIT = 30
 CATEGORY_LIMIT = 50
@@ -83,7 +90,7 @@ def impute_means(
     """Make the measures doubles, and fill in the mean where under `missing_percent` of one is missing."""
     summaries = summarise_columns(rows, measures)
     fillable = {name: found for name, found in summaries.items() if found.lacks_under(missing_percent)}
-    return replace_columns(rows, {name: f"double({quoted(name)})" for name in measures} | mean_filled(fillable))
+    return replace_columns(rows, as_doubles(measures) | mean_filled(fillable))
 
 
 def most_frequent(rows: DataFrame, categories: Sequence[str], keep: int) -> dict[str, dict[str, int]]:

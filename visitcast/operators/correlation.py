@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from visitcast.columns import LABEL
-from visitcast.functions.sql import literal, named_columns, quoted
+from visitcast.functions.sql import literal, named, named_columns, quoted
 from visitcast.operators.batches import as_matrix, fold_batches
 from visitcast.operators.cleaning import mean_filled
-from visitcast.operators.distributions import stacked, summarise_columns, with_blank_rows
+from visitcast.operators.distributions import as_doubles, summarise_columns, unpivoted, with_blank_rows
 from visitcast.operators.ranking import with_report_rank
 from visitcast.sources.tables import small_frame
 
@@ -23,7 +23,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One scan. All pairs come from four matrix products per batch, not from an aggregate each.
     """
-    doubles = rows.selectExpr(*(f"double({quoted(name)})" for name in columns))
+    doubles = rows.selectExpr(*named(as_doubles(columns)))
     moments = fold_batches(doubles, lambda batch: [_pair_moments(as_matrix(batch))], _merge_pair_moments)
     count, _, squares, products, low, high = moments or _pair_moments(np.empty((0, len(columns))))
     spread = np.sqrt(np.where(low < high, np.maximum(squares, 0), 0))
@@ -75,10 +75,10 @@ def leakage_ranking(rows: DataFrame, measures: Sequence[str], limit: float = 0.5
     """Measures ranked by their correlation with the label. Those above `limit` may be leaking it."""
     both_vary = "min(x) < max(x) AND min(y) < max(y)"
     correlation = f"if({both_vary}, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
-    values = stacked({name: [f"double({quoted(name)})"] for name in measures}, "x")
+    values = unpivoted(rows, as_doubles(measures), f"double({quoted(label)}) AS label")
     report = (
-        with_blank_rows(rows.selectExpr(f"double({quoted(label)}) AS label", values), measures)
-        .selectExpr("column_name AS feature", "x", "if(x IS NULL, NULL, label) AS y")
+        with_blank_rows(values, measures)
+        .selectExpr("column_name AS feature", "value AS x", "if(value IS NULL, NULL, label) AS y")
         .groupBy("feature")
         .agg(*named_columns({"correlation": correlation}))
     )

@@ -1,18 +1,20 @@
 """How the values of columns are distributed: counts, moments, exact quantiles and histograms.
 
-Many columns are handled in one scan by turning each row into *cells* (column_name, number, text).
+Many columns are handled in one pass by turning each row into *cells* (column_name, number, text).
 Equal cells are counted on the map side, so a value that fills a third of a column is shuffled once
 per task, and everything after that works on distinct values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitcast.functions.sql import literal, literals, named, named_columns, quoted
+from visitcast.functions.sql import literals, named, named_columns, quoted
 from visitcast.functions.text import unless_not_set
 from visitcast.operators.ranking import with_running_totals
 
@@ -28,7 +30,13 @@ COLUMN_COUNTS = {
     "zeros": "sum(if(number = 0, row_count, 0))",
 }
 
-_LARGEST_EXACT_DOUBLE = 2**53
+# Sort of column -> the type that it is unpivoted as, and a cell's number and text.
+_CELL_SORTS = {
+    "number": ("double", "value", "string(NULL)"),
+    # Huge integers that share a double are told apart by their text.
+    "whole number": ("bigint", "double(value)", f"if(abs(double(value)) < {2**53}, NULL, string(value))"),
+    "text": ("string", "double(NULL)", unless_not_set("value")),
+}
 
 
 @dataclass(frozen=True)
@@ -55,16 +63,28 @@ class Summary:
         return 100 * (self.rows - self.values) > percent * self.rows
 
 
+def unpivoted(rows: DataFrame, values: Mapping[str, str], *kept: str) -> DataFrame:
+    """One row per input row and entry of `values`: the `kept` columns, `place`, `column_name` and `value`.
+
+    The values go through an array. `stack` or an aggregate per column would generate code for each one,
+    and on a wide table that outgrows what the JVM is willing to compile.
+    """
+    spread = rows.selectExpr(*kept, f"posexplode(array({', '.join(values.values())})) AS (place, value)")
+    return spread.selectExpr("*", f"array({literals(values)})[place] AS column_name")
+
+
+def as_doubles(columns: Iterable[str]) -> dict[str, str]:
+    return {name: f"double({quoted(name)})" for name in columns}
+
+
 def summarise_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
-    """The summaries of numeric columns, from one aggregate that returns one row."""
+    """The summaries of numeric columns, from one aggregate that returns one row for each."""
+    summaries = dict.fromkeys(columns, Summary(0, 0, 0.0, 0.0, 0.0, 0.0))
     if not columns:
-        return {}
-    statistics = ", ".join(
-        f"struct(count(*), count({x}), avg({x}), stddev_samp({x}), min({x}), max({x}))"
-        for x in (f"double({quoted(name)})" for name in columns)
-    )
-    summaries = {}
-    for name, (count, values, *found) in zip(columns, rows.selectExpr(f"array({statistics})").collect()[0][0]):
+        return summaries
+    statistics = "struct(count(*), count(value), avg(value), stddev_samp(value), min(value), max(value))"
+    by_column = unpivoted(rows, as_doubles(summaries)).groupBy("place").agg(F.expr(statistics))
+    for name, (_, (count, values, *found)) in zip(list(summaries), sorted(by_column.collect())):
         mean, std, low, high = (statistic or 0.0 for statistic in found)
         # Summing equal values can leave a trace of floating-point error, which would pass for spread.
         mean, std = (low, 0.0) if low == high else (mean, std)
@@ -86,33 +106,30 @@ def category_text(name: str) -> str:
     return unless_not_set(f"string({quoted(name)})")
 
 
-def stacked(values: Mapping[str, Sequence[str]], *names: str) -> str:
-    """A generator with one row per entry of `values`: its key as column_name, and its values as `names`."""
-    items = ", ".join(f"{literal(key)}, {', '.join(expressions)}" for key, expressions in values.items())
-    return f"stack({len(values)}, {items}) AS (column_name, {', '.join(names)})"
-
-
 def cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row per input row and column, as (column_name, number, text), after the `kept` expressions."""
-    schema = rows.schema
-    return rows.selectExpr(*kept, stacked({name: _cell(schema[name]) for name in columns}, "number", "text"))
+    """One row per input row and column: the `kept` columns, `column_name`, `number` and `text`.
 
-
-def _cell(field: T.StructField) -> tuple[str, str]:
-    column, kind = quoted(field.name), kind_of(field.dataType)
-    number = f"double({column})" if kind in ("number", "boolean") else "double(NULL)"
-    if isinstance(field.dataType, T.LongType):
-        # Huge integers that share a double are told apart by their text.
-        is_exact = f"{column} > -{_LARGEST_EXACT_DOUBLE} AND {column} < {_LARGEST_EXACT_DOUBLE}"
-        return number, f"if({is_exact}, NULL, string({column}))"
-    return number, "string(NULL)" if kind == "number" else category_text(field.name)
+    Columns of one sort are unpivoted together. Each sort reads its own columns, so none is read twice.
+    """
+    schema, by_sort = rows.schema, defaultdict(dict)
+    for name in columns:
+        data_type = schema[name].dataType
+        sort = "whole number" if isinstance(data_type, T.IntegralType) else kind_of(data_type)
+        by_sort[_CELL_SORTS.get(sort, _CELL_SORTS["text"])][name] = quoted(name)
+    parts = [
+        unpivoted(rows, {name: f"{cast}({column})" for name, column in group.items()}, *kept).selectExpr(
+            "* EXCEPT (place, value)", f"{number} AS number", f"{text} AS text"
+        )
+        for (cast, number, text), group in by_sort.items()
+    ]
+    return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def with_blank_rows(stacked_rows: DataFrame, columns: Sequence[str], *values: str) -> DataFrame:
+def with_blank_rows(unpivoted_rows: DataFrame, columns: Sequence[str], *values: str) -> DataFrame:
     """Add a row of nulls, but for `values`, per column, so that a report lists it even for an empty table."""
-    one_row = stacked_rows.sparkSession.range(1, numPartitions=1)
+    one_row = unpivoted_rows.sparkSession.range(1, numPartitions=1)
     blanks = one_row.selectExpr(*values, f"explode(array({literals(columns)})) AS column_name")
-    return stacked_rows.unionByName(blanks, allowMissingColumns=True)
+    return unpivoted_rows.unionByName(blanks, allowMissingColumns=True)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from visitcast.functions.sql import literal, literals, quoted, record
+from visitcast.functions.sql import literal, literals, quoted
 from visitcast.operators.distributions import category_text, cells
 from visitcast.sources.tables import collect_at_most
 
@@ -43,21 +41,13 @@ def with_dummies(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFr
 def with_hashed_tokens(rows: DataFrame, categories: Sequence[str], width: int = HASH_WIDTH) -> DataFrame:
     """Add the sorted 'column=value' `tokens`, their slots as `indices`, and their sparse `vector`."""
     tokens = ", ".join(f"{literal(name + '=')} || {category_text(name)}" for name in categories)
-    slots = "sort_array(array_distinct(indices))"
-    sparse = {
-        "type": "0",
-        "size": str(width),
-        "indices": slots,
-        "values": f"transform({slots}, slot -> double(size(indices) - size(array_remove(indices, slot))))",
-    }
-    # Parsing a vector's JSON form is the one way to build it from arrays without leaving the JVM.
-    document = F.expr(f"to_json({record({'vector': record(sparse)})})")
-    vector = F.from_json(document, StructType([StructField("vector", VectorUDT())]))["vector"]
-    return (
+    # HashingTF and the SQL function hash() agree on numbers but not on text, so both are given digests.
+    digested = (
         rows.selectExpr("*", f"sort_array(array_compact(array({tokens}))) AS tokens")
-        .selectExpr("*", f"transform(tokens, token -> int(pmod(xxhash64(token), {width}))) AS indices")
-        .withColumn("vector", vector)
+        .selectExpr("*", "transform(tokens, token -> xxhash64(token)) AS digests")
+        .selectExpr("*", f"transform(digests, digest -> pmod(hash(digest), {width})) AS indices")
     )
+    return HashingTF(numFeatures=width, inputCol="digests", outputCol="vector").transform(digested).drop("digests")
 
 
 def with_class_codes(rows: DataFrame, label: str, name: str = "class_code") -> DataFrame:

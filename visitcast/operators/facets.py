@@ -26,17 +26,25 @@ _STEP = {
     "page": "if(hit.pagepath IS NULL, NULL, xxhash64(hit.pagepath))",
     "youtube": "hit.eventcategory <=> 'youtube'",
 }
-_SPAN = "((max(array_max(kept.moment)) - min(array_min(kept.moment))) div 1000)"
-_ONE_PAGE = "min(array_min(kept.page)) <=> max(array_max(kept.page))"
+_SPAN = "((max(last_moment) - min(first_moment)) div 1000)"
+_ONE_PAGE = "min(lowest_page) <=> max(highest_page)"
 
 ENGAGEMENT = Facet(
     row={"steps": hits.hit_values(record(_STEP), hits.INTERACTIVE)},
-    joined={"kept": before_conversion("steps")},
+    joined={
+        "kept": before_conversion("steps"),
+        "kept_hits": "array_size(kept)",
+        "first_moment": "array_min(kept.moment)",
+        "last_moment": "array_max(kept.moment)",
+        "lowest_page": "array_min(kept.page)",
+        "highest_page": "array_max(kept.page)",
+        "saw_youtube": "array_max(kept.youtube)",
+    },
     visit={
-        "count_hit": "sum(array_size(kept))",
+        "count_hit": "sum(kept_hits)",
         "session_time_span": _SPAN,
         "session_time_span_page": f"if({_ONE_PAGE}, 0, {_SPAN})",
-        "youtube": "bigint(max(array_max(kept.youtube)))",
+        "youtube": "bigint(max(saw_youtube))",
         "single_page": f"bigint({_ONE_PAGE})",
         "bounce": f"bigint({_SPAN} = 0)",
     },
@@ -65,11 +73,11 @@ def _attributes_of(rows: str) -> dict[str, str]:
 
 
 # The next three facets build on ENGAGEMENT.
-VISIT_ATTRIBUTES = Facet(row=SESSION_ATTRIBUTES, visit=_attributes_of("array_size(kept) > 0"))
+VISIT_ATTRIBUTES = Facet(row=SESSION_ATTRIBUTES, visit=_attributes_of("kept_hits > 0"))
 
 LAST_VISIT_ATTRIBUTES = Facet(
     row=SESSION_ATTRIBUTES,
-    visit=_attributes_of("visitid = last_visitid AND array_size(kept) > 0"),
+    visit=_attributes_of("visitid = last_visitid AND kept_hits > 0"),
     visitor={name: f"max({name}) {_LAST}" for name in SESSION_ATTRIBUTES},
 )
 

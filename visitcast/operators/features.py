@@ -12,7 +12,7 @@ from visitcast.functions.sql import literal, named, quoted
 from visitcast.functions.text import decimal_number
 from visitcast.functions.times import days_between
 from visitcast.operators import facets
-from visitcast.operators.hits import INTERACTIONS, Tally, flag_tally
+from visitcast.operators.hits import INTERACTIONS, Tally, flag_tally, rows_with_hit
 from visitcast.operators.journeys import Journey, summarise_visitors
 from visitcast.operators.visitors import with_touch_columns
 from visitcast.sources.schemas import BEHAVIOUR_TYPES, HISTORY_TYPES
@@ -43,7 +43,8 @@ class FeatureRules:
 
     def __post_init__(self) -> None:
         for rule in (hits.any_of(self.positive_terms), self.conversion, *self.flags.values()):
-            hits.fields_of(rule)
+            if not hits.fields_of(rule):
+                raise ValueError(f"{rule!r} names none of the hit fields {list(hits.HIT_FIELDS)} as hit.<field>")
         names = Counter([*ROW_KEYS, *BEHAVIOUR_TYPES, *HISTORY_TYPES, *self.flags, self.label_column])
         if taken := [name for name, uses in names.items() if uses > 1]:
             raise ValueError(f"the feature table already has columns named {taken}")
@@ -84,7 +85,7 @@ def build_features(sessions: DataFrame, window: RunWindow, rules: FeatureRules =
     """
     scanned = sessions.where(window.is_scanned)
     if rules.brand is not None:
-        scanned = scanned.where(hits.any_hit(hits.shows_brand(rules.brand)))
+        scanned = rows_with_hit(scanned, hits.shows_brand(rules.brand))
 
     parts = [facets.ENGAGEMENT, facets.LAST_VISIT_ATTRIBUTES, facets.FREQUENCY, facets.touches(rules.single_touch)]
     columns = ["clientid", *BEHAVIOUR_TYPES]

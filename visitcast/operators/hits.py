@@ -71,15 +71,27 @@ def known_visitors(sessions: DataFrame) -> DataFrame:
     return sessions.where(KNOWN_VISITOR)
 
 
+def select_with_hits(sessions: DataFrame, *expressions: str) -> DataFrame:
+    """Like `selectExpr`, with `flat_hits` holding the hit fields that the expressions mention."""
+    return _with_flat_hits(sessions, *expressions).selectExpr(*expressions)
+
+
+def _with_flat_hits(sessions: DataFrame, *expressions: str) -> DataFrame:
+    leaves = ", ".join(hits.HIT_FIELDS[field] for field in hits.fields_of(" ".join(expressions)))
+    return sessions.selectExpr("*", f"arrays_zip({leaves}) AS flat_hits") if leaves else sessions
+
+
+def rows_with_hit(sessions: DataFrame, rule: str) -> DataFrame:
+    """The whole session rows in which some hit meets the rule."""
+    marked = select_with_hits(sessions, "*", f"{hits.any_hit(rule)} AS is_met")
+    return marked.where("is_met").drop("flat_hits", "is_met")
+
+
 def tally_visitors(sessions: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
     """One row of tallies per visitor with at least one hit. Works on a stream too."""
-    return (
-        known_visitors(sessions)
-        .where("array_size(hits.hitnumber) > 0")
-        .selectExpr("clientid", *named(tally_values(tallies)))
-        .groupBy("clientid")
-        .agg(*named_columns(tally_merges(tallies)))
-    )
+    with_hits = known_visitors(sessions).where("array_size(hits.hitnumber) > 0")
+    per_row = select_with_hits(with_hits, "clientid", *named(tally_values(tallies)))
+    return per_row.groupBy("clientid").agg(*named_columns(tally_merges(tallies)))
 
 
 def visitor_flags(sessions: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -94,7 +106,7 @@ def interaction_counts(sessions: DataFrame) -> DataFrame:
 
 def conversion_points(sessions: DataFrame, conversion: str = hits.ON_PAYMENT_PAGE) -> DataFrame:
     """The visit and hit at which each converting visitor first met the conversion rule."""
-    converting = sessions.where(hits.any_hit(conversion))
+    converting = rows_with_hit(sessions, conversion)
     return tally_visitors(converting, {"point": conversion_tally(conversion)}).select("clientid", "point.*")
 
 
@@ -109,14 +121,8 @@ def interactive_hits(sessions: DataFrame) -> DataFrame:
         "eventaction": "hit.eventaction",
     }
     return (
-        known_visitors(sessions)
-        .selectExpr(
-            "clientid",
-            "visitid",
-            "visitstarttime",
-            *named(SESSION_ATTRIBUTES),
-            f"explode({hits.flat_hits(hits.INTERACTIVE, *hit_columns.values())}) AS hit",
-        )
+        _with_flat_hits(known_visitors(sessions), hits.INTERACTIVE, *hit_columns.values())
+        .selectExpr("clientid", "visitid", "visitstarttime", *named(SESSION_ATTRIBUTES), "explode(flat_hits) AS hit")
         .where(hits.INTERACTIVE)
         .selectExpr(
             "clientid",

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from visitcast.functions import hits
 from visitcast.functions.sql import named, named_columns, quoted
 from visitcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
-from visitcast.operators.hits import Tally, conversion_tally, known_visitors, tally_merges, tally_values
+from visitcast.operators.hits import (
+    Tally,
+    conversion_tally,
+    known_visitors,
+    select_with_hits,
+    tally_merges,
+    tally_values,
+)
 
 
 @dataclass(frozen=True)
@@ -46,8 +53,8 @@ class Facet:
 
 def before_conversion(steps: str) -> str:
     """For `Facet.joined`: the elements of an array of hits whose hitnumber is before the conversion."""
-    is_before = "visitid < conversion.visitid OR step.hitnumber < conversion.hitnumber"
-    return f"filter({steps}, step -> conversion IS NULL OR {is_before})"
+    cut = f"filter({steps}, step -> step.hitnumber < conversion.hitnumber)"
+    return f"if(visitid = conversion.visitid, {cut}, {steps})"
 
 
 def summarise_visits(sessions: DataFrame, facets: Sequence[Facet], journey: Journey) -> DataFrame:
@@ -101,15 +108,15 @@ def _journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, T
     else:
         threshold = f"last_visitid - {journey.lookback_days * SECONDS_PER_DAY}"
     hourly = {"hours": "collect_list(visit_hour)", "hourly_lasts": f"collect_list({last_of_hour})"}
+    per_row = select_with_hits(
+        known_visitors(sessions),
+        "clientid",
+        f"{hour_of('visitid')} AS visit_hour",
+        f"{hits.first_position(hits.INTERACTIVE)} AS opening",
+        *named(tally_values(tallies)),
+    )
     return (
-        known_visitors(sessions)
-        .selectExpr(
-            "clientid",
-            f"{hour_of('visitid')} AS visit_hour",
-            f"{hits.first_position(hits.INTERACTIVE)} AS opening",
-            *named(tally_values(tallies)),
-        )
-        .groupBy("clientid", "visit_hour")
+        per_row.groupBy("clientid", "visit_hour")
         .agg(*named_columns({"openings": "collect_set(opening)", **merges}))
         .groupBy("clientid")
         .agg(*named_columns(hourly | merges))
@@ -133,15 +140,15 @@ def _visits(
         "visitid_threshold",
         *named({name: f"if(visit_hour = {last_hour}, {quoted(name)}, NULL)" for name in carried}),
     )
+    per_row = select_with_hits(
+        known_visitors(sessions),
+        "clientid",
+        "visitid",
+        f"{hour_of('visitid')} AS visit_hour",
+        *named(_merged(facet.row for facet in facets)),
+    )
     return (
-        known_visitors(sessions)
-        .selectExpr(
-            "clientid",
-            "visitid",
-            f"{hour_of('visitid')} AS visit_hour",
-            *named(_merged(facet.row for facet in facets)),
-        )
-        .join(ends_by_hour, ["clientid", "visit_hour"])
+        per_row.join(ends_by_hour, ["clientid", "visit_hour"])
         .where("visitid BETWEEN visitid_threshold AND last_visitid")
         .selectExpr("*", *named(_merged(facet.joined for facet in facets)))
         .groupBy("clientid", "visit_hour", "visitid", "last_visitid", "visitid_threshold")

@@ -11,13 +11,14 @@ from visitcast.operators.distributions import (
     COLUMN_COUNTS,
     HAS_VALUE,
     QUARTILES,
+    as_doubles,
     category_text,
     cells,
     describe_counts,
     histograms,
     kind_of,
-    stacked,
     summarise_columns,
+    unpivoted,
     value_counts,
     with_blank_rows,
 )
@@ -46,12 +47,12 @@ def column_quality(rows: DataFrame) -> DataFrame:
         "percent_missing": "try_divide(100D * missing, `rows`)",
         "distinct_values": "distinct_values",
         "repeated_values": "`rows` - distinct_values - int(missing > 0)",
-        "zeros": "zeros",
+        "zeros": "if(kind = 'boolean', falses, zeros)",
     }
     report = (
         value_counts(rows, rows.columns)
         .groupBy("column_name")
-        .agg(*named_columns(COLUMN_COUNTS))
+        .agg(*named_columns({**COLUMN_COUNTS, "falses": "sum(if(text = 'false', row_count, 0))"}))
         .selectExpr("column_name", *named(quality))
     )
     return with_report_rank(report, ["-missing", "column_name"], "missing_rank")
@@ -74,7 +75,7 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def profile(rows: DataFrame, measures: Sequence[str], categories: Sequence[str], label: str = LABEL) -> DataFrame:
-    """The whole-table profile as (column_name, metric, metric_value), from one scan."""
+    """The whole-table profile as (column_name, metric, metric_value), from one pass."""
     is_measure = f"array_contains(array({literals(measures)}), column_name)"
     lines = rows_of(
         {"metric": literal(metric), "metric_value": f"double({quoted(column)})", "applies": applies}
@@ -107,11 +108,13 @@ def approximate_profile(rows: DataFrame, measures: Sequence[str], others: Sequen
 
 def measure_histograms(rows: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFrame:
     """Equal-width histograms of numeric columns: one scan for the extremes and one for the counts."""
-    ranges = {
-        name: (f"double({quoted(name)})", literal(summary.low), literal(summary.high))
-        for name, summary in summarise_columns(rows, measures).items()
-    }
-    values = rows.selectExpr(stacked(ranges, "number", "low", "high"))
+    summaries = summarise_columns(rows, measures).values()
+    values = unpivoted(rows, as_doubles(measures)).selectExpr(
+        "column_name",
+        "value AS number",
+        f"array({literals(summary.low for summary in summaries)})[place] AS low",
+        f"array({literals(summary.high for summary in summaries)})[place] AS high",
+    )
     return histograms(values, "column_name", bins).drop("value_count", "mean")
 
 

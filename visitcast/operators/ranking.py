@@ -26,27 +26,34 @@ def with_running_totals(
     Sums are taken within each group of `keys`, in `order`.
     """
     # Range boundaries come from a sample, so the slices are stored before they are used twice.
+    group = record({key: quoted(key) for key in keys})
     sliced = materialise(
-        rows.repartitionByRange(*keys, *order).selectExpr(
-            "*", f"struct({record({key: quoted(key) for key in keys})} AS keys, spark_partition_id() AS id) AS slice"
-        )
+        rows.repartitionByRange(*keys, *order).selectExpr("*", f"{group} AS whole", "spark_partition_id() AS slice")
     )
-    group, earlier = "PARTITION BY slice.keys", "ORDER BY slice.id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "OVER (PARTITION BY whole ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     offsets = (
-        sliced.groupBy("slice")
+        sliced.groupBy("whole", "slice")
         .agg(*named_columns({name: f"sum({amount})" for name, amount in amounts.items()}))
         .selectExpr(
+            "whole",
             "slice",
-            *named({f"{name}_so_far": f"coalesce(sum({name}) OVER ({group} {earlier}), 0)" for name in amounts}),
-            *named({f"{name}_total": f"sum({name}) OVER ({group})" for name in amounts}),
+            *named({f"{name}_before": f"coalesce(sum({name}) {earlier}, 0)" for name in amounts}),
+            *named({f"{name}_total": f"sum({name}) OVER (PARTITION BY whole)" for name in amounts}),
+        )
+    )
+    # Slices go to tasks by their number. Hashing would give some tasks several and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    so_far = Window.partitionBy("whole", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.repartitionById(tasks, "slice")
+        .withColumns({f"{name}_inside": F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()})
+        .join(offsets, ["whole", "slice"])
+        .selectExpr(
+            *map(quoted, rows.columns),
+            *(f"{name}_before + {name}_inside AS {name}_so_far" for name in amounts),
+            *(f"{name}_total" for name in amounts),
         )
     )
-    in_slice = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.expr(f"sum({amount})").over(in_slice)
-        for name, amount in amounts.items()
-    }
-    return sliced.join(offsets, "slice").withColumns(running).drop("slice")
 
 
 def with_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -81,6 +81,18 @@ def file_times(folder: str | Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not otherwise have, for the length of the block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
     """Stop the job in the block just before its so-manyth journal entry, when that step's data is written."""

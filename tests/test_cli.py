@@ -69,5 +69,8 @@ def test_a_shop_goes_from_exports_to_an_audience(spark, awkward_dir, tmp_path, c
     run("catch-up", "2021-07-01")
     caught_up = spark.read.parquet(f"{tmp_path}/output/daily_scores")
     assert dict(caught_up.select("clientid", "score_bin").collect()) == staged
+    assert "predicted_subscribed_probs" in run("predict", "2021-07-09", "--model", "first", "--threshold", "0.9")
+    with pytest.raises(FileNotFoundError):
+        run("predict", "2021-07-08")
     assert "cold" in run("stream", "audience", f"{tmp_path}/output/results_table")
     assert "2021-07-09" in run("stream", "scores", f"{tmp_path}/output/daily_table")

@@ -152,6 +152,13 @@ def test_tree_importances_find_the_signal_whatever_the_layout(spark, sample_dir)
     assert_same_rows([line._asdict() for line in selection.tree_importances(relaid)], list(found.values()))
 
 
+def test_trees_find_a_signal_that_never_makes_converters_the_majority(spark):
+    flag, useless, chance = np.random.default_rng(0).random((3, 3_000)) < [[0.3], [0.5], [0.15]]
+    data = labelled(spark, (flag & chance).astype(int), flag=1.0 * flag, useless=1.0 * useless, flat=0.0 * flag)
+    flag, useless, flat = selection.tree_importances(data)
+    assert flag.importance > 0.6 > useless.importance > flat.importance == 0
+
+
 def test_trees_that_cannot_split_give_no_importance(spark):
     data = labelled(spark, [0, 1] * 10, flat=[3] * 20)
     assert selection.tree_importances(data) == [("flat", 0, 0, False)]

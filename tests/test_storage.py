@@ -1,6 +1,7 @@
 """Stored tables, the shared folder and expression text."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +32,15 @@ def test_a_keyed_table_upserts_deletes_and_folds_its_versions(spark, tmp_path):
     assert dict(first.collect()) == {"a": 1, "b": 1, "c": 1}
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_versions=2)
+    table.upsert(spark.range(20_000).selectExpr("'k' || id AS key", "id AS value"))
+    table.upsert(pairs(spark, k1=-1), deleted_keys=pairs(spark, k2=0))
+    table.upsert(pairs(spark, k1=-2))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=0", "version=3"}
+    assert dict(table.read().where("value < 4").collect()) == {"k0": 0, "k1": -2, "k3": 3}
+
+
 def test_a_partition_whose_replacement_was_stopped_is_unfinished(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "key")
     table.replace(pairs(spark, a=1, b=1), ["a", "b"])

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import as_arrow, assert_same_rows, run_sql, stopped_at_commit, table_records
+from tests.support import as_arrow, assert_same_rows, configured, run_sql, stopped_at_commit, table_records
 from visitcast.queries.equivalents import equivalent_sql
 from visitcast.queries.standard import production_model
 from visitcast.session import STREAM_SETTINGS
@@ -27,11 +27,8 @@ def deliver(folder, data_dir, table, part):
 
 @pytest.fixture
 def state_off_the_heap(spark):
-    for name, value in STREAM_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in STREAM_SETTINGS:
-        spark.conf.unset(name)
+    with configured(spark, STREAM_SETTINGS):
+        yield
 
 
 @pytest.mark.parametrize(

@@ -93,6 +93,11 @@ class Run:
         """Run the daily job: features, scores, bins and exports."""
         return serving.serve_day(self.spark, self.settings, self.today)
 
+    def predict(self, day: date, model: str | None, threshold: float) -> DataFrame:
+        """Score one filled day into the results table."""
+        model_name = model or self.settings.model_name
+        return serving.predict_stored_day(self.spark, self.settings, day, model_name, threshold)
+
     def catch_up(self, first_day: date) -> DataFrame:
         """Score and bin the filled days that are still outstanding."""
         spark, settings = self.spark, self.settings
@@ -145,8 +150,10 @@ _ARGUMENTS = {
     "target_dates": ("target_dates", {**_DATE, "nargs": "+", "help": "the first day of each monthly window"}),
     "refill": ("--refill", {"action": "store_true", "help": "also redo the finished dates"}),
     "suffix": ("--suffix", {"default": "conversions", "help": "the end of the model's name, and its alias"}),
-    "threshold": ("--threshold", {"type": float, "default": 0.5, "help": "the back-test's decision threshold"}),
+    "threshold": ("--threshold", {"type": float, "default": 0.5, "help": "predict 1 above this probability"}),
     "from_scratch": ("--from-scratch", {"action": "store_true", "help": "start the next model from zero weights"}),
+    "day": ("day", {**_DATE, "help": "the target date of the feature rows"}),
+    "model": ("--model", {"help": "a model's name or alias, instead of the one in the settings"}),
     "first_day": ("first_day", {**_DATE, "help": "the first day that may be outstanding"}),
     "table": ("table", {"choices": ("daily-cohorts", "visitor-labels", "visits", "audience", "scores")}),
     "arrivals": ("arrivals", {"help": "the folder in which Parquet files arrive"}),

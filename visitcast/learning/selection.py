@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +95,11 @@ def tree_importances(data: Labelled, trees: int = 50, depth: int = 5, seed: int
     """Each feature's mean share of the Gini gain in a random forest. Those at or above average are selected."""
     shares = np.zeros((1, len(data.features)))
     if data.has_both_classes:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="copies")
+        # The variance of a 0/1 label is half its Gini impurity, so these are classification trees. Spark's
+        # classifier would prune every split that leaves the majority class unchanged: with rare converters, all.
+        forest = RandomForestRegressor(
+            numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", weightCol="copies", seed=seed
+        )
         per_tree = [tree.featureImportances.toArray() for tree in forest.fit(_forest_rows(data)).trees]
         shares = np.array([tree for tree in per_tree if tree.any()] or shares)
     return [

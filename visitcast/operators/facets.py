@@ -180,8 +180,9 @@ _TOUCH = {
 
 def touches(single: bool) -> Facet:
     """The traffic sources of the earliest and the latest visit: of all their rows, or of the first."""
+    at_an_end = "FILTER (WHERE in_first_hour OR visitid = last_visitid)"
     return Facet(
         row={"touch": record(_TOUCH)},
-        visit={"touches": "array(min(touch))" if single else "collect_list(touch)"},
+        visit={"touches": f"array(min(touch) {at_an_end})" if single else f"collect_list(touch) {at_an_end}"},
         visitor={"earliest_touches": "min_by(touches, visitid)", "latest_touches": "max_by(touches, visitid)"},
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from visitcast.functions import hits
 from visitcast.functions.sql import named, named_columns, quoted
-from visitcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from visitcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_divide
 from visitcast.operators.hits import (
     Tally,
     conversion_tally,
@@ -41,8 +41,9 @@ class Journey:
 class Facet:
     """A group of journey measurements, as column name -> expression for each level.
 
-    `row` reads the session row. `joined` also sees the visitor's `conversion` point, `last_visitid` and
-    `visitid_threshold`. `visit` aggregates the rows of a visit, and `visitor` aggregates the visits.
+    `row` reads the session row. `joined` also sees the visitor's `conversion` point, `last_visitid`,
+    `visitid_threshold`, and whether the row is `in_first_hour` of the journey. `visit` aggregates the
+    rows of a visit, and `visitor` aggregates the visits.
     """
 
     row: Mapping[str, str] = field(default_factory=dict)
@@ -91,33 +92,36 @@ def summarise_visitors(
 
 def hour_of(visitid: str) -> str:
     """The slice of time by which one visitor's rows are spread over tasks."""
-    return f"({visitid} div {SECONDS_PER_HOUR})"
+    return floor_divide(visitid, SECONDS_PER_HOUR)
 
 
 def _journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, Tally]) -> DataFrame:
-    """Per visitor: the conversion point, both ends of the journey, the active hours and the tallies.
+    """Per visitor: the conversion point, both ends of the journey, each active hour's last visit and the tallies.
 
-    The lists are bounded by the calendar: an hour has 3,600 visit ids, and a year 8,760 hours.
+    A row's *opening* is its first interactive hit. An hour's last opening before that hour's own first
+    conversion is a candidate for the journey's end, and the last candidate up to the visitor's conversion
+    wins. The lists are bounded by the calendar: an hour has 3,600 visit ids, and a year 8,760 hours.
     """
     tallies = {**tallies, "conversion": conversion_tally(journey.conversion)}
     merges = tally_merges(tallies)
     last_of_hour = "array_max(filter(openings, start -> conversion IS NULL OR start < conversion)).visitid"
     last_of_all = "array_max(filter(hourly_lasts, id -> conversion IS NULL OR id <= conversion.visitid))"
     if journey.lookback_days is None:
-        threshold = f"(array_min(hours) - 1) * {SECONDS_PER_HOUR}"
+        threshold = f"array_min(hour_ends) - {SECONDS_PER_HOUR}"
     else:
         threshold = f"last_visitid - {journey.lookback_days * SECONDS_PER_DAY}"
-    hourly = {"hours": "collect_list(visit_hour)", "hourly_lasts": f"collect_list({last_of_hour})"}
+    hourly = {"hour_ends": "collect_list(hour_end)", "hourly_lasts": f"collect_list({last_of_hour})"}
     per_row = select_with_hits(
         known_visitors(sessions),
         "clientid",
+        "visitid",
         f"{hour_of('visitid')} AS visit_hour",
         f"{hits.first_position(hits.INTERACTIVE)} AS opening",
         *named(tally_values(tallies)),
     )
     return (
         per_row.groupBy("clientid", "visit_hour")
-        .agg(*named_columns({"openings": "collect_set(opening)", **merges}))
+        .agg(*named_columns({"hour_end": "max(visitid)", "openings": "collect_set(opening)", **merges}))
         .groupBy("clientid")
         .agg(*named_columns(hourly | merges))
         .selectExpr("*", f"{last_of_all} AS last_visitid")
@@ -129,16 +133,17 @@ def _journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, T
 def _visits(
     sessions: DataFrame, ends: DataFrame, facets: Sequence[Facet], carried: Iterable[str] = ()
 ) -> DataFrame:
-    first_hour, last_hour = hour_of("visitid_threshold"), hour_of("last_visitid")
-    ends_by_hour = ends.selectExpr(
-        "*", f"explode(filter(hours, h -> h BETWEEN {first_hour} AND {last_hour})) AS visit_hour"
-    ).selectExpr(
+    in_journey = f"id -> id >= visitid_threshold AND {hour_of('id')} <= {hour_of('last_visitid')}"
+    hours = ends.selectExpr("*", f"posexplode(sort_array(filter(hour_ends, {in_journey}))) AS (place, hour_end)")
+    ends_by_hour = hours.selectExpr(
         "clientid",
-        "visit_hour",
+        f"{hour_of('hour_end')} AS visit_hour",
         "conversion",
         "last_visitid",
         "visitid_threshold",
-        *named({name: f"if(visit_hour = {last_hour}, {quoted(name)}, NULL)" for name in carried}),
+        "place = 0 AS in_first_hour",
+        # The tallies only pass through, so they ride on the last hour alone.
+        *named({name: f"if(hour_end >= last_visitid, {quoted(name)}, NULL)" for name in carried}),
     )
     per_row = select_with_hits(
         known_visitors(sessions),

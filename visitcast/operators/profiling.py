@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from visitcast.columns import LABEL
+from visitcast.functions.draws import fingerprint
 from visitcast.functions.sql import literal, literals, named, named_columns, quoted, rows_of
 from visitcast.operators.cohorts import SKETCH_BITS
 from visitcast.operators.distributions import (
@@ -136,8 +137,11 @@ def class_balance(rows: DataFrame, by: str = "target_date", label: str = LABEL)
 def duplicate_rows(
     rows: DataFrame, measures: Sequence[str], categories: Sequence[str], label: str = LABEL
 ) -> DataFrame:
-    """One line per group of rows with identical features, which could leak from training into test."""
-    features = {name: quoted(name) for name in measures} | {name: category_text(name) for name in categories}
+    """One line per group of rows with identical features, which could leak from training into test.
+
+    Rows are grouped by a 128-bit fingerprint of their features, so the features are never shuffled.
+    """
+    features = fingerprint([*map(quoted, measures), *map(category_text, categories)])
     report = {
         "first_clientid": "min(clientid)",
         "first_target_date": "min(target_date)",
@@ -146,8 +150,8 @@ def duplicate_rows(
         "converters": f"count_if({quoted(label)} = 1)",
     }
     return (
-        rows.selectExpr("clientid", "target_date", quoted(label), *named(features))
-        .groupBy(*features)
+        rows.selectExpr("clientid", "target_date", quoted(label), f"{features} AS features")
+        .groupBy("features")
         .agg(*named_columns(report))
         .where("copies > 1")
         .selectExpr(*report)

@@ -41,8 +41,8 @@ def with_running_totals(
             *named({f"{name}_total": f"sum({name}) OVER (PARTITION BY whole)" for name in amounts}),
         )
     )
-    # Slices go to tasks by their number. Hashing would give some tasks several and others none.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each slice is a file and gets a task of its own. Hashing would give some tasks several and others none.
+    tasks = max(len(sliced.inputFiles()), 1)
     so_far = Window.partitionBy("whole", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.repartitionById(tasks, "slice")
@@ -94,7 +94,7 @@ def one_row_per_copy(counted: DataFrame, copies: str, name: str) -> DataFrame:
     many = (
         counted.where(f"{copies} > {chunk}")
         .selectExpr("*", f"explode(sequence(0L, {copies} - 1, {chunk}L)) AS first_copy")
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "first_copy")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism)
     )
     return (
         few.unionByName(many)

@@ -12,7 +12,7 @@ from visitcast.model import MAX_TERMS, Model
 from visitcast.sources.tables import small_frame
 
 # Spark searches a literal map entry by entry, so longer ones are joined as a hash table instead.
-INLINE_LOOKUP_LIMIT = 512
+INLINE_LOOKUP_LIMIT = 64
 # Log odds are summed in this unit. A power of two costs no precision, and it keeps extreme inputs from
 # overflowing into infinities of both signs, whose sum would be NaN.
 _SUMMING_UNIT = 2.0**200

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.functions.sql import literals, named, named_columns
 from visitcast.operators.hits import KNOWN_VISITOR, known_visitors
-from visitcast.sources.stored import PartitionedTable, partition_values
+from visitcast.sources.stored import KeyedTable, PartitionedTable, partition_values
 from visitcast.sources.tables import read_sessions
 
 
@@ -21,7 +21,8 @@ def load_shards(
     """Store the export's `table_suffix=` folders that are not loaded yet, and report on all of them.
 
     Rows without a visitor id are rejected and the others are kept as they are. Shards named in `reload`
-    are loaded again and replace only themselves. A stopped load resumes with its unfinished step.
+    are loaded again and replace only themselves. A stopped load resumes with its unfinished step. The
+    report is stored with the table, so that a daily run reads nothing but its new shards.
     """
     exported = read_sessions(spark, export_path, visitor_id_column)
     table = PartitionedTable(spark, table_path, "table_suffix")
@@ -37,7 +38,14 @@ def load_shards(
         shards = pending[start : start + shards_per_step]
         # The export is already split by shard, so the rows go from file to file without a shuffle.
         table.replace(accepted.where(f"table_suffix IN ({literals(shards)})"), shards)
-    return shard_report(exported, table.read(delivered).withColumnRenamed(visitor_id_column, "clientid"))
+
+    report = KeyedTable(spark, f"{table_path}/_report", ["table_suffix"])
+    reported = set(report.notes().get("shards", ())) - set(pending)
+    if shards := sorted(set(delivered) - reported):
+        stored = table.read(shards).withColumnRenamed(visitor_id_column, "clientid")
+        lines = shard_report(exported.where(f"table_suffix IN ({literals(shards)})"), stored)
+        report.upsert(lines, notes={"shards": sorted(reported.union(shards))})
+    return report.read()
 
 
 def shard_report(exported: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily jobs: scoring a day, staging its bins, exporting audiences and catching up after an outage."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from visitcast.model import Model
 from visitcast.operators.audience import best_scores, binned_audience, yes_no_audience
 from visitcast.operators.identity import exclude_visitors
 from visitcast.operators.scoring import score, with_predictions
-from visitcast.plans.filling import fill_daily
+from visitcast.plans.filling import daily_table, fill_daily
 from visitcast.settings import Settings
 from visitcast.sources import schemas
 from visitcast.sources.exports import export_audience, export_uploads
@@ -52,6 +53,18 @@ def predict_day(
     return table.read([day])
 
 
+def predict_stored_day(
+    spark: SparkSession, settings: Settings, day: date, model_name: str, threshold: float
+) -> DataFrame:
+    """Score a day of the daily table with the named model, without known customers, into the results table."""
+    model = served_model(spark, replace(settings, model_name=model_name))
+    table = daily_table(spark, settings)
+    if table.unfinished([day]):
+        raise FileNotFoundError(f"{table.path} has not been filled for {day}")
+    prospects = exclude_visitors(table.read([day]), excluded_customers(spark, settings))
+    return predict_day(prospects, model, day, settings.path(settings.tables.results), threshold, settings.label)
+
+
 def stage_bins(
     results: DataFrame, day: date, staging_path: str, bins: ScoreBins = ScoreBins(), label: str = LABEL
 ) -> DataFrame:

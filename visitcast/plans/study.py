@@ -152,8 +152,8 @@ def fit_lean_model(
     replace_table(report_frame(rows.sparkSession, table, Coefficient).coalesce(1), f"{path}/coefficients")
 
     scored = score(split, model) if model else split.selectExpr("*", "double(NULL) AS prob")
-    report = evaluation.classification_report(scored.where("split_name = 'test'"), threshold, "split_name", label)
-    replace_table(report, f"{path}/test_report")
+    tested = scored.where("split_name = 'test'").fillna(0.0, "prob")
+    replace_table(evaluation.classification_report(tested, threshold, "split_name", label), f"{path}/test_report")
     return scored.selectExpr("*", f"{decision('prob', threshold)} AS {quoted(f'predicted_{label}')}")
 
 

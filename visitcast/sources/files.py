@@ -19,6 +19,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._path, name))
+
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of its files and subfolders."""
         if not self.exists():
@@ -60,19 +67,30 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, f"{path}/_journal")
+        self._last_seen = -1
 
     def latest(self) -> dict[str, Any]:
         """The last entry, or an empty one."""
-        entries = self._entries()
-        return json.loads(self._folder.read_text(entries[-1])) if entries else {}
+        number = self._last_number()
+        return json.loads(self._folder.read_text(_entry_name(number))) if number >= 0 else {}
 
     def append(self, entry: dict[str, Any]) -> None:
-        entries = self._entries()
-        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 0
-        self._folder.publish_text(f"{number:010d}.json", json.dumps(entry, default=str))
-
-    def _entries(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+        self._folder.publish_text(_entry_name(self._last_number() + 1), json.dumps(entry, default=str))
+
+    def _last_number(self) -> int:
+        """A stream's journal grows with every batch, so the folder is only listed when its end is unknown."""
+        number = self._last_seen
+        if number < 0 or not self._folder.holds(_entry_name(number)):
+            names = (name for name in self._folder.names() if name.endswith(".json"))
+            number = max((int(name.removesuffix(".json")) for name in names), default=-1)
+        while self._folder.holds(_entry_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def shared_folder(spark: SparkSession) -> str:

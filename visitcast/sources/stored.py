@@ -84,7 +84,7 @@ class KeyedTable:
     """A table with one row per key that takes upserts and deletes.
 
     An upsert writes only the changed rows, as a new `version=` folder, and a key's latest version wins
-    on reading. Once there are more than `max_versions`, they are folded into one. Folders that the
+    on reading. Once there are more than `max_versions`, they are folded together. Folders that the
     journal no longer lists are left to the storage's retention policy.
     """
 
@@ -103,42 +103,42 @@ class KeyedTable:
         self, rows: DataFrame, deleted_keys: DataFrame | None = None, notes: Mapping[str, Any] | None = None
     ) -> None:
         """Insert or update `rows`, remove `deleted_keys` and record `notes`, all or nothing."""
+        changes = rows.selectExpr("*", "false AS is_deleted")
+        if deleted_keys is not None:
+            tombstones = deleted_keys.selectExpr(*self.keys, "true AS is_deleted")
+            changes = changes.unionByName(tombstones, allowMissingColumns=True)
         versions = self._journal.latest().get("versions", [])
-        version = versions[-1] + 1 if versions else 0
-        self._commit(rows, deleted_keys, [*versions, version], notes)
-        if len(versions) >= self.max_versions:
-            self._commit(self.read(), None, [version + 1], notes)
+        versions.append(max(versions, default=-1) + 1)
+        self._commit(changes, versions, notes)
+        if len(versions) > self.max_versions:
+            self._fold(versions, notes)
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned frame."""
-        state = self._journal.latest()
-        if not state:
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(state["schema"])
-        columns = list(map(quoted, schema.names))
-        changes = (
-            self.spark.read.schema(schema.add("is_deleted", "boolean").add("version", "long"))
-            .option("basePath", self.path)
-            .parquet(*map(self._folder_of, state["versions"]))
-        )
-        if len(state["versions"]) > 1:
-            latest = F.expr(f"max_by(struct({', '.join(columns)}, is_deleted), version) AS latest")
-            changes = changes.groupBy(*self.keys).agg(latest).select("latest.*")
-        return changes.where("NOT is_deleted").selectExpr(*columns)
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        deleted_keys: DataFrame | None,
-        versions: list[int],
-        notes: Mapping[str, Any] | None,
-    ) -> None:
-        changes = rows.selectExpr("*", "false AS is_deleted")
-        if deleted_keys is not None:
-            tombstones = deleted_keys.selectExpr(*self.keys, "true AS is_deleted")
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        return self._latest_changes(self._journal.latest()["versions"]).where("NOT is_deleted").drop("is_deleted")
+
+    def _latest_changes(self, versions: Sequence[int]) -> DataFrame:
+        schema = StructType.fromJson(self._journal.latest()["schema"])
+        latest = f"max_by(struct({', '.join(map(quoted, schema.names))}), version) AS latest"
+        reader = self.spark.read.schema(schema.add("version", "long")).option("basePath", self.path)
+        changes = reader.parquet(*map(self._folder_of, versions))
+        if len(versions) == 1:
+            return changes.drop("version")
+        return changes.groupBy(*self.keys).agg(F.expr(latest)).select("latest.*")
+
+    def _fold(self, versions: Sequence[int], notes: Mapping[str, Any] | None) -> None:
+        """The first version is only rewritten once the later ones have outgrown it, to keep upserts cheap."""
+        first_size, *later_sizes = (Folder(self.spark, self._folder_of(version)).size() for version in versions)
+        if sum(later_sizes) < first_size:
+            self._commit(self._latest_changes(versions[1:]), [versions[0], versions[-1] + 1], notes)
+        else:
+            self._commit(self._latest_changes(versions).where("NOT is_deleted"), [versions[-1] + 1], notes)
+
+    def _commit(self, changes: DataFrame, versions: Sequence[int], notes: Mapping[str, Any] | None) -> None:
         changes.write.mode("overwrite").parquet(self._folder_of(versions[-1]))
-        self._journal.append({"versions": versions, "schema": rows.schema.jsonValue(), "notes": notes or {}})
+        self._journal.append({"versions": versions, "schema": changes.schema.jsonValue(), "notes": notes or {}})
 
     def _folder_of(self, version: int) -> str:
         return f"{self.path}/version={version}"

@@ -10,7 +10,14 @@ from visitcast.columns import LABEL
 from visitcast.functions import hits
 from visitcast.functions.sql import named, named_columns, rows_of
 from visitcast.functions.times import shard_day
-from visitcast.operators.hits import INTERACTIONS, conversion_tally, flag_tally, known_visitors, tally_visitors
+from visitcast.operators.hits import (
+    INTERACTIONS,
+    conversion_tally,
+    flag_tally,
+    known_visitors,
+    select_with_hits,
+    tally_visitors,
+)
 
 
 def visitor_labels(
@@ -59,7 +66,8 @@ def daily_cohorts(sessions: DataFrame, positive: str = hits.HAS_TRANSACTION) ->
     per day, and a plain sum counts them. Visits are made distinct first, so a visitor with very many
     rows reaches the second step with at most one per visit.
     """
-    rows = known_visitors(sessions).selectExpr(
+    rows = select_with_hits(
+        known_visitors(sessions),
         f"{shard_day('visitdate')} AS visit_day",
         "clientid",
         "visitid",

@@ -17,6 +17,7 @@ from visitcast.operators import scoring
 from visitcast.plans.training import Trainer
 from visitcast.queries import models as queries
 from visitcast.sources.models import ModelStore, ModelUnavailableError, load_models
+from visitcast.sources.schemas import FEATURE_ROWS
 from visitcast.sources.tables import of_day, read_table
 
 FEBRUARY, MARCH, APRIL = (date(2021, month, 1) for month in (2, 3, 4))
@@ -73,6 +74,15 @@ def test_each_month_starts_from_the_saved_month_before(spark, request, tmp_path,
         previous = model
 
 
+def test_training_recovers_from_hopeless_inherited_weights_and_a_robot(spark, awkward_dir):
+    rows = fill(awkward_dir, FEBRUARY)
+    rows[0] |= {"count_hit": 10**6, "latest_visit_number": 10**6}
+    hopeless = Model("before", [Term("intercept", weight=-9e4), Term("scaled", "latest_visit_number", weight=3e3)])
+    [found] = fit_conversion_models(frame(spark, rows, FEATURE_ROWS), {"after": ModelInputs()}, previous=hopeless)
+    assert found.start_loss > 1_000 and found.iterations < 20
+    assert found.final_loss == pytest.approx(lowest_loss(rows), abs=0.005)
+
+
 def test_retraining_resumes_after_a_stop_and_can_start_afresh(spark, awkward_dir, tmp_path):
     rows, store = read_table(spark, awkward_dir, "training_rows"), ModelStore(spark, str(tmp_path))
     until_march = rows.where(f"target_date <= '{MARCH}'")

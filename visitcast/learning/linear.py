@@ -17,9 +17,10 @@ from visitcast.model import Model
 from visitcast.operators.cleaning import mean_filled
 from visitcast.operators.distributions import Summary
 
-# A fit ends when a step promises less than this fall in the summed loss. That last step is still taken.
+# A fit ends when a step promises less than this fall in the summed loss. The looser tolerance leaves the
+# weights within a twentieth of their standard errors.
 EXACT = 1e-10
-FOR_PREDICTION = 1e-2
+FOR_PREDICTION = 1e-3
 
 _MAX_ITERATIONS = 100
 # Bounds on the numbers in a task's working arrays, and in the Hessians that one pass returns.
@@ -109,7 +110,8 @@ class TrainingSet(Blocks):
 
         descents = run_together([_descend(*pair, tolerance) for pair in zip(problems, unknowns)], evaluate)
         for problem, names, descent in zip(problems, unknowns, descents):
-            final = descent.weights + descent.next_step if descent.converged else descent.weights
+            # So close to the minimum, one more step doubles the correct digits and needs no pass to check it.
+            final = descent.weights + descent.next_step if abs(descent.gains[-1]) <= EXACT else descent.weights
             found = dict(zip(names, final.tolist()))
             yield LinearFit(found.get(None, 0.0), {name: found.get(name, 0.0) for name in problem.features}, descent)
 

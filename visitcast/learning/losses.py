@@ -9,6 +9,8 @@ import numpy as np
 
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+_TRACE = 1e-4
+
 
 def log_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The loss of logistic regression, computed without overflow at any margin."""
@@ -19,17 +21,22 @@ def log_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def cautious_log_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log loss with the curvature bound of Jaakkola and Jordan (2000) on misclassified rows.
+    """The log loss with a curvature that keeps Newton steps short where the true one vanishes.
 
-    Their true curvature vanishes as the error grows. That would send a Newton step far past its goal
-    when last month's weights are confidently wrong about a rare category.
+    Misclassified rows get the upper bound of Jaakkola and Jordan (2000). Without it, a step would fly far
+    past its goal when last month's weights are confidently wrong about a rare category. The other rows get
+    at least a trace of that bound, so that a step does not flip a robot with huge counts.
     """
     loss, slope, curvature = log_loss(margin)
-    error = np.maximum(-margin, 1e-6)
-    return loss, slope, np.where(margin < 0, np.tanh(error / 2) / (2 * error), curvature)
+    size = np.maximum(np.abs(margin), 1e-6)
+    bound = np.tanh(size / 2) / (2 * size)
+    return loss, slope, np.where(margin < 0, bound, np.maximum(curvature, _TRACE * bound))
 
 
 def squared_hinge_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The loss of a linear support vector classifier, in its differentiable form."""
+    """The loss of a linear support vector classifier, in its differentiable form.
+
+    Rows beyond the margin keep a trace of curvature, for the same reason as in `cautious_log_loss`.
+    """
     shortfall = np.maximum(1 - margin, 0)
-    return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)
+    return shortfall**2, -2 * shortfall, np.where(shortfall > 0, 2.0, _TRACE / np.maximum(margin, 1))

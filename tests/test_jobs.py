@@ -21,6 +21,7 @@ from tests.support import (
 )
 from visitcast.columns import LABEL
 from visitcast.functions.scores import ScoreBins, published_score
+from visitcast.operators import identity
 from visitcast.operators.features import FeatureRules
 from visitcast.operators.visitors import visitor_rollup
 from visitcast.plans import backtesting, filling, loading, refreshing, serving
@@ -159,7 +160,9 @@ def test_catching_up_redoes_a_half_written_day_and_then_writes_nothing(spark, aw
     assert file_times(tmp_path) == written
 
 
-def test_a_refresh_writes_only_changed_visitors_and_survives_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [identity.MAX_BROADCAST_MEMBERS, 0])
+def test_a_refresh_writes_only_changed_visitors_and_survives_a_stop(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(identity, "MAX_BROADCAST_MEMBERS", broadcast_limit)
     stored = [session(name, NOON, [hit(1)]) for name in ("idle", "returns", "converted earlier", "sends no hits")]
     delivered = [
         session("new", NOON + DAY, [hit(1)]),

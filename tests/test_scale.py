@@ -14,6 +14,7 @@ from visitcast.operators.features import SERVING_RULES, build_features
 from visitcast.operators.identity import exclude_visitors
 from visitcast.operators.journeys import Journey, summarise_visits
 from visitcast.operators.scoring import score
+from visitcast.operators.visitors import visitor_rollup
 from visitcast.queries.equivalents import equivalent_sql
 from visitcast.queries.standard import TODAY, production_model
 from visitcast.sources import schemas
@@ -22,6 +23,12 @@ from visitcast.windows import RunWindow
 
 QUERIES = all_queries()
 
+TINY_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def plan_of(rows):
     with redirect_stdout(io.StringIO()) as text:
@@ -86,16 +93,21 @@ def test_the_visits_of_one_visitor_are_spread_over_all_tasks(spark, many_tasks):
 def test_spark_can_split_a_hot_visitor_in_the_exclusion(spark, many_tasks):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS clientid", "id")
     remaining = exclude_visitors(rows, spark.range(30_000).selectExpr("string(id) AS clientid"))
-    limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with configured(spark, limits):
+    with configured(spark, TINY_SKEW_LIMITS):
         assert len(remaining.collect()) == 40_000
     assert "skew=true" in plan_of(remaining)
 
 
+def test_spark_can_split_the_copies_of_one_session_row(spark, many_tasks, tmp_path):
+    one_row = frame(spark, [session("hot", epoch(TODAY), [hit(1)])], schemas.SESSIONS)
+    copies = one_row.selectExpr("*", "explode(sequence(1, 60000)) AS n").repartition(8)
+    copies.withColumn("clientid", F.expr("if(n <= 300, string(n), clientid)")).write.parquet(f"{tmp_path}/sessions")
+    rollup = visitor_rollup(read_sessions(spark, f"{tmp_path}/sessions"))
+    with configured(spark, TINY_SKEW_LIMITS):
+        assert sorted(row.count_hit for row in rollup.collect()) == [1] * 300 + [59_700]
+    assert "skew=true" in plan_of(rollup)
+
+
 @pytest.mark.parametrize("name", ["fill_daily_table", "stream_merge_visits", "profile_training_table", "roc_curves"])
 def test_results_do_not_depend_on_ansi_mode_or_adaptive_planning(spark, awkward_dir, name):
     with configured(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}):

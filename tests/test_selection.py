@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, labelled, records, table_records
 from visitcast.columns import LABEL, PREDICTORS
 from visitcast.learning import inference, selection
 from visitcast.learning.labelled import Labelled
+from visitcast.operators import sampling
 from visitcast.plans import preparing, study
 from visitcast.queries import samples
 from visitcast.queries import selection as queries
@@ -55,6 +56,11 @@ def test_anova_with_a_vanishing_p_value_and_constant_features(spark):
         assert list(found[name].values()) == [name, None, None, None, False]
 
 
+def test_anova_of_equal_class_means(spark):
+    [line] = selection.anova_scores(labelled(spark, [0, 0, 1, 1], same=[1, 3, 1, 3])).collect()
+    assert tuple(line) == ("same", 0, 1, 0, True)
+
+
 def test_balanced_logistic_weights(spark, data_dir, many_tasks):
     inputs, labels = brute_force.design(table_records(data_dir, "training_rows"))
     weights = brute_force.ridge_weights(inputs, labels, brute_force.balanced(labels))
@@ -73,7 +79,20 @@ def test_features_are_eliminated_weakest_first(spark, data_dir):
 def test_tied_features_are_eliminated_in_name_order(spark):
     useful, useless, labels = signal()
     data = labelled(spark, labels, e=useful, d=useless, c=useless, b=0 * useful, a=0 * useful + 5)
-    assert [line.ranking for line in selection.eliminate_features(data, keep=1)] == [1, 2, 3, 4, 5]
+    assert [line.ranking for line in selection.eliminate_features(data, keep=1)[0]] == [1, 2, 3, 4, 5]
+
+
+def test_the_survivors_are_judged_on_the_test_side(spark, awkward_dir):
+    rows = records(sampling.random_split(read_table(spark, awkward_dir, "training_rows")))
+    train, test = ([row for row in rows if row["split_name"] == side] for side in ("train", "test"))
+    kept = sorted(set(PREDICTORS) - set(brute_force.removal_order(*brute_force.design(train), PREDICTORS, 15)))
+    (inputs, labels), (test_inputs, actual) = brute_force.design(train, kept), brute_force.design(test, kept, train)
+    weights = brute_force.logistic(brute_force.with_ones(inputs), labels, l2=np.r_[0, np.ones(15)])
+    called = brute_force.with_ones(test_inputs) @ weights > 0
+
+    report = {line["report_line"]: line for line in records(queries.elimination_holdout_report(spark, awkward_dir))}
+    assert report["accuracy"]["f1_score"] == pytest.approx((called == actual).mean())
+    assert report["1"]["recall_score"] == pytest.approx(called[actual == 1].mean())
 
 
 def test_both_regression_tables(spark, data_dir):

@@ -19,7 +19,7 @@ from visitcast.operators.profiling import profile
 from visitcast.plans import backtesting, filling, loading, refreshing, serving, study, training
 from visitcast.session import STREAM_SETTINGS, build_session
 from visitcast.settings import Settings, load_settings
-from visitcast.sources.tables import read_sessions, replace_table
+from visitcast.sources.tables import replace_table
 from visitcast.streaming import jobs
 
 
@@ -131,7 +131,7 @@ class Run:
         return running.result()
 
     def _sessions(self) -> DataFrame:
-        return read_sessions(self.spark, self.settings.sessions, self.settings.visitor_id_column)
+        return filling.shop_sessions(self.spark, self.settings)
 
     def _stored(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.settings.path(table))

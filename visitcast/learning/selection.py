@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from visitcast.functions.sql import named_columns, quoted
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.linear import Problem, TrainingSet
+from visitcast.model import Model
 from visitcast.operators.cleaning import mean_filled
 from visitcast.operators.distributions import unpivoted, with_blank_rows
 from visitcast.operators.ranking import with_report_rank
@@ -134,17 +135,21 @@ def weight_importances(data: Labelled) -> list[WeightImportance]:
     return [WeightImportance(name, w, abs(w), abs(w) * len(fit.weights) >= total) for name, w in fit.weights.items()]
 
 
-def eliminate_features(data: Labelled, keep: int = 15) -> list[Elimination]:
-    """Refit a ridge logistic model and drop the smallest weight until `keep` features, ranked 1, remain."""
+def eliminate_features(data: Labelled, keep: int = 15) -> tuple[list[Elimination], Model | None]:
+    """Refit a ridge logistic model and drop the smallest weight until `keep` features, ranked 1, remain.
+
+    Also returns the model on those survivors. With one class there are no lines and no model.
+    """
     if not data.has_both_classes:
-        return []
-    remaining, rankings, fit = data.features, {}, None
+        return [], None
+    rankings = {}
     with TrainingSet(data.rows, data.summaries, data.label) as rows:
-        while len(remaining) > keep:
-            [fit] = rows.fit([Problem(remaining, l2=1.0, start=fit)])
-            rankings[_weakest(fit.weights)] = len(remaining) - keep + 1
-            remaining = [name for name in remaining if name not in rankings]
-    return [Elimination(name, name in remaining, rankings.get(name, 1)) for name in data.features]
+        [fit] = rows.fit([Problem(data.features, l2=1.0)])
+        while len(fit.weights) > keep:
+            rankings[_weakest(fit.weights)] = len(fit.weights) - keep + 1
+            [fit] = rows.fit([Problem([name for name in fit.weights if name not in rankings], l2=1.0, start=fit)])
+    lines = [Elimination(name, name not in rankings, rankings.get(name, 1)) for name in data.features]
+    return lines, rows.model("survivors", fit)
 
 
 def _weakest(weights: Mapping[str, float]) -> str:

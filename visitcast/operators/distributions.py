@@ -5,7 +5,6 @@ Equal cells are counted on the map side, so a value that fills a third of a colu
 per task, and everything after that works on distinct values.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -30,12 +29,12 @@ COLUMN_COUNTS = {
     "zeros": "sum(if(number = 0, row_count, 0))",
 }
 
-# Sort of column -> the type that it is unpivoted as, and a cell's number and text.
-_CELL_SORTS = {
-    "number": ("double", "value", "string(NULL)"),
+# The type that a column is unpivoted as -> its cells' number and text.
+_CELL_VALUES = {
+    "double": ("value", "string(NULL)"),
     # Huge integers that share a double are told apart by their text.
-    "whole number": ("bigint", "double(value)", f"if(abs(double(value)) < {2**53}, NULL, string(value))"),
-    "text": ("string", "double(NULL)", unless_not_set("value")),
+    "bigint": ("double(value)", f"if(abs(double(value)) < {2**53}, NULL, string(value))"),
+    "string": ("double(NULL)", unless_not_set("value")),
 }
 
 
@@ -109,22 +108,23 @@ def category_text(name: str) -> str:
 def cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row per input row and column: the `kept` columns, `column_name`, `number` and `text`.
 
-    Columns of one sort are unpivoted together. Each sort reads its own columns, so none is read twice.
+    Columns of like type are unpivoted together. Each group reads its own columns, so none is read twice.
     """
-    schema, by_sort = rows.schema, defaultdict(dict)
-    for name in columns:
-        data_type = schema[name].dataType
-        sort = "whole number" if isinstance(data_type, T.IntegralType) else kind_of(data_type)
-        by_sort[_CELL_SORTS.get(sort, _CELL_SORTS["text"])][name] = quoted(name)
-    parts = [
-        unpivoted(rows, {name: f"{cast}({column})" for name, column in group.items()}, *kept).selectExpr(
-            "* EXCEPT (place, value)", f"{number} AS number", f"{text} AS text"
-        )
-        for (cast, number, text), group in by_sort.items()
-    ]
+    schema, parts = rows.schema, []
+    for carrier, (number, text) in _CELL_VALUES.items():
+        values = {name: f"{carrier}({quoted(name)})" for name in columns if _carrier(schema[name].dataType) == carrier}
+        if values:
+            spread = unpivoted(rows, values, *kept)
+            parts.append(spread.selectExpr("* EXCEPT (place, value)", f"{number} AS number", f"{text} AS text"))
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def _carrier(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.IntegralType):
+        return "bigint"
+    return "double" if isinstance(data_type, T.NumericType) else "string"
+
+
 def with_blank_rows(unpivoted_rows: DataFrame, columns: Sequence[str], *values: str) -> DataFrame:
     """Add a row of nulls, but for `values`, per column, so that a report lists it even for an empty table."""
     one_row = unpivoted_rows.sparkSession.range(1, numPartitions=1)

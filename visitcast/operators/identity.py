@@ -1,12 +1,15 @@
 """Linking visitors to customer accounts, and filtering rows by a list of visitors."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitcast.functions.sql import literal, named_columns
 from visitcast.functions.times import shard_day
 from visitcast.operators.hits import known_visitors
 from visitcast.sources.tables import materialise
 
+MAX_BROADCAST_MEMBERS = 2_000_000
+
 _ACCOUNT_NUMBER = r"^[0-9]{1,18}\z"
 _ACCOUNT_LANES = 1_024
 
@@ -50,6 +53,18 @@ def only_visitors(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(_id_list(wanted), "clientid", "left_semi")
 
 
+def narrowed_to_cohort(sessions: DataFrame, cohort: str) -> DataFrame:
+    """Drop, ahead of any shuffle, the visitors who have no row that meets the `cohort` condition.
+
+    This is only a shortcut for a job that applies the cohort exactly later on. It broadcasts a digest of
+    each member's id, so with too many members the sessions come back as they are.
+    """
+    members = materialise(sessions.where(cohort).selectExpr("xxhash64(clientid) AS member").distinct())
+    if members.count() > MAX_BROADCAST_MEMBERS:
+        return sessions
+    return sessions.join(F.broadcast(members), F.expr("xxhash64(clientid) = member"), "left_semi")
+
+
 def _id_list(visitors: DataFrame) -> DataFrame:
     """The distinct ids, in a shape that lets Spark split a hot visitor on the other side of a join.
 

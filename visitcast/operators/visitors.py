@@ -68,9 +68,10 @@ def hit_traces(sessions: DataFrame, conversion: str = hits.ON_PAYMENT_PAGE) -> D
     )
 
 
-def visitor_rollup(sessions: DataFrame, journey: Journey = Journey()) -> DataFrame:
+def visitor_rollup(sessions: DataFrame, journey: Journey = Journey(), cohort: str | None = None) -> DataFrame:
     """Volume and time spent over each visitor's journey, and the attributes of its last visit."""
-    return summarise_visitors(sessions, [facets.ENGAGEMENT, facets.LAST_VISIT_ATTRIBUTES], journey).selectExpr(
+    parts = [facets.ENGAGEMENT, facets.LAST_VISIT_ATTRIBUTES]
+    return summarise_visitors(sessions, parts, journey, cohort=cohort).selectExpr(
         "clientid",
         "count_session",
         "count_hit",

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import LABEL
 from visitcast.functions.metrics import CONFUSION_COUNTS, metrics
-from visitcast.learning.conversion import ModelInputs
 from visitcast.model import Model
 from visitcast.operators.evaluation import confusion_counts, scorecard
 from visitcast.operators.scoring import score_with_each, with_predictions
@@ -74,7 +73,7 @@ def trainer_for(rows: DataFrame, settings: Settings, target_days: int) -> Traine
         rows,
         ModelStore(rows.sparkSession, settings.path(settings.tables.models)),
         target_days,
-        ModelInputs().available_in(rows.columns),
+        settings.inputs.available_in(rows.columns),
         settings.custom_variables,
         settings.label,
         settings.class_weights,

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.operators.features import build_features
+from visitcast.operators.identity import narrowed_to_cohort
 from visitcast.parallel import run_concurrently
 from visitcast.settings import Settings
 from visitcast.sources.files import Journal
@@ -17,6 +18,10 @@ from visitcast.windows import RunWindow
 log = logging.getLogger(__name__)
 
 
+def shop_sessions(spark: SparkSession, settings: Settings) -> DataFrame:
+    return read_sessions(spark, settings.sessions, settings.visitor_id_column)
+
+
 def training_window(settings: Settings, target_date: date, today: date) -> RunWindow:
     return RunWindow.plan(target_date, settings.training_days, settings.lookback_days, today)
 
@@ -47,7 +52,9 @@ def daily_table(spark: SparkSession, settings: Settings) -> PartitionedTable:
 def fill_daily(spark: SparkSession, settings: Settings, today: date) -> DataFrame:
     """Write the visitors of yesterday and today as yesterday's partition of the daily table."""
     window, table = RunWindow.daily(today, settings.lookback_days), daily_table(spark, settings)
-    table.replace(_features(spark, settings, window), [window.target_date])
+    # Two days' visitors are a small part of those in the lookback.
+    sessions = narrowed_to_cohort(shop_sessions(spark, settings), window.is_targeted)
+    table.replace(build_features(sessions, window, settings.rules), [window.target_date])
     return table.read([window.target_date])
 
 
@@ -71,7 +78,7 @@ def backfill(
 
 def _features(spark: SparkSession, settings: Settings, window: RunWindow) -> DataFrame:
     log.info("building features for %s", window)
-    return build_features(read_sessions(spark, settings.sessions, settings.visitor_id_column), window, settings.rules)
+    return build_features(shop_sessions(spark, settings), window, settings.rules)
 
 
 def _fill(spark: SparkSession, settings: Settings, window: RunWindow, path: str, reuse: bool) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from visitcast.functions.sql import literals, quoted
-from visitcast.operators.hits import known_visitors
-from visitcast.operators.identity import only_visitors
+from visitcast.operators.identity import narrowed_to_cohort, only_visitors
 from visitcast.operators.journeys import Journey
 from visitcast.operators.visitors import visitor_rollup
 from visitcast.sources.stored import KeyedTable
@@ -27,10 +26,9 @@ def refresh_rollup(sessions: DataFrame, path: str, journey: Journey = Journey())
     if not table.exists():
         table.upsert(visitor_rollup(sessions, journey), notes=notes)
     elif new:
-        arrivals = known_visitors(sessions).where(f"table_suffix IN ({literals(new)})")
-        affected = materialise(arrivals.select("clientid").distinct())
-        before = only_visitors(table.read(), affected)
-        after = visitor_rollup(only_visitors(sessions, affected), journey)
+        is_new = f"table_suffix IN ({literals(new)})"
+        before = only_visitors(table.read(), sessions.where(is_new))
+        after = visitor_rollup(narrowed_to_cohort(sessions, is_new), journey, cohort=is_new)
         changes = materialise(changes_between(before, after).where("change_kind != 'unchanged'"))
         deleted = "change_kind = 'deleted'"
         table.upsert(changes.where(f"NOT {deleted}").drop("change_kind"), changes.where(deleted), notes)

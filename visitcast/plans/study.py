@@ -91,7 +91,7 @@ def compare_feature_sets(
     train, test = _sides(sampling.stratified_split(rows, label=label), [*ROW_KEYS, *predictors, label])
     data = Labelled.of(train, predictors, label)
     results = _tune(plain_folds(data), _feature_sets(combine_selectors(data)), GOALS, path, run_date)
-    return _with_test_results(results.winners(), score_with_each(test, results.models()), 0.5, label)
+    return _with_test_results(results.winners(), _test_scores(test, results.models(), path, label), 0.5, label)
 
 
 def run_study(
@@ -134,10 +134,19 @@ def run_study(
         "model_name string, threshold double, train_f1 double, is_chosen boolean",
     )
     winners = results.winners().join(choices, "model_name")
-    report = _with_test_results(winners, score_with_each(test, models), thresholds, label)
+    report = _with_test_results(winners, _test_scores(test, models, path, label), thresholds, label)
     return replace_table(report, f"{path}/report")
 
 
+def report_on_survivors(rows: DataFrame, predictors: Sequence[str], keep: int = 15, label: str = LABEL) -> DataFrame:
+    """The test side's classification report for the model that recursive elimination ends with."""
+    split = sampling.random_split(rows)
+    data = Labelled.of(split.where("split_name = 'train'"), predictors, label)
+    _, model = eliminate_features(data, keep)
+    scored = score_with_each(split.where("split_name = 'test'"), [model] if model else [])
+    return evaluation.classification_report(scored, 0.5, label=label)
+
+
 def fit_lean_model(
     rows: DataFrame, predictors: Sequence[str], path: str, keep: int = 15, threshold: float = 0.3, label: str = LABEL
 ) -> DataFrame:
@@ -148,7 +157,8 @@ def fit_lean_model(
     """
     split = sampling.random_split(rows)
     data = Labelled.of(split.where("split_name = 'train'"), predictors, label)
-    table, model = significance_stages(data, selected(eliminate_features(data, keep)))
+    eliminations, _ = eliminate_features(data, keep)
+    table, model = significance_stages(data, selected(eliminations))
     replace_table(report_frame(rows.sparkSession, table, Coefficient).coalesce(1), f"{path}/coefficients")
 
     scored = score(split, model) if model else split.selectExpr("*", "double(NULL) AS prob")
@@ -179,6 +189,12 @@ def _tune(
     return results
 
 
+def _test_scores(test: DataFrame, models: Sequence[Model], path: str, label: str) -> DataFrame:
+    """Store the winners' scores on the test side, from which `operators.evaluation` gives curves and reports."""
+    scores = score_with_each(test, models).selectExpr("clientid", "model_name", "prob", quoted(label))
+    return replace_table(scores, f"{path}/test_scores")
+
+
 def _with_test_results(
     winners: DataFrame, scored: DataFrame, threshold: evaluation.Threshold, label: str
 ) -> DataFrame:

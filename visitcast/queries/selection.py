@@ -29,10 +29,15 @@ def logit_weight_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 predictors that survive repeated removal of the weakest, and the order of the rest."""
-    lines = selection.eliminate_features(labelled_predictors(spark, data_dir))
+    lines, _ = selection.eliminate_features(labelled_predictors(spark, data_dir))
     return report_frame(spark, lines, selection.Elimination)
 
 
+def elimination_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the 15 surviving predictors classify held-out visitors, before any are dropped as insignificant."""
+    return study.report_on_survivors(training_rows(spark, data_dir), PREDICTORS)
+
+
 def combine_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes of three selectors. The rows reduced to the logistic choice and to the union are stored."""
     return preparing.write_selections(labelled_predictors(spark, data_dir), run_folder(spark, "selections"))

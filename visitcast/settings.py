@@ -7,6 +7,7 @@ from typing import Any
 from urllib.parse import quote_plus
 
 from visitcast.functions.scores import ScoreBins
+from visitcast.learning.conversion import ModelInputs
 from visitcast.operators.features import SERVING_RULES, FeatureRules
 from visitcast.sources.models import CURRENT
 
@@ -42,6 +43,7 @@ class Settings:
         training_days, monthly_days, backtest_days: The target days of each kind of fill.
         lookback_days: How far a visitor's history reaches back.
         rules: The label, the conversion point and the shop's own flags.
+        inputs: The standard columns that the model reads, as far as the feature table has them.
         custom_variables: Those of the flags that the model reads.
         class_weights: The weights of non-converters and converters; balanced if not given.
         model_name: The name or alias of the model that is served.
@@ -61,6 +63,7 @@ class Settings:
     backtest_days: int = 60
     lookback_days: int = 30
     rules: FeatureRules = SERVING_RULES
+    inputs: ModelInputs = ModelInputs()
     custom_variables: tuple[str, ...] = ()
     class_weights: tuple[float, float] | None = None
     model_name: str = CURRENT
@@ -96,7 +99,7 @@ def load_settings(path: str, environment: str) -> Settings:
     values: dict[str, Any] = {}
     for section in (sections.get("default", {}), sections[environment]):
         for name, value in _with_tuples(section).items():
-            is_group = name in ("rules", "bins", "tables")
+            is_group = name in ("rules", "inputs", "bins", "tables")
             values[name] = replace(values.get(name, getattr(Settings, name)), **value) if is_group else value
     return Settings(**values)
 

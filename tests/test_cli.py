@@ -59,6 +59,8 @@ def test_a_shop_goes_from_exports_to_an_audience(spark, awkward_dir, tmp_path, c
     assert "no_custom_dimensions" in run("compare-variants", "2021-02-01")
     assert "metric_value" in run("profile")
     assert "count_session" in run("refresh-rollup")
+    with pytest.raises(SystemExit, match="no model is stored"):
+        run("serve")
     assert "subscribed" in run("backfill", "2021-03-01")
     assert "is_current" in run("retrain")
     assert "scrolled" in ModelStore(spark, f"{tmp_path}/output/models").load().input_columns

@@ -19,8 +19,10 @@ from visitcast.operators.profiling import profile
 from visitcast.plans import backtesting, filling, loading, refreshing, serving, study, training
 from visitcast.session import STREAM_SETTINGS, build_session
 from visitcast.settings import Settings, load_settings
+from visitcast.sources.models import ModelUnavailableError
 from visitcast.sources.tables import replace_table
 from visitcast.streaming import jobs
+from visitcast.windows import FutureWindowError
 
 
 @dataclass(frozen=True)
@@ -187,4 +189,8 @@ def main(command_line: Sequence[str] | None = None, spark: SparkSession | None =
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     run = Run(spark or build_session(overrides=STREAM_SETTINGS), settings, arguments.today)
-    arguments.job(run, **{name: getattr(arguments, name) for name in _parameters(arguments.job)}).show()
+    try:
+        result = arguments.job(run, **{name: getattr(arguments, name) for name in _parameters(arguments.job)})
+    except (FutureWindowError, ModelUnavailableError) as refusal:
+        raise SystemExit(f"visitcast: {refusal}") from refusal
+    result.show()

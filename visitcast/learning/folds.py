@@ -1,7 +1,6 @@
 """Cross-validation folds, plain or resampled, as masks over the strata of one set of rows."""
 
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from visitcast.columns import ROW_KEYS
 from visitcast.functions.draws import draw
-from visitcast.functions.sql import edges_passed, quoted
+from visitcast.functions.sql import literals, quoted
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.linear import TrainingSet
 from visitcast.operators.oversampling import converter_points, feature_columns, synthesise
@@ -61,56 +60,82 @@ class Folds:
 
 def plain_folds(data: Labelled, count: int = 5, seed: int = 0) -> Folds:
     """Stratified folds of the rows as they are."""
-    rows = _dealt(data, count, seed).selectExpr(*_model_columns(data), f"{_real_stratum(data)} AS stratum")
-    strata = np.arange(2 * count)
-    held_out = strata // 2 == np.arange(count)[:, None]
-    return Folds(data, rows, strata % 2, _sizes(rows, len(strata)), ~held_out, held_out, strata >= 0)
+    stratum = f"int(part * 2 + {quoted(data.label)})"
+    rows = _dealt(data, count, seed).selectExpr(*_model_columns(data), f"{stratum} AS stratum")
+    fold, labels = np.indices((count, 2)).reshape(2, -1)
+    held_out = fold == np.arange(count)[:, None]
+    return Folds(data, rows, labels, _fold_sizes(data, count).ravel(), ~held_out, held_out, whole=fold >= 0)
 
 
 def resampled_folds(data: Labelled, mixes: Sequence[Mix], count: int = 5, seed: int = 0) -> dict[Mix, Folds]:
     """The same stratified folds for each mix, with only the training side resampled.
 
-    Each training side, and the whole, is a *pool* with its own neighbours, so no held-out row shapes a
-    synthetic one. The mixes share their rows: each takes the first so many of a pool's synthetic
-    converters, and of its other rows in a drawn order. A stratum is the stretch between two such cuts.
+    Each fold's training side is a *pool* with its own neighbours, so no held-out row shapes a synthetic
+    one. One more pool holds all rows. The mixes share their rows: each takes the first so many of a pool's
+    synthetic converters, and of its non-converters in a drawn order.
     """
     label, dealt = quoted(data.label), _dealt(data, count, seed)
-    real_sizes = _sizes(dealt.selectExpr(f"{_real_stratum(data)} AS stratum"), 2 * count).reshape(count, 2)
-    pool_sizes = real_sizes.sum(axis=0) - np.vstack([real_sizes, [0, 0]])
-    quotas = {(mix, pool): mix.quotas(*sizes) for mix in mixes for pool, sizes in enumerate(pool_sizes.tolist())}
-    own_pools = f"explode(array_remove(sequence(0, {count}), part))"
-
-    thinning_draw = draw(seed, "thinning", "draw")
-    cuts = cut_points(
-        dealt.where(f"{label} = 0").selectExpr(f"{own_pools} AS stratum", f"{thinning_draw} AS draw"),
-        lambda sizes: {pool: [quotas[mix, pool][1] for mix in mixes] for pool in sizes},
+    dealt = dealt.selectExpr("*", f"{draw(seed, 'thinning', 'draw')} AS thinning")
+    in_each_own_pool = f"explode(array_remove(sequence(0, {count}), part))"
+
+    fold_sizes = _fold_sizes(data, count)
+    pool_sizes = np.vstack([fold_sizes.sum(axis=0) - fold_sizes, data.class_sizes]).tolist()
+    # Both tables have a line per pool and a column per mix.
+    made, kept = np.moveaxis([[mix.quotas(*sizes) for mix in mixes] for sizes in pool_sizes], -1, 0)
+    others = dealt.where(f"{label} = 0").selectExpr(f"{in_each_own_pool} AS stratum", "thinning AS draw")
+    cuts = cut_points(others, lambda sizes: {pool: kept[pool].tolist() for pool in sizes})
+    last_draws = np.array([cuts.get(pool, [-1] * len(mixes)) for pool in range(count + 1)])
+    strata = _ResampledStrata(count, np.unique(last_draws), np.unique(made))
+
+    points = converter_points(dealt, data.features, data.label, pool=in_each_own_pool)
+    synthetic = synthesise(points, dict(enumerate(made.max(axis=1).tolist())), seed)
+    rows = materialise(
+        dealt.selectExpr(*_model_columns(data), f"{strata.of_real_row(label)} AS stratum").unionByName(
+            synthetic.selectExpr(*feature_columns(data.features), f"1L AS {label}", f"{strata.of_synthetic} AS stratum")
+        )
     )
-    thinning_edges = sorted({cut for some in cuts.values() for cut in some})
-    made_edges = sorted({made for made, _ in quotas.values()})
-
-    # Real strata are numbered by (stretch, fold, class), and synthetic ones after them by (stretch, pool).
-    real_stretch, fold, real_label = np.indices((len(thinning_edges) + 1, count, 2)).reshape(3, -1)
-    made_stretch, made_pool = np.indices((len(made_edges), count + 1)).reshape(2, -1)
-    stretch = f"if({label} = 0, {edges_passed(thinning_draw, thinning_edges)}, 0)"
-    real = dealt.selectExpr(*_model_columns(data), f"{stretch} * {2 * count} + {_real_stratum(data)} AS stratum")
-    wanted = {pool: max(quotas[mix, pool][0] for mix in mixes) for pool in range(count + 1)}
-    synthetic = synthesise(converter_points(dealt, data.features, data.label, pool=own_pools), wanted, seed).selectExpr(
-        *feature_columns(data.features),
-        f"1L AS {label}",
-        f"{len(fold)} + {edges_passed('synthetic_id', made_edges)} * {count + 1} + pool AS stratum",
-    )
-    rows = materialise(real.unionByName(synthetic))
+    counts = dict(rows.groupBy("stratum").count().collect())
+    sizes = np.array([counts.get(stratum, 0) for stratum in range(len(strata.labels))])
+
+    by_mix = {}
+    for place, mix in enumerate(mixes):
+        *training, whole = (strata.taken(pool, last_draws[pool, place], made[pool, place]) for pool in range(count + 1))
+        by_mix[mix] = Folds(data, rows, strata.labels, sizes, np.array(training), strata.held_out, whole)
+    return by_mix
+
+
+class _ResampledStrata:
+    """Numbers the strata of resampled rows so that every pool and mix takes each stratum whole or not at all.
+
+    A *stretch* lies between two neighbouring cuts: of the thinning draw for non-converters, and of the
+    synthetic id for synthetic rows. Real strata come first, by (stretch, fold, class), and then the
+    synthetic ones, by (stretch, pool).
+    """
 
-    def trained_on(mix: Mix, pool: int) -> np.ndarray:
-        last_real = bisect_left(thinning_edges, cuts[pool][mixes.index(mix)]) if pool in cuts else 0
-        last_made = bisect_left(made_edges, quotas[mix, pool][0])
-        return np.r_[(fold != pool) & (real_stretch <= last_real), (made_pool == pool) & (made_stretch <= last_made)]
+    def __init__(self, folds: int, last_draws: np.ndarray, last_ids: np.ndarray) -> None:
+        self._folds, self._last_draws, self._last_ids = folds, last_draws, last_ids
+        self._real_stretch, self._fold, real_labels = np.indices((len(last_draws) + 1, folds, 2)).reshape(3, -1)
+        self._synthetic_stretch, self._pool = np.indices((len(last_ids), folds + 1)).reshape(2, -1)
+        self.labels = np.r_[real_labels, np.ones_like(self._pool)]
+        self.held_out = np.r_[self._fold, np.full_like(self._pool, -1)] == np.arange(folds)[:, None]
 
-    labels = np.r_[real_label, np.ones_like(made_pool)]
-    sizes = _sizes(rows, len(labels))
-    held_out = np.r_[fold, np.full_like(made_pool, -1)] == np.arange(count)[:, None]
-    masks = {mix: np.array([trained_on(mix, pool) for pool in range(count + 1)]) for mix in mixes}
-    return {mix: Folds(data, rows, labels, sizes, mask[:-1], held_out, mask[-1]) for mix, mask in masks.items()}
+    def of_real_row(self, label: str) -> str:
+        stretch = f"if({label} = 0, {_cuts_below('thinning', self._last_draws)}, 0)"
+        return f"int(({stretch} * {self._folds} + part) * 2 + {label})"
+
+    @property
+    def of_synthetic(self) -> str:
+        return f"{len(self._fold)} + {_cuts_below('synthetic_id', self._last_ids)} * {self._folds + 1} + pool"
+
+    def taken(self, pool: int, last_draw: int, last_id: int) -> np.ndarray:
+        """The mask of a pool's converters, its others up to a draw and its synthetic rows up to an id."""
+        real = (self._fold != pool) & (self._real_stretch <= np.searchsorted(self._last_draws, last_draw))
+        synthetic = (self._pool == pool) & (self._synthetic_stretch <= np.searchsorted(self._last_ids, last_id))
+        return np.r_[real, synthetic]
+
+
+def _cuts_below(value: str, cuts: np.ndarray) -> str:
+    return f"size(filter(array({literals(cuts)}), cut -> cut < {value}))"
 
 
 def _dealt(data: Labelled, count: int, seed: int) -> DataFrame:
@@ -122,10 +147,7 @@ def _model_columns(data: Labelled) -> list[str]:
     return [quoted(name) for name in (*data.features, data.label)]
 
 
-def _real_stratum(data: Labelled) -> str:
-    return f"int(2 * part + {quoted(data.label)})"
-
-
-def _sizes(rows: DataFrame, strata: int) -> np.ndarray:
-    counts: Mapping[int, int] = dict(rows.groupBy("stratum").count().collect())
-    return np.array([counts.get(stratum, 0) for stratum in range(strata)])
+def _fold_sizes(data: Labelled, count: int) -> np.ndarray:
+    """The rows of each fold and class, which follow from how they are dealt."""
+    cuts = equal_parts(count)(dict(enumerate(data.class_sizes)))
+    return np.column_stack([np.diff([0, *cuts[label], size]) for label, size in enumerate(data.class_sizes)])

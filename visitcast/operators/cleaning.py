@@ -30,9 +30,9 @@ def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFram
     return rows.selectExpr(*named({name: expressions.get(name, quoted(name)) for name in rows.columns}))
 
 
-def blank_not_set(rows: DataFrame) -> DataFrame:
-    """Turn '(not set)' into null in every text column."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+def blank_not_set(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn '(not set)' into null in those of the columns that hold text."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string" and name in columns]
     return replace_columns(rows, {name: unless_not_set(quoted(name)) for name in texts})
 
 

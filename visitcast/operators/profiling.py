@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from visitcast.columns import LABEL
 from visitcast.functions.draws import fingerprint
 from visitcast.functions.sql import literal, literals, named, named_columns, quoted, rows_of
+from visitcast.operators.cleaning import blank_not_set
 from visitcast.operators.cohorts import SKETCH_BITS
 from visitcast.operators.distributions import (
     COLUMN_COUNTS,
     HAS_VALUE,
     QUARTILES,
     as_doubles,
-    category_text,
     cells,
     describe_counts,
     histograms,
@@ -141,7 +141,7 @@ def duplicate_rows(
 
     Rows are grouped by a 128-bit fingerprint of their features, so the features are never shuffled.
     """
-    features = fingerprint([*map(quoted, measures), *map(category_text, categories)])
+    features = fingerprint(map(quoted, [*measures, *categories]))
     report = {
         "first_clientid": "min(clientid)",
         "first_target_date": "min(target_date)",
@@ -150,7 +150,8 @@ def duplicate_rows(
         "converters": f"count_if({quoted(label)} = 1)",
     }
     return (
-        rows.selectExpr("clientid", "target_date", quoted(label), f"{features} AS features")
+        blank_not_set(rows, categories)
+        .selectExpr("clientid", "target_date", quoted(label), f"{features} AS features")
         .groupBy("features")
         .agg(*named_columns(report))
         .where("copies > 1")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitcast.columns import LABEL
 from visitcast.functions.scores import class_probabilities, decision, probability
-from visitcast.functions.sql import literal, literals, quoted, rows_of, total_of
+from visitcast.functions.sql import literal, literals, quoted, total_of
 from visitcast.model import MAX_TERMS, Model
 from visitcast.sources.tables import small_frame
 
@@ -38,7 +38,7 @@ def look_up(
     return rows, f"if({text} IS NULL, {for_null}, coalesce({found}, {literal(float(default))}))"
 
 
-def _probability(rows: DataFrame, model: Model) -> tuple[DataFrame, str]:
+def _log_odds(rows: DataFrame, model: Model) -> tuple[DataFrame, str]:
     if missing := sorted(set(model.input_columns) - set(rows.columns)):
         raise ValueError(f"the rows lack the inputs {missing} of the model {model.name}")
     summands, level_weights = [], {}
@@ -50,24 +50,27 @@ def _probability(rows: DataFrame, model: Model) -> tuple[DataFrame, str]:
     for column, weights in level_weights.items():
         rows, weight = look_up(rows, column, weights, default=0.0)
         summands.append(weight)
-    return rows, probability(f"{total_of(summands)} * {literal(_SUMMING_UNIT)}")
+    return rows, f"{total_of(summands)} * {literal(_SUMMING_UNIT)}"
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
     """Add `prob`, the model's probability of converting. It is never null."""
-    extended, prob = _probability(rows, model)
-    return extended.selectExpr(*map(quoted, rows.columns), f"{prob} AS prob")
+    extended, log_odds = _log_odds(rows, model)
+    return extended.selectExpr(*map(quoted, rows.columns), f"{probability(log_odds)} AS prob")
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """One row per input row and model, with `model_name` and `prob`, from a single scan."""
     if not models:
         return rows.limit(0).selectExpr("*", "string(NULL) AS model_name", "double(NULL) AS prob")
-    extended, scores = rows, []
+    extended, all_log_odds = rows, []
     for model in models:
-        extended, prob = _probability(extended, model)
-        scores.append({"model_name": literal(model.name), "prob": prob})
-    return extended.selectExpr(*map(quoted, rows.columns), rows_of(scores))
+        extended, log_odds = _log_odds(extended, model)
+        all_log_odds.append(log_odds)
+    # Generated code for several models would be too long for the JVM to compile, and far slower than this lambda.
+    as_line = f"(name, log_odds) -> struct(name AS model_name, {probability('log_odds')} AS prob)"
+    lines = f"zip_with(array({literals(model.name for model in models)}), array({', '.join(all_log_odds)}), {as_line})"
+    return extended.selectExpr(*map(quoted, rows.columns), f"inline({lines})")
 
 
 def with_predictions(scored: DataFrame, threshold: float = 0.5, label: str = LABEL) -> DataFrame:

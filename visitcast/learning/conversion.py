@@ -140,9 +140,10 @@ def fit_conversion_models(
 
     inherited = {term.input: term.weight for term in previous.terms} if previous else {}
     start = np.array([inherited.get(term.input, 0.0) for term in terms])
-    propose = partial(_propose, categories=len(categories), zero_loss=total_weight * math.log(2))
-    descents = [descend(start[own], propose, _TOLERANCE * total_weight, MAX_ITERATIONS) for own in places]
     head = min(len(terms), max(HESSIAN_SIZE, len(numeric)))
+    long_tails = len({term.input_column for term in terms[head:]})
+    propose = partial(_propose, long_tails=long_tails, zero_loss=total_weight * math.log(2))
+    descents = [descend(start[own], propose, _TOLERANCE * total_weight, MAX_ITERATIONS) for own in places]
     measure = partial(_derivatives, class_weights=class_weights, numeric=len(numeric), head=head)
 
     with _term_blocks(rows, label, terms, categories) as blocks:
@@ -220,13 +221,13 @@ def _unpack(total: np.ndarray, own: np.ndarray, head: int) -> Derivatives:
     return Derivatives(total[0], gradient[own], hessian[np.ix_(in_head, in_head)], diagonal[own[own >= head]])
 
 
-def _propose(weights: np.ndarray, here: Derivatives, categories: int, zero_loss: float) -> tuple[np.ndarray, float]:
+def _propose(weights: np.ndarray, here: Derivatives, long_tails: int, zero_loss: float) -> tuple[np.ndarray, float]:
     """The next step and the fall in the loss that it promises."""
     # Inherited weights can be far worse than none. As the loss is convex, shrinking them is sure to help.
     if here.loss > 2 * zero_loss:
         return weights * (zero_loss / here.loss / 2 - 1), here.loss - 1.5 * zero_loss
     head = len(here.hessian)
-    # A row can hold a rare value in every category, and together those must not overshoot.
-    tail_step = -here.gradient[head:] / (categories * here.diagonal + _DAMPING)
+    # A row can hold a rare value in each long-tailed category, and together those must not overshoot.
+    tail_step = -here.gradient[head:] / (long_tails * here.diagonal + _DAMPING)
     step = np.r_[newton_step(here.gradient[:head], here.hessian, _DAMPING), tail_step]
     return step, -here.gradient @ step / 2

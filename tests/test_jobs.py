@@ -23,6 +23,7 @@ from visitcast.columns import LABEL
 from visitcast.functions.scores import ScoreBins, published_score
 from visitcast.operators import identity
 from visitcast.operators.features import FeatureRules
+from visitcast.operators.journeys import Journey
 from visitcast.operators.visitors import visitor_rollup
 from visitcast.plans import backtesting, filling, loading, refreshing, serving
 from visitcast.queries.equivalents import equivalent_sql
@@ -179,7 +180,9 @@ def test_a_refresh_writes_only_changed_visitors_and_survives_a_stop(spark, tmp_p
     assert_same_rows(refreshing.refresh_rollup(sessions, str(tmp_path)), visitor_rollup(sessions))
     changes = spark.read.parquet(f"{tmp_path}/version=1").select("clientid", "is_deleted").collect()
     assert dict(changes) == {"new": False, "returns": False, "converted earlier": True}
-    assert table.notes() == {"shards": ["20210401", "20210402", "20210511"]}
+    assert table.notes()["shards"] == ["20210401", "20210402", "20210511"]
+    with pytest.raises(ValueError, match="needs a new table"):
+        refreshing.refresh_rollup(sessions, str(tmp_path), Journey(lookback_days=7))
 
     written = file_times(tmp_path)
     refreshing.refresh_rollup(sessions, str(tmp_path))

@@ -77,6 +77,11 @@ def test_no_plan_has_a_single_partition_a_product_or_python(spark, tiny_dir, man
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan_of(QUERIES[name](spark, tiny_dir)))
 
 
+@pytest.mark.parametrize("name", ["visitor_rollup", "previous_visit_recency", "sessionize_events"])
+def test_session_rows_are_not_broadcast_however_small_spark_thinks_them(spark, tiny_dir, name):
+    assert "Broadcast" not in plan_of(QUERIES[name](spark, tiny_dir))
+
+
 def test_scoring_does_not_shuffle(spark, tiny_dir):
     plan = plan_of(score(read_table(spark, tiny_dir, "prediction_rows"), production_model(spark, tiny_dir)))
     assert "partitioning" not in plan and "Python" not in plan

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from visitcast.functions.sql import literal, named_columns
 from visitcast.functions.times import shard_day
 from visitcast.operators.hits import known_visitors
+from visitcast.operators.joins import join_large
 from visitcast.sources.tables import materialise
 
 MAX_BROADCAST_MEMBERS = 2_000_000
@@ -36,7 +37,7 @@ def sign_in_map(sessions: DataFrame, crm_users: DataFrame, dimension_index: int
         .join(crm_users.selectExpr("crm_id", "true AS known").distinct(), "crm_id", "left")
         .selectExpr("crm_id", "explode(lanes) AS lane", "associated_clientids", "known IS NOT NULL AS in_crm")
     )
-    return pairs.join(accounts, ["crm_id", "lane"]).selectExpr(
+    return join_large(pairs, accounts, "crm_id", "lane").selectExpr(
         "clientid", "crm_id", *per_pair, "associated_clientids", "in_crm"
     )
 

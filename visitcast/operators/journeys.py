@@ -27,6 +27,7 @@ from visitcast.operators.hits import (
     tally_merges,
     tally_values,
 )
+from visitcast.operators.joins import join_large
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ def _visits(
         *named(_merged(facet.row for facet in facets)),
     )
     return (
-        per_row.join(ends_by_hour, ["clientid", "visit_hour"])
+        join_large(per_row, ends_by_hour, "clientid", "visit_hour")
         .where("visitid BETWEEN visitid_threshold AND last_visitid")
         .selectExpr("*", *named(_merged(facet.joined for facet in facets)))
         .groupBy("clientid", "visit_hour", "visitid", "last_visitid", "visitid_threshold")

@@ -25,8 +25,8 @@ def with_running_totals(
 
     Sums are taken within each group of `keys`, in `order`.
     """
-    # Range boundaries come from a sample, so the slices are stored before they are used twice.
     group = record({key: quoted(key) for key in keys})
+    # Range boundaries come from a sample, so the slices are stored before they are used twice.
     sliced = materialise(
         rows.repartitionByRange(*keys, *order).selectExpr("*", f"{group} AS whole", "spark_partition_id() AS slice")
     )
@@ -42,7 +42,7 @@ def with_running_totals(
         )
     )
     # Each slice is a file and gets a task of its own. Hashing would give some tasks several and others none.
-    tasks = max(len(sliced.inputFiles()), 1)
+    tasks = max(len(sliced.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
     so_far = Window.partitionBy("whole", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.repartitionById(tasks, "slice")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from visitcast.functions.sql import named, named_columns, record
 from visitcast.functions.times import floor_divide, utc_day
+from visitcast.operators.joins import join_large
 
 _MICROSECOND = timedelta(microseconds=1)
 _LONGEST_SLICE = timedelta(hours=1)
@@ -51,7 +52,7 @@ def sessionize(events: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataF
         "hits": f"transform(events, (event, place) -> {record(hit)})",
     }
     return (
-        timed.join(visit_of_slice, ["user_id", "time_slice"])
+        join_large(timed, visit_of_slice, "user_id", "time_slice")
         .groupBy("user_id", "visitnumber", "visitid")
         .agg(*named_columns({"events": "sort_array(collect_list(struct(micros, event_id, event_type)))"}))
         .selectExpr(*named(session))

@@ -7,6 +7,7 @@ from visitcast.functions.sql import named, named_columns
 from visitcast.functions.times import days_between
 from visitcast.operators import facets
 from visitcast.operators.hits import Tally, known_visitors
+from visitcast.operators.joins import join_large
 from visitcast.operators.journeys import Facet, Journey, hour_of, summarise_visitors, summarise_visits
 
 _DEVICE_AND_PLACE = (
@@ -135,7 +136,7 @@ def previous_visits(sessions: DataFrame, journey: Journey = Journey()) -> DataFr
     return (
         known_visitors(sessions)
         .selectExpr("*", f"{hour_of('visitid')} AS visit_hour")
-        .join(latest, ["clientid", "visit_hour"])
+        .transform(join_large, latest, "clientid", "visit_hour")
         .where("visitnumber < latest_visit_number")
         .groupBy("clientid")
         .agg(*named_columns(recency))

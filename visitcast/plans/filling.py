@@ -72,12 +72,14 @@ def backfill(
     windows = {day: RunWindow.plan(day, settings.monthly_days, settings.lookback_days, today) for day in target_dates}
     table = monthly_table(spark, settings)
     pending = sorted(windows) if refill else table.unfinished(windows)
+    if short := [day for day in pending if (windows[day].end - day).days < settings.monthly_days]:
+        log.warning("the windows from %s are cut short by today; refill them once they are over", list(map(str, short)))
     run_concurrently(spark, lambda day: table.replace(_features(spark, settings, windows[day]), [day]), pending)
     return table.read(windows)
 
 
 def _features(spark: SparkSession, settings: Settings, window: RunWindow) -> DataFrame:
-    log.info("building features for %s", window)
+    log.info("building features for the visitors of %s to %s", window.target_date, window.end)
     return build_features(shop_sessions(spark, settings), window, settings.rules)
 
 

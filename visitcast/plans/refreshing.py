@@ -20,9 +20,11 @@ def refresh_rollup(sessions: DataFrame, path: str, journey: Journey = Journey())
     commit with the list of merged shards.
     """
     table = KeyedTable(sessions.sparkSession, path, ["clientid"])
+    if table.notes().get("journey", repr(journey)) != repr(journey):
+        raise ValueError(f"{path} was built for {table.notes()['journey']}; a changed journey needs a new table")
     merged = set(table.notes().get("shards", ()))
     new = sorted(set(distinct_days(sessions, "table_suffix")) - merged)
-    notes = {"shards": sorted(merged.union(new))}
+    notes = {"shards": sorted(merged.union(new)), "journey": repr(journey)}
     if not table.exists():
         table.upsert(visitor_rollup(sessions, journey), notes=notes)
     elif new:

@@ -8,6 +8,7 @@ SELECT
     hit.eventinfo.eventcategory,
     hit.eventinfo.eventaction,
     epoch_ms(visitstarttime * 1000) AS visit_start_time,
+    -- The session attributes, each named after its struct and field in the export.
     channelgrouping,
     totals.newvisits AS totals_newvisits,
     trafficsource.medium AS trafficsource_medium,

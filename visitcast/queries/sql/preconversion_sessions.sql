@@ -2,6 +2,7 @@ SELECT
     clientid,
     visitid,
     count(*) AS count_hit,
+    -- The session attributes, each named after its struct and field in the export.
     min(trafficsource.keyword) AS trafficsource_keyword,
     min(channelgrouping) AS channelgrouping,
     coalesce(min(totals.newvisits), 0) AS totals_newvisits,

@@ -10,8 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when the next aggregate must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column expression costs milliseconds on tables this wide.
+    # The plans are wide, and fits run hundreds of small jobs. These keep planning and compiling them cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # The streams drop no late row, so their state grows with the visitors and has to live off the heap.

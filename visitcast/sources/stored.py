@@ -41,7 +41,7 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
         """Make `rows` the content of the partitions `values`, and keep all others.
 
-        Several threads may do so at once for different partitions.
+        Every row must belong to one of them. Several threads may do this at once for different partitions.
         """
         replaced = set(map(str, values))
         with self._journal_lock:

@@ -11,7 +11,8 @@ from tests import brute_force
 from tests.support import assert_same_rows, file_times, frame, labelled, records, stopped_at_commit, table_records
 from visitcast.columns import LABEL
 from visitcast.learning import conversion
-from visitcast.learning.conversion import ModelInputs, fit_conversion_models
+from visitcast.learning.conversion import fit_conversion_models
+from visitcast.learning.inputs import ModelInputs
 from visitcast.model import Model, Term
 from visitcast.operators import scoring
 from visitcast.plans.training import Trainer

@@ -17,7 +17,7 @@ from visitcast.learning.linear import Problem, TrainingSet
 from visitcast.learning.losses import squared_hinge_loss
 from visitcast.operators import sampling
 from visitcast.operators.scoring import score
-from visitcast.plans import study
+from visitcast.plans import searching, study
 from visitcast.plans.preparing import load_design_rules
 from visitcast.queries import selection as queries
 from visitcast.sources.tables import read_table
@@ -90,8 +90,8 @@ def test_cross_validated_scores_match_fold_by_fold_fits(spark, sample_dir):
 
 def test_search_results_are_saved_and_reloaded(spark, tiny_dir, tmp_path):
     data = predictors(spark, tiny_dir)
-    study.search_settings(data, str(tmp_path), RUN_DATE)
-    results = study.TuningResults(spark, str(tmp_path))
+    searching.search_settings(data, str(tmp_path), RUN_DATE)
+    results = searching.TuningResults(spark, str(tmp_path))
     trials, winners = records(results.trials()), records(results.winners())
     assert len({(line["penalty"], line["c_exponent"], line["weight0_percent"]) for line in trials}) == len(trials) == 80
     assert [model.name for model in results.models()] == [line["model_name"] for line in winners]
@@ -151,7 +151,7 @@ def test_feature_sets_are_compared_with_the_saved_winners_on_the_test_side(spark
 
     test = sampling.stratified_split(rows).where("split_name = 'test'")
     for (name, metric), line in lines.items():
-        model = study.TuningResults(spark, str(tmp_path)).store.load(f"{name}_{metric}")
+        model = searching.TuningResults(spark, str(tmp_path)).store.load(f"{name}_{metric}")
         assert_test_results(line, records(score(test, model)), 0.5)
         assert line[f"{metric}_score"] == pytest.approx(line["cv_score"], abs=0.12)
 
@@ -165,5 +165,5 @@ def test_the_whole_study_can_be_replayed_from_what_it_stored(spark, sample_dir,
     assert not any("transactionrevenue" in line["features"] for line in report)
 
     test = load_design_rules(spark, str(tmp_path)).apply(sampling.random_split(rows).where("split_name = 'test'"))
-    model = study.TuningResults(spark, str(tmp_path)).store.load(f"{chosen['feature_set']}_{chosen['tuned_for']}")
+    model = searching.TuningResults(spark, str(tmp_path)).store.load(f"{chosen['feature_set']}_{chosen['tuned_for']}")
     assert_test_results(chosen, records(score(test, model)), chosen["threshold"])

@@ -1,7 +1,7 @@
 """The production conversion model: class-weighted logistic regression on scaled and categorical inputs."""
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from visitcast.columns import LABEL
 from visitcast.functions.sql import quoted
 from visitcast.learning.blocks import Blocks
+from visitcast.learning.inputs import ModelInputs
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.losses import cautious_log_loss
-from visitcast.learning.newton import Derivatives, descend, newton_step, run_together
+from visitcast.learning.newton import Derivatives, Descent, descend, newton_step, run_together
 from visitcast.model import MAX_TERMS, Model, Term
-from visitcast.operators.distributions import Summary, unpivoted
+from visitcast.operators.distributions import unpivoted
 from visitcast.operators.scoring import look_up
 from visitcast.sources.tables import collect_at_most
 
@@ -26,76 +27,7 @@ _TOLERANCE = 1e-4
 HESSIAN_SIZE = 640
 # The indicators of a category add up to the intercept, so the Hessian is always singular.
 _DAMPING = 1e-6
-
-
-@dataclass(frozen=True)
-class ModelInputs:
-    """The columns that a model reads, by how they enter it. Numeric nulls become the training mean.
-
-    Attributes:
-        standardised: Scaled to mean 0 and deviation 1.
-        unit_ranged: Scaled from the training range to 0 through 1.
-        plain: Taken as they are.
-        product_tags: Texts for which it matters whether products_array contains them.
-        categories: One indicator per training value, null included. Unseen values add nothing.
-    """
-
-    standardised: tuple[str, ...] = (
-        "count_session",
-        "count_hit",
-        "totals_newvisits",
-        "time_on_site",
-        "bounce_rate",
-        "num_interactions",
-        "historic_session",
-        "historic_session_page",
-        "avg_session_time",
-        "avg_session_time_page",
-        "visits_per_day",
-    )
-    unit_ranged: tuple[str, ...] = ("sessionqualitydim", "time_earliest_visit", "time_latest_visit", "avg_visit_time")
-    plain: tuple[str, ...] = ("earliest_visit_number", "latest_visit_number")
-    product_tags: tuple[str, ...] = ("fresh_food", "breakfast", "pet_supplies")
-    categories: tuple[str, ...] = (
-        "earliest_source",
-        "latest_source",
-        "earliest_medium",
-        "channelgrouping",
-        "device_operatingsystem",
-    )
-
-    @property
-    def numeric(self) -> tuple[str, ...]:
-        return (*self.standardised, *self.unit_ranged, *self.plain)
-
-    def with_custom(self, variables: Sequence[str]) -> "ModelInputs":
-        """These inputs and a shop's own unscaled variables, such as event flags."""
-        return replace(self, plain=(*self.plain, *(name for name in variables if name not in self.numeric)))
-
-    def available_in(self, columns: Collection[str]) -> "ModelInputs":
-        """These inputs without the ones that a table lacks."""
-        groups = ("standardised", "unit_ranged", "plain", "categories")
-        present = {group: tuple(name for name in getattr(self, group) if name in columns) for group in groups}
-        return ModelInputs(**present, product_tags=self.product_tags if "products_array" in columns else ())
-
-    def scaling_terms(self, summaries: Mapping[str, Summary]) -> list[Term]:
-        """The terms of the scaled inputs, frozen at these statistics."""
-        standardised, unit_ranged = (
-            [(name, summaries[name]) for name in group] for group in (self.standardised, self.unit_ranged)
-        )
-        return [
-            *(Term("scaled", name, None, found.mean, found.std, found.mean) for name, found in standardised),
-            *(Term("minmax", name, None, found.low, found.high - found.low, found.mean) for name, found in unit_ranged),
-        ]
-
-    def numeric_terms(self, summaries: Mapping[str, Summary]) -> list[Term]:
-        """All terms but those of the categories."""
-        return [
-            Term("intercept"),
-            *self.scaling_terms(summaries),
-            *(Term("scaled", name, fill_value=summaries[name].mean) for name in self.plain),
-            *(Term("contains", "products_array", tag) for tag in self.product_tags),
-        ]
+_LOSS_AT_ZERO = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -126,46 +58,56 @@ def fit_conversion_models(
     if not data.has_both_classes:
         return []
     class_weights = np.array(data.balanced_weights if class_weights is None else class_weights, float)
-    total_weight = float(class_weights @ data.class_sizes)
+    row_shares = class_weights / (class_weights @ data.class_sizes)
 
-    # All variants draw on one list of terms: the numeric ones, then category values by falling frequency.
-    own_numeric = [inputs.numeric_terms(data.summaries) for inputs in variants.values()]
-    numeric = list(dict.fromkeys(term for own in own_numeric for term in own))
-    categories = sorted({name for inputs in variants.values() for name in inputs.categories})
-    terms = numeric + _category_terms(rows, categories)
+    terms, places = _shared_terms(data, list(variants.values()))
+    inherited = {term.input: term.weight for term in previous.terms} if previous else {}
+    start = np.array([inherited.get(term.input, 0.0) for term in terms])
+    return [
+        Training(
+            Model(name, tuple(replace(terms[place], weight=w) for place, w in zip(own, descent.weights.tolist()))),
+            rows=data.size,
+            positives=data.class_sizes[1],
+            start_loss=float(descent.start_loss),
+            final_loss=float(descent.derivatives.loss),
+            iterations=descent.iterations,
+        )
+        for name, own, descent in zip(variants, places, _minimise(data, row_shares, terms, places, start))
+    ]
+
+
+def _shared_terms(data: Labelled, variants: Sequence[ModelInputs]) -> tuple[list[Term], list[np.ndarray]]:
+    """One list of terms for all variants, and the places in it of each variant's own.
+
+    The numeric terms come first, and then the category values by falling frequency.
+    """
+    own_numeric = [inputs.numeric_terms(data.summaries) for inputs in variants]
+    terms = list(dict.fromkeys(term for own in own_numeric for term in own))
+    terms += _category_terms(data.rows, sorted({name for inputs in variants for name in inputs.categories}))
     places = [
         np.flatnonzero([t.input_column in inputs.categories if t.kind == "equals" else t in own for t in terms])
-        for inputs, own in zip(variants.values(), own_numeric)
+        for inputs, own in zip(variants, own_numeric)
     ]
+    return terms, places
 
-    inherited = {term.input: term.weight for term in previous.terms} if previous else {}
-    start = np.array([inherited.get(term.input, 0.0) for term in terms])
-    head = min(len(terms), max(HESSIAN_SIZE, len(numeric)))
-    long_tails = len({term.input_column for term in terms[head:]})
-    propose = partial(_propose, long_tails=long_tails, zero_loss=total_weight * math.log(2))
-    descents = [descend(start[own], propose, _TOLERANCE * total_weight, MAX_ITERATIONS) for own in places]
-    measure = partial(_derivatives, class_weights=class_weights, numeric=len(numeric), head=head)
 
-    with _term_blocks(rows, label, terms, categories) as blocks:
+def _minimise(
+    data: Labelled, row_shares: np.ndarray, terms: Sequence[Term], places: Sequence[np.ndarray], start: np.ndarray
+) -> list[Descent]:
+    """Lower each variant's mean loss, in which a row of each class counts with its share."""
+    numeric = sum(term.kind != "equals" for term in terms)
+    head = min(len(terms), max(HESSIAN_SIZE, numeric))
+    measure = partial(_derivatives, row_shares=row_shares, numeric=numeric, head=head)
+    propose = partial(_propose, long_tails=len({term.input_column for term in terms[head:]}))
+
+    with _term_blocks(data.rows, data.label, terms) as blocks:
 
         def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Derivatives]:
             weights = [np.bincount(places[variant], trial, len(terms)) for variant, trial in trials.items()]
             totals = blocks.total(lambda block: [measure(block, each) for each in weights])
             return {variant: _unpack(total, places[variant], head) for variant, total in zip(trials, totals)}
 
-        results = run_together(descents, evaluate)
-
-    return [
-        Training(
-            Model(name, tuple(replace(terms[place], weight=w) for place, w in zip(own, result.weights.tolist()))),
-            rows=data.size,
-            positives=data.class_sizes[1],
-            start_loss=float(result.start_loss) / total_weight,
-            final_loss=float(result.derivatives.loss) / total_weight,
-            iterations=result.iterations,
-        )
-        for name, own, result in zip(variants, places, results)
-    ]
+        return run_together([descend(start[own], propose, _TOLERANCE, MAX_ITERATIONS) for own in places], evaluate)
 
 
 def _category_terms(rows: DataFrame, categories: Sequence[str]) -> list[Term]:
@@ -177,24 +119,22 @@ def _category_terms(rows: DataFrame, categories: Sequence[str]) -> list[Term]:
     return [Term("equals", line.column_name, line.value) for line in counts]
 
 
-def _term_blocks(rows: DataFrame, label: str, terms: Sequence[Term], categories: Sequence[str]) -> Blocks:
+def _term_blocks(rows: DataFrame, label: str, terms: Sequence[Term]) -> Blocks:
     """Blocks of the label, the numeric terms' values and, per category, the place of the row's term."""
     columns = [quoted(label), *(term.value for term in terms if term.kind != "equals")]
-    for name in categories:
+    for name in sorted({term.input_column for term in terms if term.kind == "equals"}):
         places = {term.category: place for place, term in enumerate(terms) if term.input[:2] == ("equals", name)}
         rows, place = look_up(rows, name, places, default=-1)
         columns.append(place)
     return Blocks(rows, columns)
 
 
-def _derivatives(
-    block: np.ndarray, weights: np.ndarray, class_weights: np.ndarray, numeric: int, head: int
-) -> np.ndarray:
+def _derivatives(block: np.ndarray, weights: np.ndarray, row_shares: np.ndarray, numeric: int, head: int) -> np.ndarray:
     """The loss, gradient, Hessian diagonal and Hessian of the first `head` terms, in one flat array."""
     labels, values, levels = block[:, 0].astype(int), block[:, 1 : 1 + numeric], block[:, 1 + numeric :].astype(int)
     signs = 2 * labels - 1
     margins = signs * (values @ weights[:numeric] + weights[levels].sum(axis=1))
-    loss, slope, curvature = (part * class_weights[labels] for part in cautious_log_loss(margins))
+    loss, slope, curvature = (part * row_shares[labels] for part in cautious_log_loss(margins))
     slope, bent = slope * signs, values * curvature[:, None]
 
     def summed(slots: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
@@ -221,13 +161,13 @@ def _unpack(total: np.ndarray, own: np.ndarray, head: int) -> Derivatives:
     return Derivatives(total[0], gradient[own], hessian[np.ix_(in_head, in_head)], diagonal[own[own >= head]])
 
 
-def _propose(weights: np.ndarray, here: Derivatives, long_tails: int, zero_loss: float) -> tuple[np.ndarray, float]:
+def _propose(weights: np.ndarray, here: Derivatives, long_tails: int) -> tuple[np.ndarray, float]:
     """The next step and the fall in the loss that it promises."""
     # Inherited weights can be far worse than none. As the loss is convex, shrinking them is sure to help.
-    if here.loss > 2 * zero_loss:
-        return weights * (zero_loss / here.loss / 2 - 1), here.loss - 1.5 * zero_loss
+    if here.loss > 2 * _LOSS_AT_ZERO:
+        return weights * (_LOSS_AT_ZERO / here.loss / 2 - 1), here.loss - 1.5 * _LOSS_AT_ZERO
     head = len(here.hessian)
     # A row can hold a rare value in each long-tailed category, and together those must not overshoot.
-    tail_step = -here.gradient[head:] / (long_tails * here.diagonal + _DAMPING)
+    tail_step = -here.gradient[head:] / np.maximum(long_tails * here.diagonal, np.finfo(float).tiny)
     step = np.r_[newton_step(here.gradient[:head], here.hessian, _DAMPING), tail_step]
     return step, -here.gradient @ step / 2

@@ -3,94 +3,40 @@
 Everything that is learned, from means to thresholds, is learned on the training side alone.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from visitcast.columns import LABEL, ROW_KEYS
 from visitcast.functions.metrics import CONFUSION_COUNTS
 from visitcast.functions.scores import decision
 from visitcast.functions.sql import literal, literals, quoted
-from visitcast.learning.folds import Folds, Mix, plain_folds, resampled_folds
+from visitcast.learning.folds import Mix, plain_folds, resampled_folds
 from visitcast.learning.inference import Coefficient, significance_stages
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.selection import Votes, combine_selectors, eliminate_features, selected
-from visitcast.learning.tuning import TUNING_METRICS, Trial, Winner, best_trial, grid_search
 from visitcast.model import Model
 from visitcast.operators import evaluation, sampling
 from visitcast.operators.design import DesignOptions, fit_design
 from visitcast.operators.scoring import score, score_with_each
 from visitcast.plans.preparing import save_design_rules
-from visitcast.sources.models import ModelStore
+from visitcast.plans.searching import search_and_store
 from visitcast.sources.tables import materialise, replace_table, report_frame, small_frame
 
 # The (feature set, metric) pairs that are tuned for. Recall leads, as a missed converter costs the most.
 GOALS = (("logit", "f1"), ("logit", "recall"), ("union", "recall"), ("all", "recall"))
 
-_SETTING = "penalty string, c_exponent int, weight0_percent int"
 _TEST_METRICS = ("f1_score", "precision_score", "recall_score", "accuracy")
 
 
-class TuningResults:
-    """The stored outcome of a search: all `trials`, the `winners` and the winners' `models`."""
-
-    _SCORES = ", ".join(f"mean_{metric} double, best_for_{metric} boolean" for metric in TUNING_METRICS)
-    _TRIALS = f"feature_set string, {_SETTING}, rows_scored bigint, {_SCORES}, run_date date"
-    _WINNERS = (
-        f"model_name string, feature_set string, tuned_for string, features array<string>, {_SETTING}, "
-        "cv_score double, run_date date"
-    )
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path, self.store = spark, path, ModelStore(spark, f"{path}/models")
-
-    def save(self, trials: Sequence[Trial], winners: Sequence[Winner], rows_scored: int, run_date: date) -> None:
-        feature_sets = {trial.feature_set for trial in trials}
-        best = {(name, metric): best_trial(trials, name, metric) for name in feature_sets for metric in TUNING_METRICS}
-
-        def trial_line(trial: Trial) -> tuple:
-            scores = ((trial.scores[metric], trial is best[trial.feature_set, metric]) for metric in TUNING_METRICS)
-            return (trial.feature_set, *trial.setting, rows_scored, *chain.from_iterable(scores), run_date)
-
-        def winner_line(winner: Winner) -> tuple:
-            trial, metric, model = winner.trial, winner.tuned_for, winner.model
-            names = (model.name, trial.feature_set, metric)
-            return (*names, model.input_columns, *trial.setting, trial.scores[metric], run_date)
-
-        if winners:
-            self.store.save(*(winner.model for winner in winners))
-        self._write(map(trial_line, trials), self._TRIALS, "trials")
-        self._write(map(winner_line, winners), self._WINNERS, "winners")
-
-    def trials(self) -> DataFrame:
-        return self.spark.read.schema(self._TRIALS).parquet(f"{self.path}/trials")
-
-    def winners(self) -> DataFrame:
-        return self.spark.read.schema(self._WINNERS).parquet(f"{self.path}/winners")
-
-    def models(self) -> list[Model]:
-        return self.store.load_all([line.model_name for line in self.winners().collect()])
-
-    def _write(self, lines: Iterable[tuple], schema: str, folder: str) -> None:
-        replace_table(small_frame(self.spark, lines, schema).coalesce(1), f"{self.path}/{folder}")
-
-
-def search_settings(
-    data: Labelled, path: str, run_date: date, tuned_for: Sequence[str] = ("f1", "recall")
-) -> TuningResults:
-    """Cross-validate all settings on all features, and store the trials and a refitted winner per metric."""
-    return _tune(plain_folds(data), {"all": data.features}, [("all", metric) for metric in tuned_for], path, run_date)
-
-
 def compare_feature_sets(
     rows: DataFrame, predictors: Sequence[str], path: str, run_date: date, label: str = LABEL
 ) -> DataFrame:
     """Tune on the logistic selection, the union of selections and all predictors, and test the winners."""
     train, test = _sides(sampling.stratified_split(rows, label=label), [*ROW_KEYS, *predictors, label])
     data = Labelled.of(train, predictors, label)
-    results = _tune(plain_folds(data), _feature_sets(combine_selectors(data)), GOALS, path, run_date)
+    results = search_and_store(plain_folds(data), _feature_sets(combine_selectors(data)), GOALS, path, run_date)
     return _with_test_results(results.winners(), _test_scores(test, results.models(), path, label), 0.5, label)
 
 
@@ -122,7 +68,7 @@ def run_study(
     else:
         folds, votes = plain_folds(data), []
     replace_table(report_frame(spark, votes, Votes).coalesce(1), f"{path}/votes")
-    results = _tune(folds, _feature_sets(votes), GOALS, path, run_date)
+    results = search_and_store(folds, _feature_sets(votes), GOALS, path, run_date)
 
     models = results.models()
     sweep = replace_table(evaluation.threshold_sweep(score_with_each(train, models), label=label), f"{path}/sweep")
@@ -181,14 +127,6 @@ def _feature_sets(votes: Sequence[Votes]) -> dict[str, list[str]]:
     }
 
 
-def _tune(
-    folds: Folds, feature_sets: Mapping[str, Sequence[str]], goals: Sequence[tuple[str, str]], path: str, run_date: date
-) -> TuningResults:
-    results = TuningResults(folds.rows.sparkSession, path)
-    results.save(*grid_search(folds, feature_sets, goals), folds.data.size, run_date)
-    return results
-
-
 def _test_scores(test: DataFrame, models: Sequence[Model], path: str, label: str) -> DataFrame:
     """Store the winners' scores on the test side, from which `operators.evaluation` gives curves and reports."""
     scores = score_with_each(test, models).selectExpr("clientid", "model_name", "prob", quoted(label))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from visitcast.columns import LABEL
 from visitcast.functions.times import shard_name
-from visitcast.learning.conversion import ModelInputs, Training, fit_conversion_models
+from visitcast.learning.conversion import Training, fit_conversion_models
+from visitcast.learning.inputs import ModelInputs
 from visitcast.model import Model
 from visitcast.sources.models import CURRENT, ModelStore
 from visitcast.sources.tables import distinct_days, of_day, small_frame

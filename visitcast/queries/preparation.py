@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import CATEGORIES, MEASURES, PRODUCT_FLAGS, ROW_KEYS
-from visitcast.learning.conversion import ModelInputs
+from visitcast.learning.inputs import ModelInputs
 from visitcast.operators import binning, cleaning, encoding
 from visitcast.plans import preparing
 from visitcast.queries.standard import TRAINING_DATE, training_rows

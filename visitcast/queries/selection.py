@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import LABEL, PREDICTORS, ROW_KEYS
 from visitcast.learning import inference, selection, tuning
-from visitcast.plans import preparing, study
+from visitcast.plans import preparing, searching, study
 from visitcast.queries.standard import TODAY, labelled_predictors, training_rows
 from visitcast.sources.files import run_folder
 from visitcast.sources.tables import report_frame
@@ -62,7 +62,7 @@ def tune_resampling_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cross-validation scores of 80 settings. The best by F1 and by recall are refitted and saved."""
-    results = study.search_settings(labelled_predictors(spark, data_dir), run_folder(spark, "grid"), TODAY)
+    results = searching.search_settings(labelled_predictors(spark, data_dir), run_folder(spark, "grid"), TODAY)
     return results.trials().selectExpr(
         *tuning.Setting._fields, "rows_scored", "mean_f1", "mean_recall", "best_for_f1", "best_for_recall"
     )

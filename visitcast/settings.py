@@ -7,7 +7,7 @@ from typing import Any
 from urllib.parse import quote_plus
 
 from visitcast.functions.scores import ScoreBins
-from visitcast.learning.conversion import ModelInputs
+from visitcast.learning.inputs import ModelInputs
 from visitcast.operators.features import SERVING_RULES, FeatureRules
 from visitcast.sources.models import CURRENT
 

@@ -1,7 +1,7 @@
 """Hand-made visitors whose features are known, one trap each."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql.types import StructType
@@ -11,6 +11,7 @@ from visitcast.functions import hits
 from visitcast.operators import visitors
 from visitcast.operators.features import SERVING_RULES, FeatureRules, build_features
 from visitcast.operators.journeys import Facet, Journey, summarise_visitors
+from visitcast.operators.sessionize import as_session_rows, sessionize
 from visitcast.sources import schemas
 from visitcast.windows import FutureWindowError, RunWindow
 
@@ -129,6 +130,22 @@ def test_a_new_measurement_is_one_more_facet(sessions):
         assert summary.where("clientid = 'on the threshold'").first().first_shard == expected
 
 
+@pytest.mark.parametrize(("ts_type", "zone"), [("timestamp", UTC), ("timestamp_ntz", None)])
+def test_an_event_log_can_feed_the_feature_table(spark, ts_type, zone):
+    # Clocks in the session's time zone skip this hour.
+    start = datetime(2021, 3, 14, 2, 30, tzinfo=zone)
+    log = [(0, "view"), (90, "click"), (120, "purchase"), (DAY, "view")]
+    events = frame(
+        spark,
+        [{"user_id": 7, "ts": start + timedelta(seconds=later), "event_type": kind} for later, kind in log],
+        f"event_id long, ts {ts_type}, user_id long, event_type string",
+    )
+    rules = FeatureRules(positive_terms=(hits.is_event("purchase"),), conversion=hits.is_event("purchase"))
+    [row] = build_features(as_session_rows(sessionize(events)), WINDOW, rules).collect()
+    assert (row.last_visitid, row.time_latest_visit) == (epoch(start.date(), 2, 30), 2.5)
+    assert (row.count_hit, row.historic_session, row.totals_newvisits, row.has_converted) == (2, 90, 1, 1)
+
+
 def test_windows_are_clamped_to_today_and_never_start_on_it():
     assert (WINDOW.scan_start, WINDOW.end) == (date(2021, 1, 2), date(2021, 5, 2))
     assert WINDOW.following(90, TODAY) == RunWindow(date(2021, 5, 3), TODAY, 30)

@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import all_queries, assert_same_rows, configured, epoch, frame, hit, run_sql, session
+from visitcast.learning.blocks import Blocks
+from visitcast.learning.folds import plain_folds
+from visitcast.learning.linear import Problem
 from visitcast.operators import facets
 from visitcast.operators.features import SERVING_RULES, build_features
 from visitcast.operators.identity import exclude_visitors
@@ -16,7 +19,7 @@ from visitcast.operators.journeys import Journey, summarise_visits
 from visitcast.operators.scoring import score
 from visitcast.operators.visitors import visitor_rollup
 from visitcast.queries.equivalents import equivalent_sql
-from visitcast.queries.standard import TODAY, production_model
+from visitcast.queries.standard import TODAY, labelled_predictors, production_model
 from visitcast.sources import schemas
 from visitcast.sources.tables import read_sessions, read_table
 from visitcast.windows import RunWindow
@@ -113,6 +116,26 @@ def test_spark_can_split_the_copies_of_one_session_row(spark, many_tasks, tmp_pa
     assert "skew=true" in plan_of(rollup)
 
 
+def test_a_fit_survives_losing_all_cached_and_shuffled_data_before_every_pass(spark, tiny_dir, monkeypatch):
+    folds = plain_folds(labelled_predictors(spark, tiny_dir))
+    environment, total, lost_blocks = spark._jvm.org.apache.spark.SparkEnv.get(), Blocks.total, []
+
+    def total_after_loss(blocks, measure):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        lost_blocks.append(sum(map(environment.blockManager().removeRdd, spark._jsc.getPersistentRDDs())))
+        return total(blocks, measure)
+
+    def fitted():
+        with folds.training_set() as rows:
+            return rows.fit([Problem(folds.data.features, folds.training[0], l2=1.0)])[0].weights
+
+    undisturbed = fitted()
+    monkeypatch.setattr(Blocks, "total", total_after_loss)
+    assert fitted() == pytest.approx(undisturbed)
+    # The first pass is the one that fills the cache.
+    assert len(lost_blocks) > 3 and all(lost_blocks[1:])
+
+
 @pytest.mark.parametrize("name", ["fill_daily_table", "stream_merge_visits", "profile_training_table", "roc_curves"])
 def test_results_do_not_depend_on_ansi_mode_or_adaptive_planning(spark, awkward_dir, name):
     with configured(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}):

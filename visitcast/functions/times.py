@@ -26,6 +26,13 @@ def floor_divide(number: str, divisor: int) -> str:
     return f"(({number} - pmod({number}, {divisor})) div {divisor})"
 
 
+def epoch_micros(timestamp: str, is_naive: bool) -> str:
+    """A timestamp as epoch microseconds. One without a time zone is taken to be in UTC."""
+    if not is_naive:
+        return f"unix_micros({timestamp})"
+    return f"bigint(({timestamp} - TIMESTAMP_NTZ '1970-01-01 00:00:00')::decimal(20, 6) * 1000000)"
+
+
 def utc_day(seconds: str) -> str:
     """The day of an epoch second as yyyy-MM-dd text."""
     return f"string(date_from_unix_date(int({floor_divide(seconds, SECONDS_PER_DAY)})))"

@@ -3,10 +3,12 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from visitcast.functions.sql import named, named_columns, record
-from visitcast.functions.times import floor_divide, utc_day
+from visitcast.functions.times import epoch_micros, floor_divide, utc_day
 from visitcast.operators.joins import join_large
+from visitcast.sources import schemas
 
 _MICROSECOND = timedelta(microseconds=1)
 _LONGEST_SLICE = timedelta(hours=1)
@@ -19,9 +21,10 @@ def sessionize(events: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataF
     slice. The window that finds those beginnings runs over a user's slices, not over their events.
     """
     slice_micros = min(gap, _LONGEST_SLICE) // _MICROSECOND
+    is_naive = dict(events.dtypes)["ts"] == "timestamp_ntz"
     timed = (
         events.where("user_id IS NOT NULL AND ts IS NOT NULL")
-        .selectExpr("user_id", "unix_micros(ts) AS micros", "event_id", "event_type")
+        .selectExpr("user_id", f"{epoch_micros('ts', is_naive)} AS micros", "event_id", "event_type")
         .selectExpr("*", f"{floor_divide('micros', slice_micros)} AS time_slice")
     )
 
@@ -57,3 +60,24 @@ def sessionize(events: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataF
         .agg(*named_columns({"events": "sort_array(collect_list(struct(micros, event_id, event_type)))"}))
         .selectExpr(*named(session))
     )
+
+
+def as_session_rows(visits: DataFrame) -> DataFrame:
+    """Sessionised visits in the full schema of the session table, so that every feature job can read them.
+
+    Each visit is in the shard of its own day. What an event log cannot know is null.
+    """
+    hit = {
+        "hitnumber": "hit.hitnumber",
+        "time": "hit.time",
+        "isinteraction": "hit.isinteraction",
+        "eventinfo": "struct(hit.eventcategory AS eventcategory)",
+    }
+    totals = {"newvisits": "if(visitnumber = 1, 1L, NULL)", "bounces": "if(size(hits) = 1, 1L, NULL)"}
+    return visits.selectExpr(
+        "* EXCEPT (hits)",
+        "visitid AS visitstarttime",
+        "visitdate AS table_suffix",
+        f"{record(totals)} AS totals",
+        f"transform(hits, hit -> {record(hit)}) AS hits",
+    ).to(StructType.fromDDL(schemas.SESSIONS))

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.functions.hits import is_event
 from visitcast.operators import visitors
+from visitcast.operators.journeys import Journey
+from visitcast.operators.sessionize import as_session_rows, sessionize
 from visitcast.plans.refreshing import changes_between, refresh_rollup
 from visitcast.queries.standard import web_sessions
 from visitcast.sources.files import run_folder
+from visitcast.sources.tables import materialise, read_table
 
 LAST_STORED_SHARD = "20210630"
 WATCHED_COLUMNS = ("count_session", "count_hit", "last_visitid", "historic_session", "channelgrouping")
@@ -16,6 +20,14 @@ def visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.visitor_rollup(web_sessions(spark, data_dir))
 
 
+def event_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitor rollup of the flat event log, with a purchase event as the conversion."""
+    sessions = as_session_rows(materialise(sessionize(read_table(spark, data_dir, "events"))))
+    return visitors.visitor_rollup(sessions, Journey(conversion=is_event("purchase"))).selectExpr(
+        "clientid", "count_session", "count_hit", "last_visitid", "totals_newvisits", "historic_session"
+    )
+
+
 def visitor_history_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits and their hit traces as aligned lists, oldest first."""
     return visitors.history_arrays(web_sessions(spark, data_dir))

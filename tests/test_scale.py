@@ -116,13 +116,28 @@ def test_spark_can_split_the_copies_of_one_session_row(spark, many_tasks, tmp_pa
     assert "skew=true" in plan_of(rollup)
 
 
+def lose_executor_data(spark):
+    """Drop all shuffle outputs and cached blocks, as the loss of an executor does. Tells whether any was cached."""
+    spark_classes = spark._jvm.org.apache.spark
+    environment, cached = spark_classes.SparkEnv.get(), list(spark._jsc.getPersistentRDDs())
+    store = environment.blockManager()
+
+    def holds_blocks():
+        return any(store.getStatus(spark_classes.storage.RDDBlockId(number, 0)).isDefined() for number in cached)
+
+    held_blocks = holds_blocks()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number in cached:
+        store.master().removeRdd(number, True)
+    assert not holds_blocks()
+    return held_blocks
+
+
 def test_a_fit_survives_losing_all_cached_and_shuffled_data_before_every_pass(spark, tiny_dir, monkeypatch):
-    folds = plain_folds(labelled_predictors(spark, tiny_dir))
-    environment, total, lost_blocks = spark._jvm.org.apache.spark.SparkEnv.get(), Blocks.total, []
+    folds, total, losses = plain_folds(labelled_predictors(spark, tiny_dir)), Blocks.total, []
 
     def total_after_loss(blocks, measure):
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        lost_blocks.append(sum(map(environment.blockManager().removeRdd, spark._jsc.getPersistentRDDs())))
+        losses.append(lose_executor_data(spark))
         return total(blocks, measure)
 
     def fitted():
@@ -133,7 +148,7 @@ def test_a_fit_survives_losing_all_cached_and_shuffled_data_before_every_pass(sp
     monkeypatch.setattr(Blocks, "total", total_after_loss)
     assert fitted() == pytest.approx(undisturbed)
     # The first pass is the one that fills the cache.
-    assert len(lost_blocks) > 3 and all(lost_blocks[1:])
+    assert len(losses) > 3 and all(losses[1:])
 
 
 @pytest.mark.parametrize("name", ["fill_daily_table", "stream_merge_visits", "profile_training_table", "roc_curves"])

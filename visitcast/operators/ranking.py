@@ -88,7 +88,10 @@ def with_report_rank(
 
 
 def one_row_per_copy(counted: DataFrame, copies: str, name: str) -> DataFrame:
-    """Repeat each row `copies` times, numbered from 0. A huge count is spread over many tasks first."""
+    """Repeat each row `copies` times, numbered from 0. A huge count is spread over many tasks first.
+
+    Only the rows with huge counts are shuffled, at the price of reading `counted` twice.
+    """
     chunk = _COPIES_PER_CHUNK
     few = counted.where(f"{copies} <= {chunk}").selectExpr("*", "0L AS first_copy")
     many = (

@@ -17,14 +17,12 @@ from visitcast.model import Model
 from visitcast.operators.cleaning import mean_filled
 from visitcast.operators.distributions import Summary
 
-# A fit ends when a step promises less than this fall in the summed loss. The looser tolerance leaves the
-# weights within a twentieth of their standard errors.
+# A fit ends when a step promises less than this fall in the summed loss.
 EXACT = 1e-10
-FOR_PREDICTION = 1e-3
 
 _MAX_ITERATIONS = 100
 # Bounds on the numbers in a task's working arrays, and in the Hessians that one pass returns.
-_CHUNK_CELLS = 100_000
+_CHUNK_CELLS = 50_000
 _PASS_CELLS = 4_000_000
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from visitcast.functions.sql import literals, quoted, total_of
 from visitcast.learning.folds import Folds, Mix, resampled_folds
 from visitcast.learning.labelled import Labelled
-from visitcast.learning.linear import FOR_PREDICTION, LinearFit, Problem, TrainingSet
+from visitcast.learning.linear import LinearFit, Problem, TrainingSet
 from visitcast.learning.losses import squared_hinge_loss
 from visitcast.model import Model
 from visitcast.operators.evaluation import scorecard
@@ -74,14 +74,14 @@ def grid_search(
         # Penalties and folds move the weights little, so a few pilots save most of the costly passes.
         pilots = sorted({(name, _pilot_of(setting)) for name, setting in candidates})
         problems = [setting.problem(feature_sets[name], folds, folds.whole, None) for name, setting in pilots]
-        starts = dict(zip(pilots, rows.fit(problems, tolerance=FOR_PREDICTION)))
+        starts = dict(zip(pilots, rows.fit(problems, tolerance=_tolerance(folds))))
 
         def problem(name: str, setting: Setting, mask: np.ndarray) -> Problem:
             return setting.problem(feature_sets[name], folds, mask, starts[name, _pilot_of(setting)])
 
         usable = [fold for fold, mask in enumerate(folds.training) if folds.can_train(mask)]
         problems = [problem(*candidate, folds.training[fold]) for candidate in candidates for fold in usable]
-        scores = _mean_scores(rows, folds, usable, rows.fit(problems, tolerance=FOR_PREDICTION), len(candidates))
+        scores = _mean_scores(rows, folds, usable, rows.fit(problems, tolerance=_tolerance(folds)), len(candidates))
         trials = [Trial(*candidate, found) for candidate, found in zip(candidates, scores)]
 
         best = [best_trial(trials, *goal) for goal in goals]
@@ -98,6 +98,14 @@ def best_trial(trials: Sequence[Trial], feature_set: str, metric: str) -> Trial:
     return max((trial for trial in trials if trial.feature_set == feature_set), key=lambda t: t.scores[metric])
 
 
+def _tolerance(folds: Folds) -> float:
+    """The summed loss that a fit may leave on the table when only its predictions are compared.
+
+    On large tables it is 1e-7 per row, so a search needs fewer passes as the data grows, not more.
+    """
+    return max(1e-3, 1e-7 * folds.data.size)
+
+
 def _pilot_of(setting: Setting) -> Setting:
     return Setting("l2", 0, setting.weight0_percent)
 
@@ -133,7 +141,7 @@ def tune_resampling(data: Labelled, mixes: Sequence[Mix] = MIXES, count: int = 5
     if problems:
         shared = by_mix[mixes[0]]
         with shared.training_set() as rows:
-            fits = dict(zip(problems, rows.fit(list(problems.values()), squared_hinge_loss, FOR_PREDICTION)))
+            fits = dict(zip(problems, rows.fit(list(problems.values()), squared_hinge_loss, _tolerance(shared))))
         areas = _held_out_areas(shared, fits)
 
     fold_areas = {mix: [areas.get((mix, fold)) for fold in range(count)] for mix in mixes}

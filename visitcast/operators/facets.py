@@ -84,7 +84,7 @@ LAST_VISIT_ATTRIBUTES = Facet(
 _REVENUE = "aggregate(hits.transaction.transactionrevenue, 0::decimal(38), (paid, x) -> paid + nvl(x, 0))"
 _TAG = record({"hitnumber": "hit.hitnumber", "place": "place", "tag": "item.v2productcategory"})
 _HIT_TAGS = f"filter(transform(hit.product, (item, place) -> {_TAG}), bought -> bought.tag IS NOT NULL)"
-_VISIT_TAGS = "flatten(collect_list(tags))"
+_VISIT_TAGS = "flatten(collect_list(tags) FILTER (WHERE array_size(tags) > 0))"
 
 PURCHASES = Facet(
     row={

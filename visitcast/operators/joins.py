@@ -1,12 +1,43 @@
 """Joining two frames that both grow with the data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from visitcast.functions.sql import named_columns
 
-def join_large(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """An inner join that never broadcasts.
+# One for each bit of a positive bigint.
+_LANES = 63
+
+
+def join_large(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """A join that never broadcasts.
 
     Spark sizes a side from its compressed files and takes every list to have one element. It would send
     whole tables of nested or exploded rows to every task in the belief that they are small.
     """
-    return left.join(right.hint("merge"), list(keys))
+    return left.join(right.hint("merge"), list(keys), how)
+
+
+class SaltedGroups:
+    """Tells each row facts about its group, like a window, but never brings a group together in one task.
+
+    Rows are dealt into lanes by the expressions in `spread_by`. The summary notes which lanes a group uses and is
+    copied only to those, so small groups cost nothing extra. Both sides of the join are plain shuffles, which
+    lets adaptive execution split a lane further. Rows with a null key match no summary.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, spread_by: str) -> None:
+        self._keys = keys
+        self._rows = rows.withColumn("_lane", F.expr(f"int(pmod(xxhash64({spread_by}), {_LANES}))"))
+
+    def summary(self, **aggregates: str) -> DataFrame:
+        """One row per group. It may be filtered or joined to more facts before it is attached."""
+        lanes = {"_lanes": "bit_or(shiftleft(1L, _lane))"}
+        return self._rows.groupBy(*self._keys).agg(*named_columns(lanes | aggregates))
+
+    def attach(self, summary: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows, each with the columns of its group's summary."""
+        several = f"filter(sequence(0, {_LANES - 1}), lane -> getbit(_lanes, lane) = 1)"
+        used = f"explode(if(bit_count(_lanes) = 1, array(bit_count(_lanes - 1)), {several}))"
+        by_lane = summary.withColumn("_lane", F.expr(used)).drop("_lanes")
+        return join_large(self._rows, by_lane, *self._keys, "_lane", how=how).drop("_lane")

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.sql import named_columns
+from visitcast.session import SKEW_SETTINGS, apply_defaults
 
 # One for each bit of a positive bigint.
 _LANES = 63
 
 
 def join_large(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """A join that never broadcasts.
+    """A join that never broadcasts, and that splits a hot key over many tasks in any session.
 
     Spark sizes a side from its compressed files and takes every list to have one element. It would send
     whole tables of nested or exploded rows to every task in the belief that they are small.
     """
+    apply_defaults(left.sparkSession, SKEW_SETTINGS)
     return left.join(right.hint("merge"), list(keys), how)
 
 

@@ -4,12 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Split an oversized join partition even when the next aggregate must then shuffle again.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split an oversized join partition even when the next aggregate must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # The plans are wide, and fits run hundreds of small jobs. These keep planning and compiling them cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -26,6 +28,13 @@ STREAM_SETTINGS = {
 }
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session that was built elsewhere the settings that a job relies on, unless it has chosen otherwise."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("visitcast").config(map={**SETTINGS, **(overrides or {})})

@@ -15,6 +15,7 @@ from visitcast.operators.audience import current_audience
 from visitcast.operators.features import SERVING_RULES, FeatureRules
 from visitcast.operators.identity import exclude_visitors
 from visitcast.operators.scoring import score
+from visitcast.session import STREAM_SETTINGS, apply_defaults
 from visitcast.sources import schemas
 from visitcast.sources.files import Folder
 from visitcast.sources.stored import KeyedTable
@@ -124,6 +125,7 @@ def score_arrivals(
 def _upserting(summary: DataFrame, keys: Sequence[str], feed: Feed, table_path: str) -> RunningStream:
     """Upsert the changed keys of each batch. They carry totals, not increments, so a replay does no harm."""
     spark = summary.sparkSession
+    apply_defaults(spark, STREAM_SETTINGS)
     table = KeyedTable(spark, table_path, keys)
     writer = summary.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return RunningStream(

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from visitcast.llm.arrays import Ragged
 from visitcast.llm.license_templates import TEMPLATES, Template
-from visitcast.llm.patience import align
+from visitcast.llm.patience import Pair, align
 from visitcast.llm.texts import Words, in_slices, lower_case_bytes, whole_text
 
 # A match may be this many times as long as its template, which leaves room for names, years and numbering.
@@ -75,13 +75,21 @@ class _Pattern(NamedTuple):
         width, nearby = int(len(self.words) * _STRETCH), len(self.words) // 8
         starts, overlaps = self._window_overlaps(text, width)
         tried, unmatched = np.zeros(len(text), bool), text.copy()
+
+        def aligned_from(start: int) -> list[Pair]:
+            window = unmatched[start : start + width].tolist()
+            return [(start + here, there) for here, there in align(window, self.words)]
+
         for start in starts[np.lexsort((-starts, -overlaps))].tolist():
             if tried[start]:
                 continue
             tried[max(start - nearby, 0) : start + nearby + 1] = True
-            pairs = align(unmatched[start : start + width].tolist(), self.words)
+            pairs = aligned_from(start)
+            if pairs and (lacking := pairs[0][1]):
+                # Where a license repeats, a window that starts inside one copy has all the words too.
+                pairs = max(pairs, aligned_from(max(pairs[0][0] - int(lacking * _STRETCH), 0)), key=len)
             if len(pairs) >= self.needed and self.required <= {place for _, place in pairs}:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
+                first, last = pairs[0][0], pairs[-1][0]
                 tried[first : last + 1], unmatched[first : last + 1] = True, -1
                 missing, inserted = len(self.words) - len(pairs), last + 1 - first - len(pairs)
                 yield _Match(missing + inserted - len(pairs), first, self.license, last, len(pairs) / len(self.words))

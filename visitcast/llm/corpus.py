@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.llm.packing import Packing
 from visitcast.operators.batches import partition_count
+from visitcast.session import apply_defaults
 from visitcast.sources.tables import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 TRAINING_SEQUENCES = Packing(end_id=1, capacity=2048)
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +25,6 @@ def for_text_work(documents: DataFrame) -> DataFrame:
     size for Arrow batches, it gets a small one, since each task holds several copies of a batch off the heap.
     """
     spark = documents.sparkSession
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    apply_defaults(spark, _SMALL_BATCHES)
     cores = spark.sparkContext.defaultParallelism
     return documents.repartition(cores) if partition_count(documents) < cores else documents

@@ -14,6 +14,7 @@ from visitcast.functions.sql import quoted
 from visitcast.operators.joins import SaltedGroups, join_large
 
 _LINES = r"split(text, '\n')"
+_CHUNK_HASH = "xxhash64(body)"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def remove_repeated_chunks(
         F.col("text").cast("string"),
         *(F.col(quoted(name)).alias(f"other_{number}") for number, name in enumerate(others) if name != "doc_id"),
     )
-    narrow = _chunks(keyed, _chunk_spans(chunking)).selectExpr("document", "span", "xxhash64(body) AS hash")
+    narrow = _chunks(keyed, _chunk_spans(chunking)).selectExpr("document", "span", f"{_CHUNK_HASH} AS hash")
     hashes = SaltedGroups(narrow, "hash", spread_by="document, span")
     suspects = _spans_by_document(hashes.attach(hashes.summary(occurrences="count(1)").where("occurrences > 1")))
 

@@ -65,11 +65,11 @@ def near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns. Of rows with the same id and text, one stays."""
-    verdicts = near_duplicates(documents, resemblance).groupBy(F.col("doc_id").alias("_id"))
-    verdicts = verdicts.agg(F.bool_or("kept").alias("_kept"), F.count("*").alias("_rows"))
-    special = materialise(verdicts.where("NOT _kept OR _rows > 1"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
-    plain, repeated = documents.join(special, same_id, "left_anti"), special.where("_kept")
+    by_id = near_duplicates(documents, resemblance).groupBy("doc_id")
+    verdicts = by_id.agg(*named_columns({"kept": "bool_or(kept)", "copies": "count(1)"}))
+    special = materialise(verdicts.where("NOT kept OR copies > 1"))
+    same_id = documents["doc_id"].eqNullSafe(special["doc_id"])
+    plain, repeated = documents.join(special, same_id, "left_anti"), special.where("kept")
     if repeated.isEmpty():
         return plain
     return plain.union(documents.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))

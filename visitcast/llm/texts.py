@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import visitcast
@@ -26,6 +26,14 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def slices(column: pa.Array) -> Iterator[pa.Array]:
     """A string or binary column without nulls, about a megabyte at a time. A longer value stays whole."""
     weights = np.maximum(pc.binary_length(column).to_numpy(), _SLICE_BYTES // _SLICE_ROWS)

@@ -14,6 +14,7 @@ from visitcast.llm.line_chunks import remove_repeated_chunks
 from visitcast.llm.near_duplicates import drop_near_duplicates
 from visitcast.llm.packing import pack
 from visitcast.llm.quality import fit_quality_model, quality_of
+from visitcast.llm.texts import spare_name
 from visitcast.sources.tables import materialise
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -35,9 +36,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the runs of lines that the corpus had before, and drop the documents that had nothing else."""
-    stripped = remove_repeated_chunks(docs, spans_column="_removed")
-    left = stripped.where(r"size(_removed) = 0 OR text RLIKE '\\S'")
-    return left.withColumn("n_chars", F.expr("if(size(_removed) = 0, n_chars, length(text))")).drop("_removed")
+    removed = spare_name(docs, "removed")
+    untouched = F.size(removed) == 0
+    left = remove_repeated_chunks(docs, spans_column=removed).where(untouched | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).drop(removed)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

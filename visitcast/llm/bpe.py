@@ -2,15 +2,11 @@
 
 Token ids travel as one binary value per document, of little-endian unsigned 32-bit integers. That is the layout
 which trainers map into memory, and Spark moves it without touching each id.
-
-Merging and decoding are done here. Normalising and word splitting use the `tokenizers` package's own rules, since
-they hang on its Unicode tables. They run once for each distinct stretch between spaces, not on whole texts.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable
 from itertools import chain, repeat
 from pathlib import Path
 
@@ -19,11 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from visitcast.llm.arrays import Ragged, offsets_of
 from visitcast.llm.merges import Merges
-from visitcast.llm.texts import Words, in_slices, is_space, whole_text
+from visitcast.llm.texts import in_slices, whole_text
+from visitcast.llm.word_rules import WordRules, byte_alphabet
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
@@ -32,59 +28,28 @@ _CACHE_BYTES = 1 << 26
 _BYTES_PER_CACHE_ENTRY = 128
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-# The first UTF-8 bytes of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_SPACING_PROBE = " It's a  test ,\tof 12 34 ( cuts ) .\n\n New\r\nline   é 's -- ́x !\n/ end  "
-
-
-def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte: itself if it is visible, else the next free one from U+0100."""
-    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    return [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
-
-
-def _with_leading_spaces(texts: Ragged) -> Words:
-    """Stretches that start at the last space before a word, for vocabularies that keep white space."""
-    following = texts.values[1:]
-    cuts = (texts.values[:-1] == 0x20) & ~is_space(following) & ~np.isin(following, _WIDE_SPACE_LEADS)
-    return Words.of(texts, np.ones(len(texts.values), bool), np.flatnonzero(cuts))
-
-
-def _uncut(texts: Ragged) -> Words:
-    return Words.of(texts, np.ones(len(texts.values), bool))
 
 
 class Vocabulary:
     """A byte-level BPE vocabulary. It is read where the job is submitted and travels with the tasks."""
 
     def __init__(self, description: dict) -> None:
-        model, added = description["model"], description.get("added_tokens") or []
         _require_supported(description)
-        ids, suffix, alphabet = model["vocab"], model.get("end_of_word_suffix") or "", _byte_alphabet()
+        self.rules, model = WordRules(description), description["model"]
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._inner_ids = np.array([ids[symbol] for symbol in byte_alphabet()])
+        self._final_ids = np.array([ids[symbol + suffix] for symbol in byte_alphabet()])
 
-        # An added token is spelled as one more character of the alphabet, which makes it a word of one part.
-        first_free = ord(max(alphabet)) + 1
-        self._added = {token["content"]: chr(first_free + number) for number, token in enumerate(added)}
+        self._added = {token["content"]: token["id"] for token in description.get("added_tokens") or []}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._inner_ids, self._final_ids = np.zeros((2, first_free + len(added)), np.int64)
-        for symbol in alphabet:
-            self._inner_ids[ord(symbol)], self._final_ids[ord(symbol)] = ids[symbol], ids[symbol + suffix]
-        self._final_ids[first_free:] = [token["id"] for token in added]
-
-        rules = {name: description.get(name) for name in ("normalizer", "pre_tokenizer")}
-        rules = Tokenizer.from_str(json.dumps(rules | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._normaliser, self._splitter = rules.normalizer, rules.pre_tokenizer
-        self.stretches = next(filter(self._cuts_safely, (Words.between_spaces, _with_leading_spaces)), _uncut)
 
         self._restores_bytes = description.get("decoder") is not None
-        to_bytes = str.maketrans({symbol: byte for byte, symbol in enumerate(alphabet)})
-        spellings = {token["id"]: token["content"].encode() for token in added}
-        for token, number in ids.items():
-            if number not in spellings:
-                spellings[number] = token.translate(to_bytes).encode("latin-1") if self._restores_bytes else token
+        spell = self.rules.as_bytes if self._restores_bytes else str.encode
+        spellings = {number: spell(token) for token, number in ids.items() if token not in self._added}
+        spellings |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 2)], pa.binary())
 
     @classmethod
@@ -94,14 +59,16 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> Ragged:
         """The ids of each text. Nothing is added, cut or padded."""
-        by_text = [self._words(text) for text in texts]
-        words = list(chain.from_iterable(by_text))
-        symbols = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        offsets = offsets_of(list(map(len, words)))
-        parts = self._inner_ids[symbols]
-        parts[offsets[1:] - 1] = self._final_ids[symbols[offsets[1:] - 1]]
-        ids = self._merges.apply(Ragged(parts, offsets)).merged(offsets_of(list(map(len, by_text))))
-        return Ragged(ids.values.astype(ID_TYPE), ids.offsets)
+        if not self._added_pattern.search(" ".join(texts)):
+            return self._encode_ordinary(texts)
+        # Splitting leaves ordinary text and added tokens in turn. An added token is a list of one id.
+        by_text = [self._added_pattern.split(text) for text in texts]
+        pieces = list(chain.from_iterable(by_text))
+        ordinary = sorted(set(pieces) - set(self._added))
+        added = Ragged(np.array([*self._added.values()], ID_TYPE), np.arange(len(self._added) + 1))
+        places = {piece: place for place, piece in enumerate([*ordinary, *self._added])}
+        ids = self._encode_ordinary(ordinary).extended(added).take(np.array([places[piece] for piece in pieces]))
+        return ids.merged(offsets_of(list(map(len, by_text))))
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each list of ids. A file that names no decoder gives the tokens with spaces between them."""
@@ -112,22 +79,13 @@ class Vocabulary:
         joined = pc.binary_join(lists, b"" if self._restores_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _words(self, text: str) -> list[str]:
-        words = []
-        for number, piece in enumerate(self._added_pattern.split(text)):
-            if number % 2:
-                words.append(self._added[piece])
-            else:
-                normal = self._normaliser.normalize_str(piece) if self._normaliser is not None else piece
-                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
-        return words
-
-    def _cuts_safely(self, cut: Callable[[Ragged], Words]) -> bool:
-        """Whether a text with every kind of spacing has the same words as its stretches have on their own."""
-        probe = " ".join([_SPACING_PROBE, *self._added, _SPACING_PROBE])
-        stretches = cut(Ragged.from_binary(pa.array([probe])))
-        spelled = stretches.vocabulary.take(stretches.codes.values).to_pylist()
-        return [word for stretch in spelled for word in self._words(stretch.decode())] == self._words(probe)
+    def _encode_ordinary(self, texts: list[str]) -> Ragged:
+        by_text = pa.array(map(self.rules.words, texts), pa.list_(pa.string()), size=len(texts))
+        symbols, offsets = Ragged.from_binary(by_text.values)
+        parts, last = self._inner_ids[symbols], offsets[1:] - 1
+        parts[last] = self._final_ids[symbols[last]]
+        ids = self._merges.apply(Ragged(parts, offsets)).merged(by_text.offsets.to_numpy())
+        return Ragged(ids.values.astype(ID_TYPE), ids.offsets)
 
 
 def _require_supported(description: dict) -> None:
@@ -138,6 +96,8 @@ def _require_supported(description: dict) -> None:
         problems.append("a model that is not byte-level BPE")
     if (description.get("decoder") or {}).get("type", "ByteLevel") != "ByteLevel":
         problems.append("a decoder that is not byte-level")
+    if any(re.search(r"\s", token["content"]) for token in added):
+        problems.append("white space in an added token")
     if problems:
         raise ValueError(f"the vocabulary uses what is not supported: {', '.join(problems)}")
 
@@ -152,22 +112,22 @@ class CachingEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._used_bytes > self._cache_bytes:
             self._forget()
-        stretches = self._vocabulary.stretches(Ragged.from_binary(texts))
-        spelled = stretches.vocabulary.to_numpy(False)
+        stretches = self._vocabulary.rules.stretches(Ragged.from_binary(texts))
+        spelled = stretches.vocabulary.view(pa.string()).to_numpy(False)
         entries = np.fromiter(map(self._entries.get, spelled, repeat(-1)), np.int64, len(spelled))
         entries[entries < 0] = self._remember(spelled[entries < 0].tolist())
         return self._ids.take(entries[stretches.codes.values]).merged(stretches.codes.offsets).to_binary()
 
-    def _remember(self, stretches: list[bytes]) -> range:
+    def _remember(self, stretches: list[str]) -> range:
         entries = range(self._ids.size, self._ids.size + len(stretches))
-        ids = self._vocabulary.encode([stretch.decode() for stretch in stretches])
+        ids = self._vocabulary.encode(stretches)
         self._entries.update(zip(stretches, entries, strict=True))
         self._ids = self._ids.extended(ids)
         self._used_bytes += _BYTES_PER_CACHE_ENTRY * len(stretches) + sum(map(len, stretches)) + ids.values.nbytes
         return entries
 
     def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
+        self._entries: dict[str, int] = {}
         self._ids, self._used_bytes = Ragged(np.zeros(0, ID_TYPE), offsets_of([])), 0
 
 

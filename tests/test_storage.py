@@ -12,7 +12,7 @@ from visitcast.functions.sql import literal
 from visitcast.sources.exports import export_audience
 from visitcast.sources.files import shared_folder
 from visitcast.sources.stored import KeyedTable, PartitionedTable
-from visitcast.sources.tables import materialise
+from visitcast.sources.tables import materialise, replace_table
 
 
 def pairs(spark, **values):
@@ -50,6 +50,16 @@ def test_a_partition_whose_replacement_was_stopped_is_unfinished(spark, tmp_path
     assert dict(table.read().collect()) == {"a": 1}
 
 
+def test_a_failed_refill_leaves_the_old_content_readable(spark, tmp_path):
+    failing = spark.range(3).selectExpr("'a' AS key", "if(id = 2, raise_error('made to fail'), id) AS value")
+    table, plain = PartitionedTable(spark, f"{tmp_path}/partitioned", "key"), f"{tmp_path}/plain"
+    for write in (lambda rows: table.replace(rows, ["a"]), lambda rows: replace_table(rows, plain)):
+        write(pairs(spark, a=1))
+        with pytest.raises(Exception, match="made to fail"):
+            write(failing)
+    assert dict(table.read().collect()) == dict(spark.read.parquet(plain).collect()) == {"a": 1}
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from visitcast.functions.sql import literal, named, quoted, rows_of
 from visitcast.functions.times import shard_name
-from visitcast.sources.tables import collect_at_most
+from visitcast.sources.tables import collect_at_most, ready_to_replace
 
 DESTINATION_KEYS = ("account_id", "web_property_id", "custom_data_source_id")
 MAX_DESTINATIONS = 1_000
@@ -46,8 +46,8 @@ def export_uploads(audience: DataFrame, destinations: DataFrame, folder: str, da
 
 def _replace_csv(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows without null text and read them back. Spark reads empty text as null, which is undone."""
-    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(path)
+    writer = ready_to_replace(rows, path).write.options(**_CSV_OPTIONS, partitionOverwriteMode="static")
+    writer.mode("overwrite").partitionBy(*partition_by).csv(path)
     stored = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine="true").csv(path)
     columns = {name: f"nvl({quoted(name)}, '')" if kind == "string" else quoted(name) for name, kind in rows.dtypes}
     return stored.selectExpr(*named(columns))

@@ -94,14 +94,17 @@ def _entry_name(number: int) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data that all executors reach: `spark.checkpoint.dir`."""
+    """The folder for intermediate data that all executors reach: `spark.checkpoint.dir`.
+
+    Only a session on a single machine may lack it. That gets a temporary folder, which goes when the session ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitcast-"))
+    context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).new_temporary_subfolder())
     return context.getCheckpointDir()
 
 

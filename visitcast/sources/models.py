@@ -78,6 +78,11 @@ class ModelStore:
         """Alias -> its `model_name` and whatever was recorded with it."""
         return self._registry.latest()
 
+    def threshold(self, model_name: str) -> float:
+        """The threshold that was registered with a model, or else 0.5."""
+        entries = (entry for entry in self.registry().values() if entry["model_name"] == model_name)
+        return next((entry["threshold"] for entry in entries if "threshold" in entry), 0.5)
+
     def register(self, entries: Mapping[str, Mapping[str, Any]]) -> None:
         """Add or replace registry entries, all at once. Each names a stored model as `model_name`."""
         if missing := sorted({entry["model_name"] for entry in entries.values()} - self.names()):

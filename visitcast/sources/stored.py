@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from visitcast.functions.sql import literals, quoted
 from visitcast.sources.files import Folder, Journal
+from visitcast.sources.tables import materialise
 
 PartitionValue = str | date
 
@@ -38,12 +39,19 @@ class PartitionedTable:
         finished = self.finished()
         return sorted(value for value in set(values) if str(value) not in finished)
 
-    def replace(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
+    def stamp(self, value: PartitionValue) -> str | None:
+        """What the writer of a finished partition noted about it."""
+        return self._journal.latest().get("stamps", {}).get(str(value)) if str(value) in self.finished() else None
+
+    def replace(self, rows: DataFrame, values: Collection[PartitionValue], stamp: str | None = None) -> None:
         """Make `rows` the content of the partitions `values`, and keep all others.
 
         Every row must belong to one of them. Several threads may do this at once for different partitions.
+        A finished partition stays readable until its successor's rows have all been computed.
         """
         replaced = set(map(str, values))
+        if self.finished() & replaced:
+            rows = materialise(rows)
         with self._journal_lock:
             if (finished := self.finished()) & replaced:
                 self._journal.append({**self._journal.latest(), "finished": sorted(finished - replaced)})
@@ -58,7 +66,10 @@ class PartitionedTable:
             if Folder(self.spark, folder).names() == names:
                 rows.drop(self.column).limit(0).write.mode("overwrite").parquet(folder)
         with self._journal_lock:
-            self._journal.append({"finished": sorted(self.finished() | replaced), "schema": rows.schema.jsonValue()})
+            stamps = self._journal.latest().get("stamps", {}) | dict.fromkeys(replaced, stamp)
+            stamps = {value: noted for value, noted in stamps.items() if noted is not None}
+            finished = sorted(self.finished() | replaced)
+            self._journal.append({"finished": finished, "stamps": stamps, "schema": rows.schema.jsonValue()})
 
     def read(self, values: Collection[PartitionValue] | None = None) -> DataFrame:
         """The finished partitions, or those of them that are in `values`."""

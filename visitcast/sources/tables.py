@@ -14,7 +14,7 @@ from visitcast.functions.sql import literal, quoted
 from visitcast.sources import schemas
 from visitcast.sources.files import Folder, shared_folder
 
-_MAX_DAYS = 100_000
+MAX_DAYS = 100_000
 _SPARK_TYPES = {str: "string", bool: "boolean", int: "int", float: "double"}
 
 
@@ -41,17 +41,22 @@ def of_day(rows: DataFrame, day: date, column: str = "target_date") -> DataFrame
 
 def distinct_days(rows: DataFrame, column: str = "target_date") -> list:
     """The sorted values of a column of days, of which the calendar allows only so many."""
-    return sorted(day for (day,) in collect_at_most(rows.select(column).distinct(), _MAX_DAYS, f"days in {column}"))
+    return sorted(day for (day,) in collect_at_most(rows.select(column).distinct(), MAX_DAYS, f"days in {column}"))
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create the table or replace its content, and return the stored rows."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = ready_to_replace(rows, path).write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
+def ready_to_replace(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, computed in full if `path` holds anything. A job that fails then leaves the old content as it is."""
+    return materialise(rows) if Folder(rows.sparkSession, path).exists() else rows
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
@@ -67,12 +72,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def report_frame(spark: SparkSession, lines: Iterable[tuple], line_type: type[tuple]) -> DataFrame:
-    """Named tuples as a small frame, with the schema that their type's annotations give."""
+def report_frame(
+    spark: SparkSession, lines: Iterable[tuple], line_type: type[tuple], counts: Sequence[str] = ()
+) -> DataFrame:
+    """Named tuples as a small frame, with the schema that their type's annotations give. `counts` are bigints."""
     columns = []
     for name, annotation in get_type_hints(line_type).items():
         required = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
-        columns.append(f"{name} {_SPARK_TYPES[required]}")
+        columns.append(f"{name} {'bigint' if name in counts else _SPARK_TYPES[required]}")
     return small_frame(spark, lines, ", ".join(columns))
 
 

@@ -1,11 +1,13 @@
 """The shared-pass solver, folds, searches and whole studies."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import labelled, records, table_records
@@ -88,6 +90,46 @@ def test_cross_validated_scores_match_fold_by_fold_fits(spark, sample_dir):
         assert list(trial.scores.values()) == pytest.approx(np.mean(scores, axis=0), abs=0.004)
 
 
+def test_each_fold_is_at_its_own_minimum_at_any_size_and_never_sees_its_held_out_rows(spark, sample_dir):
+    folds, settings = plain_folds(predictors(spark, sample_dir)), [tuning.Setting("l2", c, 25) for c in (-1, 2)]
+    folds = replace(folds, data=replace(folds.data, class_sizes=(10**11, 10**10)))
+
+    def first_fold_fits(folds):
+        with folds.training_set() as rows:
+            found = tuning.fit_folds(rows, folds, [0, 1], {"all": PREDICTORS}, settings)
+        return np.array([[fit.intercept, *fit.weights.values()] for fit, _ in found.values()])
+
+    fits, trained = first_fold_fits(folds), [row for row in records(folds.rows) if row["stratum"] > 1]
+    inputs, labels = brute_force.design(trained)
+    for setting, fit in zip(settings, fits, strict=True):
+        l2 = np.r_[0, np.full(22, 10.0**-setting.c_exponent)]
+        best = brute_force.logistic(brute_force.with_ones(inputs), labels, np.abs(labels - 0.25), l2)
+        np.testing.assert_allclose(fit, best, atol=2e-3)
+    assert np.abs(fits[0] - fits[1]).max() > 0.1
+
+    spoiled = folds.rows.withColumn("count_hit", F.expr("if(stratum <= 1, 1e4 * stratum, count_hit)"))
+    np.testing.assert_allclose(first_fold_fits(replace(folds, rows=spoiled)), fits, atol=1e-9)
+
+
+def test_fits_that_do_not_converge_are_reported(spark, tiny_dir, monkeypatch, caplog):
+    monkeypatch.setattr(linear, "_MAX_ITERATIONS", 1)
+    folds = plain_folds(predictors(spark, tiny_dir))
+    [trial], _ = tuning.grid_search(folds, {"all": PREDICTORS}, [], tuning.SETTINGS[:1])
+    assert not trial.converged and "5 of 5 fits did not converge" in caplog.text
+
+
+def test_with_enough_rows_held_out_scores_are_near_those_on_all_rows_and_on_the_test_side(spark, large_dir):
+    inputs, labels = brute_force.design(table_records(large_dir, "training_rows"))
+    inputs = brute_force.with_ones(inputs)
+    for line in records(queries.grid_search_logistic(spark, large_dir).where("penalty = 'l2' AND c_exponent = -1")):
+        weights = np.abs(labels - line["weight0_percent"] / 100)
+        called = inputs @ brute_force.logistic(inputs, labels, weights, np.r_[0, np.full(22, 10)]) > 0
+        expected = 2 * (labels @ called) / (called.sum() + labels.sum()), labels @ called / labels.sum()
+        assert (line["mean_f1"], line["mean_recall"]) == pytest.approx(expected, abs=0.03)
+    for line in records(queries.compare_feature_sets(spark, large_dir)):
+        assert line[f"{line['tuned_for']}_score"] == pytest.approx(line["cv_score"], abs=0.08)
+
+
 def test_search_results_are_saved_and_reloaded(spark, tiny_dir, tmp_path):
     data = predictors(spark, tiny_dir)
     searching.search_settings(data, str(tmp_path), RUN_DATE)
@@ -162,6 +204,7 @@ def test_the_whole_study_can_be_replayed_from_what_it_stored(spark, sample_dir,
     [chosen] = [line for line in report if line["is_chosen"]]
     assert len(report) == len(study.GOALS) and chosen["train_f1"] == max(line["train_f1"] for line in report)
     assert chosen["roc_auc"] > 0.75 and chosen["f1_score"] > 0.4
+    assert spark.read.parquet(f"{tmp_path}/mixes").count() == len(tuning.MIXES)
     assert not any("transactionrevenue" in line["features"] for line in report)
 
     test = load_design_rules(spark, str(tmp_path)).apply(sampling.random_split(rows).where("split_name = 'test'"))

@@ -36,9 +36,10 @@ class Blocks:
 
     def total(self, measure: Callable[[np.ndarray], Totals]) -> Totals | None:
         """One pass: the element-wise sums of what `measure` returns for each block. None without rows."""
-        return fold_batches(
-            self._blocks,
-            lambda batch: map(measure, unpacked(batch)),
-            lambda left, right: list(map(add, left, right)),
-            self._partitions,
-        )
+        return self.fold(measure, lambda left, right: list(map(add, left, right)))
+
+    def fold[Summary](
+        self, measure: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary]
+    ) -> Summary | None:
+        """One pass: what `measure` returns for each block, merged. None without rows."""
+        return fold_batches(self._blocks, lambda batch: map(measure, unpacked(batch)), merge, self._partitions)

@@ -73,6 +73,10 @@ class TrainingSet(Blocks):
             for fit in self._fit_together(problems[start : start + per_pass], loss, tolerance)
         ]
 
+    def columns_of(self, features: Sequence[str | None]) -> list[int]:
+        """Where the features lie in a block. None stands for the intercept."""
+        return [self._column_of[name] for name in features]
+
     def count_calls(self, fits: Sequence[LinearFit], strata: int) -> np.ndarray:
         """For each fit and stratum, the rows that it predicts to convert."""
         names = list(self.summaries)
@@ -93,7 +97,7 @@ class TrainingSet(Blocks):
                 alike[unknowns[place]].append(place)
             groups = [
                 (
-                    [self._column_of[name] for name in names],
+                    self.columns_of(names),
                     np.array([trials[place] for place in places]),
                     np.array([problems[place].stratum_weights for place in places], float).T.copy(),
                 )

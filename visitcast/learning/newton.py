@@ -5,16 +5,20 @@ weights. Second derivatives bring a fit down to a handful of passes, and a 400-f
 those. Only weights, gradients and Hessians are handled here; the rows stay with the tasks.
 """
 
+import logging
 from collections.abc import Callable, Generator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_BACKTRACKS = 20
+log = logging.getLogger(__name__)
+
+_MAX_BACKTRACKS = 30
 _BACKTRACK_FACTOR = 0.3
 # The relative error to expect in a sum of very many losses.
 _SUM_NOISE = 1e-13
+_RESIDUAL_LEFT = 0.1
 
 
 class Derivatives(NamedTuple):
@@ -52,8 +56,9 @@ def descend(
     tolerance: float,
     max_iterations: int,
     penalty: Callable[[np.ndarray], float] = lambda weights: 0.0,
+    slack: float = 0.0,
 ) -> Descending:
-    """Take the steps that `propose` gives with their promised gain, shortening any that does not help."""
+    """Take the steps that `propose` gives with their promised gain, shortening any that loses more than `slack`."""
     weights, here = start, (yield start)
     start_loss, gains = here.loss, []
     while True:
@@ -61,7 +66,7 @@ def descend(
         gains.append(gain)
         if gain <= tolerance or len(gains) > max_iterations:
             break
-        to_beat = (here.loss + penalty(weights)) * (1 + _SUM_NOISE)
+        to_beat = (here.loss + penalty(weights)) * (1 + _SUM_NOISE) + slack
         for _ in range(_MAX_BACKTRACKS):
             there = yield weights + step
             if there.loss + penalty(weights + step) <= to_beat:
@@ -76,7 +81,10 @@ def descend(
 def run_together(
     descents: Sequence[Descending], evaluate: Callable[[Mapping[int, np.ndarray]], Mapping[int, Derivatives]]
 ) -> list[Descent]:
-    """Advance all descents in step. `evaluate` gets the trial weights of those still going, by position."""
+    """Advance all descents in step. `evaluate` gets the trial weights of those still going, by position.
+
+    A descent that runs out of iterations or of shorter steps is logged, and comes back with `converged` false.
+    """
     trials = {place: next(descent) for place, descent in enumerate(descents)}
     finished = {}
     while trials:
@@ -86,6 +94,8 @@ def run_together(
             except StopIteration as end:
                 finished[place] = end.value
                 del trials[place]
+    if left := [descent.gains[-1] for descent in finished.values() if not descent.converged]:
+        log.warning("%d of %d fits did not converge; a step still promised %.3g", len(left), len(finished), max(left))
     return [finished[place] for place in range(len(descents))]
 
 
@@ -97,6 +107,26 @@ def newton_step(gradient: np.ndarray, hessian: np.ndarray, damping: float = 1e-1
     return -np.linalg.solve(balanced, gradient / scale) / scale
 
 
+def conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, precondition: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The x for which `times(x)`, a positive definite product, is near enough to `target` for a Newton step."""
+    found, residual = np.zeros_like(target), target
+    direction = precondition(residual)
+    size = residual @ direction
+    small_enough = size * _RESIDUAL_LEFT**2
+    for _ in target:
+        if size <= small_enough:
+            break
+        bent = times(direction)
+        length = size / (direction @ bent)
+        found, residual = found + length * direction, residual - length * bent
+        eased, last_size = precondition(residual), size
+        size = residual @ eased
+        direction = eased + size / last_size * direction
+    return found
+
+
 def lasso_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """The step to the minimum of the local quadratic plus an absolute penalty of `l1` on each weight.
 

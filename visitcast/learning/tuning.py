@@ -20,6 +20,9 @@ from visitcast.sources.tables import small_frame
 
 TUNING_METRICS = ("f1", "recall", "precision")
 
+# The summed loss that a fit may leave, however many rows there are: about a thousandth of a standard error.
+_TOLERANCE = 1e-6
+
 
 class Setting(NamedTuple):
     """A penalty ('l1' or 'l2') against 10^c_exponent times the loss, and the weight of non-converters."""
@@ -45,6 +48,7 @@ class Trial:
     feature_set: str
     setting: Setting
     scores: Mapping[str, float]
+    converged: bool = True
 
 
 @dataclass(frozen=True)
@@ -71,21 +75,20 @@ def grid_search(
         return [Trial(*candidate, dict.fromkeys(TUNING_METRICS, 0.0)) for candidate in candidates], []
 
     with folds.training_set() as rows:
-        # Penalties and folds move the weights little, so a few pilots save most of the costly passes.
-        pilots = sorted({(name, _pilot_of(setting)) for name, setting in candidates})
-        problems = [setting.problem(feature_sets[name], folds, folds.whole, None) for name, setting in pilots]
-        starts = dict(zip(pilots, rows.fit(problems, tolerance=_tolerance(folds))))
-
-        def problem(name: str, setting: Setting, mask: np.ndarray) -> Problem:
-            return setting.problem(feature_sets[name], folds, mask, starts[name, _pilot_of(setting)])
-
         usable = [fold for fold, mask in enumerate(folds.training) if folds.can_train(mask)]
-        problems = [problem(*candidate, folds.training[fold]) for candidate in candidates for fold in usable]
-        scores = _mean_scores(rows, folds, usable, rows.fit(problems, tolerance=_tolerance(folds)), len(candidates))
-        trials = [Trial(*candidate, found) for candidate, found in zip(candidates, scores)]
+        fits = fit_folds(rows, folds, usable, feature_sets, settings)
+        scores = _mean_scores(rows, folds, usable, [fit for own in fits.values() for fit in own], len(candidates))
+        trials = [
+            Trial(*candidate, found, all(fit.descent.converged for fit in fits[candidate]))
+            for candidate, found in zip(candidates, scores)
+        ]
+
+        def refit(trial: Trial) -> Problem:
+            start = next(iter(fits[trial.feature_set, trial.setting]), None)
+            return trial.setting.problem(feature_sets[trial.feature_set], folds, folds.whole, start)
 
         best = [best_trial(trials, *goal) for goal in goals]
-        refits = rows.fit([problem(trial.feature_set, trial.setting, folds.whole) for trial in best])
+        refits = rows.fit([refit(trial) for trial in best])
         winners = [
             Winner(trial, metric, rows.model(f"{name}_{metric}", fit))
             for (name, metric), trial, fit in zip(goals, best, refits)
@@ -93,17 +96,34 @@ def grid_search(
     return trials, winners
 
 
-def best_trial(trials: Sequence[Trial], feature_set: str, metric: str) -> Trial:
-    """The first of the feature set's trials with the highest score."""
-    return max((trial for trial in trials if trial.feature_set == feature_set), key=lambda t: t.scores[metric])
+def fit_folds(
+    rows: TrainingSet,
+    folds: Folds,
+    chosen: Sequence[int],
+    feature_sets: Mapping[str, Sequence[str]],
+    settings: Sequence[Setting],
+) -> dict[tuple[str, Setting], list[LinearFit]]:
+    """For each feature set and setting, its fit on the training side of each chosen fold.
 
+    Penalties move the weights little, so fits start from a pilot and save most of the costly passes. Each fold has
+    its own pilots, which never see its held-out rows.
+    """
 
-def _tolerance(folds: Folds) -> float:
-    """The summed loss that a fit may leave on the table when only its predictions are compared.
+    def solved(wanted: Sequence[tuple], pilots: Mapping[tuple, LinearFit]) -> dict[tuple, LinearFit]:
+        problems = []
+        for name, setting, fold in wanted:
+            start = pilots.get((name, _pilot_of(setting), fold))
+            problems.append(setting.problem(feature_sets[name], folds, folds.training[fold], start))
+        return dict(zip(wanted, rows.fit(problems, tolerance=_TOLERANCE)))
 
-    On large tables it is 1e-7 per row, so a search needs fewer passes as the data grows, not more.
-    """
-    return max(1e-3, 1e-7 * folds.data.size)
+    pilots = solved(list(product(feature_sets, sorted(set(map(_pilot_of, settings))), chosen)), {})
+    fits = solved(list(product(feature_sets, settings, chosen)), pilots)
+    return {candidate: [fits[*candidate, fold] for fold in chosen] for candidate in product(feature_sets, settings)}
+
+
+def best_trial(trials: Sequence[Trial], feature_set: str, metric: str) -> Trial:
+    """The first of the feature set's trials with the highest score."""
+    return max((trial for trial in trials if trial.feature_set == feature_set), key=lambda t: t.scores[metric])
 
 
 def _pilot_of(setting: Setting) -> Setting:
@@ -130,27 +150,31 @@ def _mean_scores(
 
 def tune_resampling(data: Labelled, mixes: Sequence[Mix] = MIXES, count: int = 5, seed: int = 0) -> DataFrame:
     """The cross-validated ROC area of a linear support vector classifier for each mix, with the best marked."""
-    by_mix = resampled_folds(data, mixes, count, seed)
+    return compare_mixes(resampled_folds(data, mixes, count, seed))
+
+
+def compare_mixes(by_mix: Mapping[Mix, Folds]) -> DataFrame:
+    """The report of `tune_resampling`, for mixes that are already resampled."""
+    mixes, shared = list(by_mix), next(iter(by_mix.values()))
     problems = {
-        (mix, fold): Problem(data.features, mask, l2=1.0)
+        (mix, fold): Problem(shared.data.features, mask, l2=1.0)
         for mix, folds in by_mix.items()
         for fold, mask in enumerate(folds.training)
         if folds.can_train(mask)
     }
     areas = {}
     if problems:
-        shared = by_mix[mixes[0]]
         with shared.training_set() as rows:
-            fits = dict(zip(problems, rows.fit(list(problems.values()), squared_hinge_loss, _tolerance(shared))))
+            fits = dict(zip(problems, rows.fit(list(problems.values()), squared_hinge_loss, _TOLERANCE)))
         areas = _held_out_areas(shared, fits)
 
-    fold_areas = {mix: [areas.get((mix, fold)) for fold in range(count)] for mix in mixes}
+    fold_areas = {mix: [areas.get((mix, fold)) for fold in range(len(shared.training))] for mix in mixes}
     known = {mix: [area for area in found if area is not None] for mix, found in fold_areas.items()}
     means = {mix: fmean(found) for mix, found in known.items() if found}
     best = max(means, key=means.get, default=mixes[0])
     return small_frame(
-        data.rows.sparkSession,
-        [(*mix, data.size, fold_areas[mix], means.get(mix), mix == best) for mix in mixes],
+        shared.rows.sparkSession,
+        [(*mix, shared.data.size, fold_areas[mix], means.get(mix), mix == best) for mix in mixes],
         "over_percent int, under_percent int, rows_scored long, fold_aucs array<double>, mean_auc double, "
         "is_best boolean",
     )

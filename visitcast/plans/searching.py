@@ -20,7 +20,7 @@ class TuningResults:
     """The stored outcome of a search: all `trials`, the `winners` and the winners' `models`."""
 
     _SCORES = ", ".join(f"mean_{metric} double, best_for_{metric} boolean" for metric in TUNING_METRICS)
-    _TRIALS = f"feature_set string, {_SETTING}, rows_scored bigint, {_SCORES}, run_date date"
+    _TRIALS = f"feature_set string, {_SETTING}, rows_scored bigint, {_SCORES}, converged boolean, run_date date"
     _WINNERS = (
         f"model_name string, feature_set string, tuned_for string, features array<string>, {_SETTING}, "
         "cv_score double, run_date date"
@@ -35,7 +35,7 @@ class TuningResults:
 
         def trial_line(trial: Trial) -> tuple:
             scores = ((trial.scores[metric], trial is best[trial.feature_set, metric]) for metric in TUNING_METRICS)
-            return (trial.feature_set, *trial.setting, rows_scored, *chain.from_iterable(scores), run_date)
+            return (trial.feature_set, *trial.setting, rows_scored, *chain(*scores), trial.converged, run_date)
 
         def winner_line(winner: Winner) -> tuple:
             trial, metric, model = winner.trial, winner.tuned_for, winner.model

@@ -16,6 +16,7 @@ from visitcast.learning.folds import Mix, plain_folds, resampled_folds
 from visitcast.learning.inference import Coefficient, significance_stages
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.selection import Votes, combine_selectors, eliminate_features, selected
+from visitcast.learning.tuning import MIXES, compare_mixes
 from visitcast.model import Model
 from visitcast.operators import evaluation, sampling
 from visitcast.operators.design import DesignOptions, fit_design
@@ -45,14 +46,15 @@ def run_study(
     path: str,
     run_date: date,
     options: DesignOptions = DesignOptions(),
-    mix: Mix = Mix(30, 50),
+    mixes: Sequence[Mix] = MIXES,
     label: str = LABEL,
 ) -> DataFrame:
     """Split, clean, resample, select features, tune, choose thresholds and compare the winners.
 
-    Visitors are split whole, so none is on both sides. Resampling shifts the probabilities, so each
-    winner gets the threshold with its best F1 on the real training rows, and the winner with the best
-    such F1 `is_chosen`. The cleaning rules, votes, trials, models, sweep and report are stored in `path`.
+    Visitors are split whole, so none is on both sides. The best of `mixes` by cross-validation resamples the
+    training side. That shifts the probabilities, so each winner gets the threshold with its best F1 on the real
+    training rows, and the winner with the best such F1 `is_chosen`. The cleaning rules, mixes, votes, trials,
+    models, sweep and report are stored in `path`.
     """
     spark, split = rows.sparkSession, sampling.random_split(rows)
     rules = fit_design(split.where("split_name = 'train'"), options)
@@ -62,7 +64,9 @@ def run_study(
 
     data = Labelled.of(train, rules.column_names, label)
     if data.has_both_classes and data.features:
-        folds = resampled_folds(data, [mix])[mix]
+        by_mix = resampled_folds(data, mixes)
+        chosen = replace_table(compare_mixes(by_mix).coalesce(1), f"{path}/mixes").where("is_best").first()
+        folds = by_mix[Mix(chosen.over_percent, chosen.under_percent)]
         resampled = folds.rows.where(f"stratum IN ({literals(folds.whole.nonzero()[0])})")
         votes = combine_selectors(Labelled.of(resampled, data.features, label))
     else:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal, localcontext
 from fractions import Fraction
 
 import numpy as np
@@ -81,6 +82,22 @@ def regression_table(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.column_stack([found, errors, found / errors, [math.erfc(abs(z) / 2**0.5) for z in found / errors]])
 
 
+def precise_newton_step(inputs: np.ndarray, labels: np.ndarray, weights: Sequence[float]) -> tuple[np.ndarray, ...]:
+    """The step that a plain logistic fit would still take from the weights, and its standard errors, at 60 digits."""
+    with localcontext(prec=60):
+        exact = np.vectorize(Decimal)(inputs)
+        log_odds = exact @ np.array([Decimal(weight) for weight in weights])
+        prob = np.array([1 / (1 + min(-value, Decimal(500)).exp()) for value in log_odds])
+        size = len(weights)
+        table = np.column_stack([(exact.T * prob * (1 - prob)) @ exact, np.eye(size, dtype=object)])
+        for place in range(size):
+            pivot = table[place] / table[place, place]
+            table -= np.outer(table[:, place], pivot)
+            table[place] = pivot
+        step = table[:, size:] @ (exact.T @ (labels.astype(object) - prob))
+        return step.astype(float), np.sqrt(table[:, size:].diagonal().astype(float))
+
+
 def roc_area(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
 

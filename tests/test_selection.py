@@ -133,6 +133,37 @@ def test_one_huge_value_is_not_taken_for_separation(spark):
     np.testing.assert_allclose([line[2:5] for line in table[:2]], expected[:, :3], rtol=1e-6)
 
 
+@pytest.mark.parametrize(("robots", "size"), [(2, 1e8), (4, 1e8), (2, 1e9), (4, 1e9)])
+def test_robots_in_many_columns_leave_the_numbers_right(spark, robots, size):
+    rng = np.random.default_rng(robots)
+    inputs = rng.lognormal(size=(400, 8))
+    labels = (inputs @ rng.normal(0, 0.3, 8) > rng.logistic(size=400)).astype(int)
+    inputs[:robots, :6], labels[:robots] = size * rng.uniform(0.5, 1, (robots, 6)), np.arange(robots) % 2
+    data = labelled(spark, labels, **{f"x{place}": values for place, values in enumerate(inputs.T)})
+    table, _ = inference.significance_stages(data, data.features)
+    step, errors = brute_force.precise_newton_step(inputs, labels, [line.coefficient for line in table[:8]])
+    assert np.abs(step / errors).max() < 1e-6
+    np.testing.assert_allclose([line.std_error for line in table[:8]], errors, rtol=1e-4)
+
+
+def test_the_summary_of_a_fit_to_two_groups(spark):
+    labels = [1] * 10 + [0] * 40 + [1] * 25 + [0] * 25
+    data = labelled(spark, labels, first=[1] * 50 + [0] * 50, second=[0] * 50 + [1] * 50)
+    first, second, reduced = inference.fit_summaries(data, data.features)
+    fitted = 10 * math.log(0.2) + 40 * math.log(0.8) + 50 * math.log(0.5)
+    null, half_width = 35 * math.log(0.35) + 65 * math.log(0.65), 1.959964 / math.sqrt(8)
+    interval, tail = (math.log(0.25) - half_width, math.log(0.25) + half_width), math.erfc(math.sqrt(fitted - null))
+    assert first[2:10] == pytest.approx((*interval, 100, 1, 98, fitted, null, 1 - fitted / null))
+    assert first[10:] == pytest.approx((2 * (fitted - null), tail, 4 - 2 * fitted, 2 * math.log(100) - 2 * fitted))
+    assert second[4:] == first[4:] and (reduced.stage, reduced.df_model, reduced.lr_p_value) == ("reduced", 0, None)
+
+
+@pytest.mark.parametrize(("statistic", "freedom"), [(3.841459, 1), (5.991465, 2), (18.307038, 10), (32.670573, 21)])
+def test_the_chi_squared_tail_at_its_tabulated_five_percent_points(statistic, freedom):
+    assert inference.chi_squared_tail(statistic, freedom) == pytest.approx(0.05, abs=1e-7)
+    assert (inference.chi_squared_tail(-1, freedom), inference.chi_squared_tail(5_000, freedom)) == (1, 0)
+
+
 def test_the_lean_model_is_learned_from_the_training_side_alone(spark, sample_dir, tmp_path):
     found = records(study.fit_lean_model(read_table(spark, sample_dir, "training_rows"), PREDICTORS, str(tmp_path)))
     train = [row for row in found if row["split_name"] == "train"]
@@ -171,6 +202,15 @@ def test_tree_importances_find_the_signal_whatever_the_layout(spark, sample_dir)
     assert_same_rows([line._asdict() for line in selection.tree_importances(relaid)], list(found.values()))
 
 
+def test_tree_importances_do_not_depend_on_the_cores(spark, monkeypatch):
+    useful, useless, labels = signal(45_000)
+    data, found = labelled(spark, labels, useful=useful, useless=useless), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found.append(selection.tree_importances(data, trees=5, depth=3))
+    assert found[0] == found[1]
+
+
 def test_trees_find_a_signal_that_never_makes_converters_the_majority(spark):
     flag, useless, chance = np.random.default_rng(0).random((3, 3_000)) < [[0.3], [0.5], [0.15]]
     data = labelled(spark, (flag & chance).astype(int), flag=1.0 * flag, useless=1.0 * useless, flat=0.0 * flag)

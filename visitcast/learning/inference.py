@@ -1,21 +1,18 @@
-"""Significance tests on the coefficients of a logistic regression without intercept or penalty."""
+"""Significance tests and goodness of fit for a logistic regression without intercept or penalty."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-
 from visitcast.learning.labelled import Labelled
-from visitcast.learning.linear import LinearFit, Problem, TrainingSet
-from visitcast.learning.newton import Descent
+from visitcast.learning.likelihood import Estimate, has_unique_maximum, maximise
+from visitcast.learning.linear import TrainingSet
 from visitcast.model import Model
 
-# Near a finite maximum Newton's gains collapse. If the classes can be separated they only shrink by 1/e.
-_SETTLED_GAIN_RATIO = 0.1
-# Below this eigenvalue of the unit-diagonal information matrix, the features count as collinear.
-_SINGULAR = 1e-12
+# The half width of a 95% interval, in standard errors.
+_Z_95 = 1.959964
+_SMALLEST_P_VALUE = 1e-300
 
 
 class Coefficient(NamedTuple):
@@ -30,6 +27,41 @@ class Coefficient(NamedTuple):
     significant: bool = False
 
 
+class FitSummary(NamedTuple):
+    """A coefficient's 95% interval, and how its whole stage compares with giving all rows the same probability."""
+
+    stage: str
+    feature: str
+    ci_lower: float | None
+    ci_upper: float | None
+    observations: int
+    df_model: int
+    df_residual: int
+    log_likelihood: float | None = None
+    null_log_likelihood: float | None = None
+    pseudo_r2: float | None = None
+    lr_statistic: float | None = None
+    lr_p_value: float | None = None
+    aic: float | None = None
+    bic: float | None = None
+
+
+@dataclass(frozen=True)
+class _Stage:
+    name: str
+    features: Sequence[str]
+    estimate: Estimate | None
+
+    def table(self, level: float) -> list[Coefficient]:
+        if self.estimate is None:
+            return [Coefficient(self.name, feature) for feature in self.features]
+        weights, errors, lines = self.estimate.coefficients.tolist(), self.estimate.standard_errors.tolist(), []
+        for feature, weight, error in zip(self.features, weights, errors, strict=True):
+            p_value = math.erfc(abs(weight / error) / math.sqrt(2))
+            lines.append(Coefficient(self.name, feature, weight, error, weight / error, p_value, p_value < level))
+        return lines
+
+
 def significance_stages(
     data: Labelled, features: Sequence[str], level: float = 0.05
 ) -> tuple[list[Coefficient], Model | None]:
@@ -37,43 +69,56 @@ def significance_stages(
 
     Returns both regression tables, and the reduced model unless a stage has no unique finite maximum.
     """
+    stages = _stages(data, features, level)
+    table = [line for stage in stages for line in stage.table(level)]
+    if stages[0].estimate is None:
+        return table, None
+    weights = {line.feature: line.coefficient for line in table if line.stage == "reduced"}
+    return table, Model.linear("reduced", 0.0, weights, {name: data.summaries[name].mean for name in weights})
+
+
+def fit_summaries(data: Labelled, features: Sequence[str], level: float = 0.05) -> list[FitSummary]:
+    """The rest of the regression summary, for each line of `significance_stages`."""
+    lines = []
+    for stage in _stages(data, features, level):
+        counts = data.size, len(stage.features) - 1, data.size - len(stage.features)
+        goodness = _goodness_of_fit(stage.estimate, data.class_sizes) if stage.estimate else {}
+        for line in stage.table(level):
+            bounds = [line.coefficient + z * line.std_error if stage.estimate else None for z in (-_Z_95, _Z_95)]
+            lines.append(FitSummary(stage.name, line.feature, *bounds, *counts, **goodness))
+    return lines
+
+
+def chi_squared_tail(statistic: float, freedom: int) -> float:
+    """The probability of a larger statistic. For whole degrees of freedom it is a finite sum."""
+    if statistic <= 0:
+        return 1.0
+    half = statistic / 2
+    powers = (step + freedom % 2 / 2 for step in range(freedom // 2))
+    tail = math.fsum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    tail += math.erfc(math.sqrt(half)) if freedom % 2 else 0
+    return min(tail, 1.0) if tail >= _SMALLEST_P_VALUE else 0.0
+
+
+def _stages(data: Labelled, features: Sequence[str], level: float) -> list[_Stage]:
+    """Some of the features have a unique finite maximum whenever all of them together do."""
     if not data.size or not features:
-        return [Coefficient("full", name) for name in features], None
+        return [_Stage("full", features, None)]
     with TrainingSet(data.rows, data.summaries, data.label) as rows:
-        table, full = _stage(rows, "full", Problem(features, intercept=False), level)
-        model = Model.linear("reduced", 0.0, {}, {})
-        if significant := [line.feature for line in table if line.significant]:
-            lines, reduced = _stage(rows, "reduced", Problem(significant, intercept=False, start=full), level)
-            table, model = table + lines, rows.model("reduced", reduced)
-    return table, model if all(line.coefficient is not None for line in table) else None
-
-
-def _stage(rows: TrainingSet, stage: str, problem: Problem, level: float) -> tuple[list[Coefficient], LinearFit]:
-    [fit] = rows.fit([problem])
-    errors = None
-    if _has_settled(fit.descent):
-        # One more pass, so that the information matrix is the one at the estimate itself.
-        [fit] = rows.fit([replace(problem, start=fit)])
-        errors = _standard_errors(fit.descent.derivatives.hessian)
-    if errors is None:
-        return [Coefficient(stage, name) for name in fit.weights], fit
-    table = []
-    for (name, weight), error in zip(fit.weights.items(), errors):
-        p_value = math.erfc(abs(weight / error) / math.sqrt(2))
-        table.append(Coefficient(stage, name, weight, error, weight / error, p_value, p_value < level))
-    return table, fit
-
-
-def _has_settled(descent: Descent) -> bool:
-    gains = descent.gains
-    return descent.converged and (len(gains) == 1 or gains[-1] <= _SETTLED_GAIN_RATIO * gains[-2])
-
-
-def _standard_errors(information: np.ndarray) -> list[float] | None:
-    scale = np.sqrt(information.diagonal())
-    if not scale.all():
-        return None
-    balanced = information / scale / scale[:, None]
-    if np.linalg.eigvalsh(balanced)[0] < _SINGULAR:
-        return None
-    return (np.sqrt(np.linalg.inv(balanced).diagonal()) / scale).tolist()
+        full = _Stage("full", features, maximise(rows, features) if has_unique_maximum(rows, features) else None)
+        significant = [line.feature for line in full.table(level) if line.significant]
+        return [full, _Stage("reduced", significant, maximise(rows, significant))] if significant else [full]
+
+
+def _goodness_of_fit(estimate: Estimate, class_sizes: Sequence[int]) -> dict[str, float | None]:
+    size, unknowns, fitted = sum(class_sizes), len(estimate.coefficients), estimate.log_likelihood
+    null = math.fsum(count * math.log(count / size) for count in class_sizes if count)
+    return {
+        "log_likelihood": fitted,
+        "null_log_likelihood": null,
+        "pseudo_r2": 1 - fitted / null if null else None,
+        "lr_statistic": 2 * (fitted - null),
+        "lr_p_value": chi_squared_tail(2 * (fitted - null), unknowns - 1) if unknowns > 1 else None,
+        "aic": 2 * unknowns - 2 * fitted,
+        "bic": unknowns * math.log(size) - 2 * fitted,
+    }

@@ -20,6 +20,8 @@ from visitcast.operators.ranking import with_report_rank
 from visitcast.parallel import run_concurrently
 
 _SMALLEST_P_VALUE = 1e-300
+# The forest draws by partition, so their number must follow from the rows alone and never from the cluster.
+_FOREST_TASKS = 64
 _FOREST_ROWS_PER_TASK = (10_000, 1_000_000)
 # Weights this close, relatively, are equal but for floating-point error, as those of copied columns are.
 _TIED_WEIGHTS = 1e-7
@@ -112,8 +114,7 @@ def tree_importances(data: Labelled, trees: int = 50, depth: int = 5, seed: int
 def _forest_rows(data: Labelled) -> DataFrame:
     """Distinct weighted rows in an order fixed by their content, since the forest draws by position."""
     fewest, most = _FOREST_ROWS_PER_TASK
-    cores = data.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(data.size / most), min(math.ceil(data.size / fewest), cores))
+    tasks = max(math.ceil(data.size / most), min(math.ceil(data.size / fewest), _FOREST_TASKS))
     vector = f"array({', '.join(mean_filled(data.summaries).values())})"
     return (
         data.rows.selectExpr(f"{vector} AS features", f"double({quoted(data.label)}) AS label")

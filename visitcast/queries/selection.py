@@ -49,6 +49,12 @@ def logit_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, table, inference.Coefficient)
 
 
+def logit_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence intervals, likelihoods, the likelihood-ratio test, AIC and BIC of the same two fits."""
+    lines = inference.fit_summaries(labelled_predictors(spark, data_dir), PREDICTORS)
+    return report_frame(spark, lines, inference.FitSummary, counts=["observations", "df_residual"])
+
+
 def significant_logit_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as classified by a lean model of significant predictors, fitted on the training side."""
     classified = study.fit_lean_model(training_rows(spark, data_dir), PREDICTORS, run_folder(spark, "lean-model"))

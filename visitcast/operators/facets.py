@@ -164,7 +164,7 @@ FREQUENCY = Facet(
         "time_latest_visit": f"{clock_hundredths('max(last_start)')} / 100",
         "avg_visit_time": f"double({half_up_quotient('sum(clock_total)', '100 * sum(session_rows)')})",
         "bounces": "sum(bounces)",
-        "bounce_rate": f"{half_up_quotient('100 * sum(bounces)', 'count(*)')} / 100",
+        "bounce_rate": f"{half_up_quotient('100 * sum(bounces)', 'count(session_rows)')} / 100",
     },
 )
 
@@ -179,10 +179,18 @@ _TOUCH = {
 
 
 def touches(single: bool) -> Facet:
-    """The traffic sources of the earliest and the latest visit: of all their rows, or of the first."""
-    at_an_end = "FILTER (WHERE in_first_hour OR visitid = last_visitid)"
+    """The distinct traffic sources of the earliest and the latest visit, as lists of (touch, times).
+
+    Equal touches are counted, never gathered. With `single`, only the first row of each visit counts.
+    """
+    at_an_end = "if(in_first_hour OR visitid = last_visitid, touch, NULL)"
+    ends = {"earliest_touches": "min", "latest_touches": "max"}
+    if single:
+        once = {name: f"array(struct({end}_by(touch, visitid) AS touch, 1L AS times))" for name, end in ends.items()}
+        return Facet(row={"touch": record(_TOUCH)}, visit={"touch": f"min({at_an_end})"}, visitor=once)
+    counted = "collect_list(struct(visitid, tallied AS touch, times)) FILTER (WHERE tallied IS NOT NULL)"
     return Facet(
-        row={"touch": record(_TOUCH)},
-        visit={"touches": f"array(min(touch) {at_an_end})" if single else f"collect_list(touch) {at_an_end}"},
-        visitor={"earliest_touches": "min_by(touches, visitid)", "latest_touches": "max_by(touches, visitid)"},
+        row={"touch": record({name: value for name, value in _TOUCH.items() if name != "visitstarttime"})},
+        visitor={name: f"filter({counted}, line -> line.visitid = {end}(visitid))" for name, end in ends.items()},
+        tallied=at_an_end,
     )

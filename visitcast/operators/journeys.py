@@ -45,12 +45,16 @@ class Facet:
     `row` reads the session row. `joined` also sees the visitor's `conversion` point, `last_visitid`,
     `visitid_threshold`, and whether the row is `in_first_hour` of the journey. `visit` aggregates the
     rows of a visit, and `visitor` aggregates the visits.
+
+    One facet may have the distinct values of a `tallied` expression counted. Each value that is not null then
+    reaches `visitor` as a further line of its visit, with `tallied` and `times` and nulls for the `visit` columns.
     """
 
     row: Mapping[str, str] = field(default_factory=dict)
     joined: Mapping[str, str] = field(default_factory=dict)
     visit: Mapping[str, str] = field(default_factory=dict)
     visitor: Mapping[str, str] = field(default_factory=dict)
+    tallied: str | None = None
 
 
 def before_conversion(steps: str) -> str:
@@ -61,7 +65,7 @@ def before_conversion(steps: str) -> str:
 
 def summarise_visits(sessions: DataFrame, facets: Sequence[Facet], journey: Journey) -> DataFrame:
     """One row per visit of a journey, with the facets' `visit` columns."""
-    return _visits(sessions, _journey_ends(sessions, journey, {}), facets)
+    return _visits(sessions, journey_ends(sessions, journey, {}), facets)
 
 
 def summarise_visitors(
@@ -78,16 +82,16 @@ def summarise_visitors(
     """
     tallies = dict(tallies or {})
     membership = {"in_cohort": Tally(cohort, "max({})")} if cohort else {}
-    ends = _journey_ends(sessions, journey, tallies | membership)
+    ends = journey_ends(sessions, journey, tallies | membership)
     if cohort:
         ends = ends.where("in_cohort")
     carried = {name: f"first({quoted(name)}, true)" for name in tallies}
     facets = [*facets, Facet(visit=carried, visitor=carried)]
-    journey_ends = {"last_visitid": "max(last_visitid)", "visitid_threshold": "max(visitid_threshold)"}
+    both_ends = {"last_visitid": "max(last_visitid)", "visitid_threshold": "max(visitid_threshold)"}
     return (
         _visits(sessions, ends, facets, carried)
         .groupBy("clientid")
-        .agg(*named_columns(journey_ends | _merged(facet.visitor for facet in facets)))
+        .agg(*named_columns(both_ends | _merged(facet.visitor for facet in facets)))
     )
 
 
@@ -96,7 +100,7 @@ def hour_of(visitid: str) -> str:
     return floor_divide(visitid, SECONDS_PER_HOUR)
 
 
-def _journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, Tally]) -> DataFrame:
+def journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, Tally]) -> DataFrame:
     """Per visitor: the conversion point, both ends of the journey, each active hour's last visit and the tallies.
 
     A row's *opening* is its first interactive hit. An hour's last opening before that hour's own first
@@ -153,13 +157,19 @@ def _visits(
         f"{hour_of('visitid')} AS visit_hour",
         *named(_merged(facet.row for facet in facets)),
     )
-    return (
+    joined = (
         join_large(per_row, ends_by_hour, "clientid", "visit_hour")
         .where("visitid BETWEEN visitid_threshold AND last_visitid")
         .selectExpr("*", *named(_merged(facet.joined for facet in facets)))
-        .groupBy("clientid", "visit_hour", "visitid", "last_visitid", "visitid_threshold")
-        .agg(*named_columns(_merged(facet.visit for facet in facets)))
     )
+    keys = ["clientid", "visit_hour", "visitid", "last_visitid", "visitid_threshold"]
+    measures = _merged(facet.visit for facet in facets)
+    if tallied := _merged({"tallied": facet.tallied} for facet in facets if facet.tallied).get("tallied"):
+        lines = f"explode(if({tallied} IS NULL, array(NULL), array(NULL, {tallied}))) AS tallied"
+        joined, keys = joined.selectExpr("*", lines), [*keys, "tallied"]
+        measures = {name: f"if(tallied IS NULL, {measure}, NULL)" for name, measure in measures.items()}
+        measures["times"] = "count(*)"
+    return joined.groupBy(*keys).agg(*named_columns(measures))
 
 
 def _merged(levels: Iterable[Mapping[str, str]]) -> dict[str, str]:

@@ -87,20 +87,21 @@ def with_report_rank(
     )
 
 
-def one_row_per_copy(counted: DataFrame, copies: str, name: str) -> DataFrame:
+def one_row_per_copy(counted: DataFrame, copies: str, name: str, read_once: bool = False) -> DataFrame:
     """Repeat each row `copies` times, numbered from 0. A huge count is spread over many tasks first.
 
-    Only the rows with huge counts are shuffled, at the price of reading `counted` twice.
+    Only the rows with huge counts are shuffled, at the price of reading `counted` twice. Where that is costly,
+    `read_once` shuffles all rows instead.
     """
-    chunk = _COPIES_PER_CHUNK
-    few = counted.where(f"{copies} <= {chunk}").selectExpr("*", "0L AS first_copy")
-    many = (
-        counted.where(f"{copies} > {chunk}")
-        .selectExpr("*", f"explode(sequence(0L, {copies} - 1, {chunk}L)) AS first_copy")
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism)
-    )
-    return (
-        few.unionByName(many)
-        .selectExpr("*", f"explode(sequence(first_copy, least(first_copy + {chunk}, {copies}) - 1)) AS {name}")
-        .drop("first_copy")
-    )
+    chunk, tasks = _COPIES_PER_CHUNK, counted.sparkSession.sparkContext.defaultParallelism
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {chunk}L)) AS first_copy").repartition(tasks)
+
+    if read_once:
+        chunks = spread(counted)
+    else:
+        few = counted.where(f"{copies} <= {chunk}").selectExpr("*", "0L AS first_copy")
+        chunks = few.unionByName(spread(counted.where(f"{copies} > {chunk}")))
+    numbers = f"explode(sequence(first_copy, least(first_copy + {chunk}, {copies}) - 1)) AS {name}"
+    return chunks.selectExpr("* EXCEPT (first_copy)", numbers)

@@ -9,6 +9,7 @@ from visitcast.operators import facets
 from visitcast.operators.hits import Tally, known_visitors
 from visitcast.operators.joins import join_large
 from visitcast.operators.journeys import Facet, Journey, hour_of, summarise_visitors, summarise_visits
+from visitcast.operators.ranking import one_row_per_copy
 
 _DEVICE_AND_PLACE = (
     "device_browser",
@@ -21,14 +22,14 @@ _DEVICE_AND_PLACE = (
 )
 
 _TOUCH_COLUMNS = {
-    "earliest_source": "earliest.source",
-    "latest_source": "latest.source",
-    "earliest_medium": "earliest.medium",
-    "latest_medium": "latest.medium",
-    "earliest_keyword": "earliest.keyword",
-    "latest_keyword": "latest.keyword",
-    "earliest_istruedirect": "coalesce(earliest.istruedirect, false)",
-    "latest_istruedirect": "coalesce(latest.istruedirect, false)",
+    "earliest_source": "earliest.touch.source",
+    "latest_source": "latest.touch.source",
+    "earliest_medium": "earliest.touch.medium",
+    "latest_medium": "latest.touch.medium",
+    "earliest_keyword": "earliest.touch.keyword",
+    "latest_keyword": "latest.touch.keyword",
+    "earliest_istruedirect": "coalesce(earliest.touch.istruedirect, false)",
+    "latest_istruedirect": "coalesce(latest.touch.istruedirect, false)",
 }
 
 
@@ -144,12 +145,16 @@ def previous_visits(sessions: DataFrame, journey: Journey = Journey()) -> DataFr
 
 
 def with_touch_columns(visitors: DataFrame) -> DataFrame:
-    """Spell out a touches facet: one row for each earliest touch with each latest touch."""
-    return (
-        visitors.selectExpr("*", "explode_outer(earliest_touches) AS earliest")
-        .selectExpr("*", "explode_outer(latest_touches) AS latest")
-        .selectExpr("*", *named(_TOUCH_COLUMNS))
+    """Spell out a touches facet: one row for each earliest touch with each latest touch.
+
+    Only distinct touches are paired in the visitor's task. A pair that comes very often is repeated by many tasks.
+    """
+    pairs = (
+        visitors.selectExpr("* EXCEPT (earliest_touches)", "explode_outer(earliest_touches) AS earliest")
+        .selectExpr("* EXCEPT (latest_touches)", "explode_outer(latest_touches) AS latest")
+        .selectExpr("* EXCEPT (earliest, latest)", *named(_TOUCH_COLUMNS), "earliest.times * latest.times AS pairs")
     )
+    return one_row_per_copy(pairs, "pairs", "pair", read_once=True)
 
 
 def first_and_last_touch(sessions: DataFrame, journey: Journey = Journey(), single: bool = False) -> DataFrame:

@@ -13,9 +13,44 @@ from visitcast.sources import schemas
 _MICROSECOND = timedelta(microseconds=1)
 _LONGEST_SLICE = timedelta(hours=1)
 
+_VISIT = {
+    "clientid": "string(user_id)",
+    "visitnumber": "visitnumber",
+    "visitid": "visitid",
+    "visitdate": f"replace({utc_day('visitid')}, '-', '')",
+}
+_HIT = record(
+    {
+        "hitnumber": "bigint(place + 1)",
+        "time": "(event.micros - visitid * 1000000) div 1000",
+        "eventcategory": "event.event_type",
+        "isinteraction": "event.event_type != 'error'",
+    }
+)
+
 
 def sessionize(events: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataFrame:
-    """One row per visit from (user_id, ts, event_id, event_type). A pause longer than `gap` ends a visit.
+    """One row per visit from (user_id, ts, event_id, event_type). A pause longer than `gap` ends a visit."""
+    return (
+        _in_visits(events, gap)
+        .groupBy("user_id", "visitnumber", "visitid")
+        .agg(*named_columns({"events": "sort_array(collect_list(event))"}))
+        .selectExpr(*named(_VISIT), f"transform(events, (event, place) -> {_HIT}) AS hits")
+    )
+
+
+def sessionize_in_pieces(events: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataFrame:
+    """The same visits and hits, with each hit in a row of its own, so that no visit is ever gathered.
+
+    The journey operators add up the rows of a visit, so hits, times and conversions come out the same. Measures
+    that count session rows, such as bounces and touches, need `sessionize`.
+    """
+    place = "events_before + row_number() OVER (PARTITION BY user_id, time_slice ORDER BY event) - 1 AS place"
+    return _in_visits(events, gap).selectExpr("*", place).selectExpr(*named(_VISIT), f"array({_HIT}) AS hits")
+
+
+def _in_visits(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Each `event` with its time slice, its visit, and the number of that visit's events in earlier slices.
 
     Time is cut into slices no longer than the gap, so a visit can only begin at the first event of a
     slice. The window that finds those beginnings runs over a user's slices, not over their events.
@@ -29,37 +64,20 @@ def sessionize(events: DataFrame, gap: timedelta = timedelta(hours=12)) -> DataF
     )
 
     in_order = "OVER (PARTITION BY user_id ORDER BY time_slice)"
+    in_visit = "OVER (PARTITION BY user_id, visitnumber ORDER BY time_slice)"
     visit_of_slice = (
         timed.groupBy("user_id", "time_slice")
-        .agg(*named_columns({"opens": "min(micros)", "closes": "max(micros)"}))
+        .agg(*named_columns({"opens": "min(micros)", "closes": "max(micros)", "size": "count(*)"}))
         .selectExpr("*", f"coalesce(opens - lag(closes) {in_order} > {gap // _MICROSECOND}, true) AS begins")
         .selectExpr(
-            "user_id",
-            "time_slice",
+            "*",
             f"count_if(begins) {in_order} AS visitnumber",
             f"max(if(begins, {floor_divide('opens', 1_000_000)}, NULL)) {in_order} AS visitid",
         )
+        .selectExpr("*", f"sum(size) {in_visit} - size AS events_before")
     )
-
-    hit = {
-        "hitnumber": "bigint(place + 1)",
-        "time": "(event.micros - visitid * 1000000) div 1000",
-        "eventcategory": "event.event_type",
-        "isinteraction": "event.event_type != 'error'",
-    }
-    session = {
-        "clientid": "string(user_id)",
-        "visitnumber": "visitnumber",
-        "visitid": "visitid",
-        "visitdate": f"replace({utc_day('visitid')}, '-', '')",
-        "hits": f"transform(events, (event, place) -> {record(hit)})",
-    }
-    return (
-        join_large(timed, visit_of_slice, "user_id", "time_slice")
-        .groupBy("user_id", "visitnumber", "visitid")
-        .agg(*named_columns({"events": "sort_array(collect_list(struct(micros, event_id, event_type)))"}))
-        .selectExpr(*named(session))
-    )
+    placed = join_large(timed, visit_of_slice, "user_id", "time_slice")
+    return placed.selectExpr("*", "struct(micros, event_id, event_type) AS event")
 
 
 def as_session_rows(visits: DataFrame) -> DataFrame:

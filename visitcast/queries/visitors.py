@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitcast.functions.hits import is_event
 from visitcast.operators import visitors
 from visitcast.operators.journeys import Journey
-from visitcast.operators.sessionize import as_session_rows, sessionize
+from visitcast.operators.sessionize import as_session_rows, sessionize_in_pieces
 from visitcast.plans.refreshing import changes_between, refresh_rollup
 from visitcast.queries.standard import web_sessions
 from visitcast.sources.files import run_folder
@@ -22,7 +22,7 @@ def visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor rollup of the flat event log, with a purchase event as the conversion."""
-    sessions = as_session_rows(materialise(sessionize(read_table(spark, data_dir, "events"))))
+    sessions = as_session_rows(materialise(sessionize_in_pieces(read_table(spark, data_dir, "events"))))
     return visitors.visitor_rollup(sessions, Journey(conversion=is_event("purchase"))).selectExpr(
         "clientid", "count_session", "count_hit", "last_visitid", "totals_newvisits", "historic_session"
     )

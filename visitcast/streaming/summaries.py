@@ -40,7 +40,8 @@ def merged_visits(sessions: DataFrame) -> DataFrame:
     }
     # Sets absorb redelivered rows, so a visit's state is as large as its distinct pieces.
     pieces = "collect_set(struct(visitstarttime, hit_numbers))"
-    hits_of_piece = "transform(piece.hit_numbers, number -> struct(piece.visitstarttime, number))"
+    # Spark finds distinct texts by hashing, but would compare structs pair by pair.
+    hits_of_piece = "transform(piece.hit_numbers, number -> concat_ws(':', piece.visitstarttime, number))"
     all_hits = f"flatten(array_compact(transform({pieces}, piece -> {hits_of_piece})))"
     visit = {
         "pieces": f"bigint(size(array_distinct({pieces}.visitstarttime)))",

@@ -12,16 +12,19 @@ from tests.support import all_queries, assert_same_rows, configured, epoch, fram
 from visitcast.learning.blocks import Blocks
 from visitcast.learning.folds import plain_folds
 from visitcast.learning.linear import Problem
-from visitcast.operators import facets
+from visitcast.operators import bloom, facets
 from visitcast.operators.features import SERVING_RULES, build_features
 from visitcast.operators.identity import exclude_visitors
 from visitcast.operators.journeys import Journey, summarise_visits
+from visitcast.operators.sampling import stratified_split
 from visitcast.operators.scoring import score
-from visitcast.operators.visitors import visitor_rollup
+from visitcast.operators.sessionize import sessionize, sessionize_in_pieces
+from visitcast.operators.visitors import first_and_last_touch, visitor_rollup
 from visitcast.queries.equivalents import equivalent_sql
 from visitcast.queries.standard import TODAY, labelled_predictors, production_model
 from visitcast.sources import schemas
 from visitcast.sources.tables import read_sessions, read_table
+from visitcast.streaming.summaries import merged_visits
 from visitcast.windows import RunWindow
 
 QUERIES = all_queries()
@@ -57,7 +60,8 @@ def test_the_fullest_feature_table_needs_no_further_scan_or_shuffle(spark, sampl
     sessions = read_table(spark, sample_dir, "web_sessions")
     plan = plan_of(build_features(sessions, RunWindow.daily(TODAY, 30), SERVING_RULES))
     assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (2, 5)
-    assert "Window" not in plan
+    # One more shuffle, of the finished visitor rows, spreads the touch pairs.
+    assert plan.count("RoundRobinPartitioning") == 1 and "Window" not in plan
 
 
 @pytest.mark.parametrize(
@@ -107,6 +111,7 @@ def test_spark_can_split_a_hot_visitor_in_the_exclusion(spark, many_tasks):
 
 
 def test_spark_can_split_the_copies_of_one_session_row(spark, many_tasks, tmp_path):
+    spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     one_row = frame(spark, [session("hot", epoch(TODAY), [hit(1)])], schemas.SESSIONS)
     copies = one_row.selectExpr("*", "explode(sequence(1, 60000)) AS n").repartition(8)
     copies.withColumn("clientid", F.expr("if(n <= 300, string(n), clientid)")).write.parquet(f"{tmp_path}/sessions")
@@ -116,6 +121,45 @@ def test_spark_can_split_the_copies_of_one_session_row(spark, many_tasks, tmp_pa
     assert "skew=true" in plan_of(rollup)
 
 
+def test_the_touch_pairs_of_many_copies_are_made_by_many_tasks(spark):
+    sessions = frame(spark, [session("hot", epoch(TODAY), [hit(1)])] * 2_000, schemas.SESSIONS)
+    per_task = [pairs for _, pairs in first_and_last_touch(sessions).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000_000 and max(per_task) < 4_000_000 / spark.sparkContext.defaultParallelism + 200_000
+
+
+def test_a_split_shuffles_no_full_row_that_is_alone(spark, tiny_dir):
+    plan = plan_of(stratified_split(read_table(spark, tiny_dir, "training_rows")))
+    assert not re.findall(r"hashpartitioning\(.*(?:clientid|fingerprint)", plan)
+
+
+def test_a_bloom_filter_keeps_all_members_and_few_others_at_any_load(spark, monkeypatch):
+    rows, members = spark.range(100_000), spark.range(0, 100_000, 10)
+    for words, most in ((bloom.FILTER_WORDS, 10_010), (2_000, 12_000), (1, 100_000)):
+        monkeypatch.setattr(bloom, "FILTER_WORDS", words)
+        passed = bloom.with_bloom_test(rows, members, "id", "passes").where("passes")
+        kept_members, kept = passed.selectExpr("count_if(id % 10 = 0)", "count(*)").first()
+        assert kept_members == 10_000 and kept <= most
+
+
+def test_a_visit_of_very_many_hits_merges_at_once(spark):
+    visit = session("robot", epoch(TODAY), [hit(number) for number in range(200_000)])
+    assert merged_visits(frame(spark, [visit, visit], schemas.SESSIONS)).first().hit_count == 200_000
+
+
+def test_events_become_session_pieces_without_gathering_a_visit(spark, tiny_dir):
+    events = read_table(spark, tiny_dir, "events")
+    cuts = sessionize_in_pieces(events), sessionize(events)
+    pieces, whole = (visits.selectExpr("* EXCEPT (hits)", "inline(hits)") for visits in cuts)
+    assert "collect_list" not in plan_of(pieces)
+    assert_same_rows(pieces, whole)
+
+
+def test_stream_state_is_kept_off_the_heap_in_any_session(spark, tiny_dir):
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    QUERIES["stream_current_audience"](spark, tiny_dir)
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def lose_executor_data(spark):
     """Drop all shuffle outputs and cached blocks, as the loss of an executor does. Tells whether any was cached."""
     spark_classes = spark._jvm.org.apache.spark

@@ -1,25 +1,21 @@
 """Linking visitors to customer accounts, and filtering rows by a list of visitors."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visitcast.functions.sql import literal, named_columns
 from visitcast.functions.times import shard_day
+from visitcast.operators.bloom import with_bloom_test
 from visitcast.operators.hits import known_visitors
-from visitcast.operators.joins import join_large
+from visitcast.operators.joins import SaltedGroups
 from visitcast.sources.tables import materialise
 
-MAX_BROADCAST_MEMBERS = 2_000_000
-
 _ACCOUNT_NUMBER = r"^[0-9]{1,18}\z"
-_ACCOUNT_LANES = 1_024
 
 
 def sign_in_map(sessions: DataFrame, crm_users: DataFrame, dimension_index: int = 11) -> DataFrame:
     """One row per visitor and account that they signed in to, read from a custom dimension."""
     is_sign_in = f"entry.index = {literal(dimension_index)} AND entry.value RLIKE {literal(_ACCOUNT_NUMBER)}"
     per_pair = {"first_seen": "min(day)", "last_seen": "max(day)", "visits": "count(DISTINCT visitid)"}
-    # A shared account can have very many devices, so its totals are joined back lane by lane.
     pairs = materialise(
         known_visitors(sessions)
         .selectExpr("clientid", "visitid", "visitdate", "explode(customdimensions) AS entry")
@@ -29,19 +25,26 @@ def sign_in_map(sessions: DataFrame, crm_users: DataFrame, dimension_index: int
         )
         .groupBy("clientid", "crm_id")
         .agg(*named_columns(per_pair))
-        .selectExpr("*", f"pmod(xxhash64(clientid), {_ACCOUNT_LANES}) AS lane")
-    )
-    accounts = (
-        pairs.groupBy("crm_id")
-        .agg(*named_columns({"associated_clientids": "count(*)", "lanes": "collect_set(lane)"}))
-        .join(crm_users.selectExpr("crm_id", "true AS known").distinct(), "crm_id", "left")
-        .selectExpr("crm_id", "explode(lanes) AS lane", "associated_clientids", "known IS NOT NULL AS in_crm")
     )
-    return join_large(pairs, accounts, "crm_id", "lane").selectExpr(
-        "clientid", "crm_id", *per_pair, "associated_clientids", "in_crm"
+    # A shared account can have very many devices.
+    accounts = SaltedGroups(pairs, "crm_id", spread_by="clientid")
+    known = crm_users.selectExpr("crm_id", "true AS known").distinct()
+    return accounts.attach(accounts.summary(associated_clientids="count(*)").join(known, "crm_id", "left")).selectExpr(
+        "clientid", "crm_id", *per_pair, "associated_clientids", "known IS NOT NULL AS in_crm"
     )
 
 
+def customer_devices(sign_ins: DataFrame, crm_users: DataFrame) -> DataFrame:
+    """(clientid, known_accounts, excluded_by) for each cookie that is a customer's own or signed in to their account.
+
+    `sign_ins` is a `sign_in_map`. Links do not chain: a shared device does not make its other accounts known.
+    """
+    by_account = sign_ins.where("in_crm").selectExpr("clientid", "true AS signed_in")
+    by_cookie = crm_users.where("clientid IS NOT NULL").selectExpr("clientid", "false AS signed_in")
+    reasons = {"known_accounts": "count_if(signed_in)", "excluded_by": "if(bool_and(signed_in), 'account', 'cookie')"}
+    return by_account.unionByName(by_cookie).groupBy("clientid").agg(*named_columns(reasons))
+
+
 def exclude_visitors(rows: DataFrame, excluded: DataFrame | None, enabled: bool = True) -> DataFrame:
     """The rows whose clientid is not in `excluded`, unless the exclusion is switched off."""
     if not enabled or excluded is None:
@@ -57,13 +60,10 @@ def only_visitors(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def narrowed_to_cohort(sessions: DataFrame, cohort: str) -> DataFrame:
     """Drop, ahead of any shuffle, the visitors who have no row that meets the `cohort` condition.
 
-    This is only a shortcut for a job that applies the cohort exactly later on. It broadcasts a digest of
-    each member's id, so with too many members the sessions come back as they are.
+    This is only a shortcut for a job that applies the cohort exactly later on, so a few others may pass.
     """
-    members = materialise(sessions.where(cohort).selectExpr("xxhash64(clientid) AS member").distinct())
-    if members.count() > MAX_BROADCAST_MEMBERS:
-        return sessions
-    return sessions.join(F.broadcast(members), F.expr("xxhash64(clientid) = member"), "left_semi")
+    members = materialise(sessions.where(cohort).select("clientid"))
+    return with_bloom_test(sessions, members, "clientid", "may_belong").where("may_belong").drop("may_belong")
 
 
 def _id_list(visitors: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tests.support import (
 )
 from visitcast.columns import LABEL
 from visitcast.functions.scores import ScoreBins, published_score
-from visitcast.operators import identity
+from visitcast.operators import bloom
 from visitcast.operators.features import FeatureRules
 from visitcast.operators.journeys import Journey
 from visitcast.operators.visitors import visitor_rollup
@@ -33,7 +33,7 @@ from visitcast.settings import Settings
 from visitcast.sources import schemas
 from visitcast.sources.models import ModelStore, ModelUnavailableError
 from visitcast.sources.stored import KeyedTable
-from visitcast.sources.tables import read_table, table_path
+from visitcast.sources.tables import read_sessions, read_table, table_path
 from visitcast.windows import FutureWindowError
 
 NOON, DAY = epoch(date(2021, 4, 1)), 86_400
@@ -161,9 +161,9 @@ def test_catching_up_redoes_a_half_written_day_and_then_writes_nothing(spark, aw
     assert file_times(tmp_path) == written
 
 
-@pytest.mark.parametrize("broadcast_limit", [identity.MAX_BROADCAST_MEMBERS, 0])
-def test_a_refresh_writes_only_changed_visitors_and_survives_a_stop(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(identity, "MAX_BROADCAST_MEMBERS", broadcast_limit)
+@pytest.mark.parametrize("filter_words", [bloom.FILTER_WORDS, 1])
+def test_a_refresh_writes_only_changed_visitors_and_survives_a_stop(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", filter_words)
     stored = [session(name, NOON, [hit(1)]) for name in ("idle", "returns", "converted earlier", "sends no hits")]
     delivered = [
         session("new", NOON + DAY, [hit(1)]),
@@ -189,6 +189,27 @@ def test_a_refresh_writes_only_changed_visitors_and_survives_a_stop(spark, tmp_p
     assert file_times(tmp_path) == written
 
 
+def test_a_reloaded_shard_reaches_the_rollup(spark, tmp_path):
+    export, table = f"{tmp_path}/export", f"{tmp_path}/table"
+    for visitor in ("first", "second"):
+        rows = [session("steady", NOON, [hit(1)]), session(visitor, NOON + DAY, [hit(1)])]
+        frame(spark, rows, schemas.SESSIONS).write.parquet(export, mode="overwrite", partitionBy="table_suffix")
+        loading.load_shards(spark, export, table, reload=["20210402"])
+        rollup = refreshing.refresh_rollup(read_sessions(spark, table), f"{tmp_path}/rollup")
+        assert {row.clientid for row in rollup.collect()} == {"steady", visitor}
+
+
+def test_a_month_cut_short_is_refilled_and_retrained_once_it_has_grown(spark, tiny_dir, tmp_path):
+    settings, sizes = Settings(table_path(tiny_dir, "web_sessions"), str(tmp_path), rules=FeatureRules()), []
+    settings = replace(settings, monthly_days=120)
+    for today in (date(2021, 4, 20), TODAY):
+        rows = filling.backfill(spark, settings, [TRAINING_DATE], today)
+        [month] = backtesting.trainer_for(rows, settings, settings.monthly_days).retrain_monthly().collect()
+        assert month.train_rows == rows.count() and month.is_current
+        sizes.append(month.train_rows)
+    assert sizes[0] < sizes[1]
+
+
 def test_training_from_sessions_predicts_later_visitors_and_reuses_its_tables(spark, sample_dir, tmp_path):
     settings = Settings(table_path(sample_dir, "web_sessions"), str(tmp_path), rules=FeatureRules())
     with stopped_at_commit(3):

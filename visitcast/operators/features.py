@@ -1,21 +1,25 @@
 """The labelled visitor feature table that models train on and score."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitcast.columns import LABEL, ROW_KEYS
 from visitcast.functions import hits
-from visitcast.functions.sql import literal, named, quoted
+from visitcast.functions.sql import literal, literals, named, quoted
 from visitcast.functions.text import decimal_number
-from visitcast.functions.times import days_between
+from visitcast.functions.times import days_between, shard_day
 from visitcast.operators import facets
-from visitcast.operators.hits import INTERACTIONS, Tally, flag_tally, rows_with_hit
+from visitcast.operators.hits import INTERACTIONS, Tally, flag_tally, known_visitors, rows_with_hit
+from visitcast.operators.joins import SaltedGroups
 from visitcast.operators.journeys import Journey, summarise_visitors
 from visitcast.operators.visitors import with_touch_columns
 from visitcast.sources.schemas import BEHAVIOUR_TYPES, HISTORY_TYPES
+from visitcast.sources.tables import materialise
 from visitcast.windows import RunWindow
 
 
@@ -83,10 +87,38 @@ def build_features(sessions: DataFrame, window: RunWindow, rules: FeatureRules =
     The label looks at every scanned hit, while the behaviour stops at the conversion point. A visitor
     without an interactive hit before that point has nothing to learn from and gets no row.
     """
+    features = _visitor_features(_scanned(sessions, window, rules), window.is_targeted, window.lookback_days, rules)
+    return features.selectExpr("*", f"{literal(window.target_date)} AS target_date")
+
+
+def build_daily_features(
+    sessions: DataFrame, days: Sequence[date], lookback_days: int, rules: FeatureRules = FeatureRules()
+) -> DataFrame:
+    """What `build_features` gives for the daily window of each of `days`, from one pass over their shards.
+
+    A session row is copied only to the windows that scan it and have its visitor in their cohort. Each pair of day
+    and visitor then counts as a visitor of its own.
+    """
+    span = RunWindow(min(days), max(days) + timedelta(1), lookback_days)
+    rows = known_visitors(_scanned(sessions, span, rules)).selectExpr("*", f"{shard_day('table_suffix')} AS shard")
+    visitors = SaltedGroups(rows.drop("customdimensions"), "clientid", spread_by="visitid")
+    seen_on = "array_union(collect_set(shard), collect_set(shard - 1))"
+    members = visitors.summary(days=f"array_intersect({seen_on}, array({literals(days)}))").where("size(days) > 0")
+    scanning = F.expr(f"filter(days, day -> shard BETWEEN day - {lookback_days} AND day + 1)")
+    copies = materialise(visitors.attach(members).withColumn("days", scanning)).withColumn("day", F.explode("days"))
+
+    paired = copies.withColumn("clientid", F.expr("string(day) || clientid"))
+    features = _visitor_features(paired, "shard >= day", lookback_days, rules)
+    day, visitor = F.expr("date(left(clientid, 10))"), F.expr("substr(clientid, 11)")
+    return features.withColumns({"clientid": visitor, "target_date": day})
+
+
+def _scanned(sessions: DataFrame, window: RunWindow, rules: FeatureRules) -> DataFrame:
     scanned = sessions.where(window.is_scanned)
-    if rules.brand is not None:
-        scanned = rows_with_hit(scanned, hits.shows_brand(rules.brand))
+    return scanned if rules.brand is None else rows_with_hit(scanned, hits.shows_brand(rules.brand))
+
 
+def _visitor_features(scanned: DataFrame, cohort: str, lookback_days: int, rules: FeatureRules) -> DataFrame:
     parts = [facets.ENGAGEMENT, facets.LAST_VISIT_ATTRIBUTES, facets.FREQUENCY, facets.touches(rules.single_touch)]
     columns = ["clientid", *BEHAVIOUR_TYPES]
     if rules.purchase_history:
@@ -102,10 +134,7 @@ def build_features(sessions: DataFrame, window: RunWindow, rules: FeatureRules =
         **{carried_as[name]: flag_tally(rule) for name, rule in flags.items()},
     }
 
-    journey = Journey(rules.conversion, window.lookback_days)
-    visitors = summarise_visitors(scanned, parts, journey, tallies, cohort=window.is_targeted)
+    visitors = summarise_visitors(scanned, parts, Journey(rules.conversion, lookback_days), tallies, cohort)
     return with_touch_columns(visitors).selectExpr(
-        *named({name: _DERIVED.get(name, quoted(name)) for name in columns}),
-        *named(carried_as),
-        f"{literal(window.target_date)} AS target_date",
+        *named({name: _DERIVED.get(name, quoted(name)) for name in columns}), *named(carried_as)
     )

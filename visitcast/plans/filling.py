@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.operators.features import build_features
+from visitcast.operators.features import build_daily_features, build_features
 from visitcast.operators.identity import narrowed_to_cohort
 from visitcast.parallel import run_concurrently
 from visitcast.settings import Settings
@@ -58,6 +59,15 @@ def fill_daily(spark: SparkSession, settings: Settings, today: date) -> DataFram
     return table.read([window.target_date])
 
 
+def fill_days(spark: SparkSession, settings: Settings, days: Sequence[date], days_per_step: int = 184) -> DataFrame:
+    """Fill those of the past `days` that the daily table lacks, many from one scan, and return the rows of all."""
+    table, sessions = daily_table(spark, settings), shop_sessions(spark, settings)
+    for step in batched(table.unfinished(days), days_per_step):
+        features = build_daily_features(sessions, step, settings.lookback_days, settings.rules)
+        table.replace(features.hint("rebalance", "target_date"), step)
+    return table.read(days)
+
+
 def monthly_table(spark: SparkSession, settings: Settings) -> PartitionedTable:
     return PartitionedTable(spark, settings.path(settings.tables.monthly_training), "target_date")
 
@@ -67,14 +77,17 @@ def backfill(
 ) -> DataFrame:
     """Fill one partition of the monthly training table per date, and return the rows of those dates.
 
-    Each date is committed on its own, and finished dates are skipped unless `refill` is set.
+    Each date is committed on its own, and finished dates are skipped unless `refill` is set. A window that
+    today cut short is filled again once it has grown.
     """
     windows = {day: RunWindow.plan(day, settings.monthly_days, settings.lookback_days, today) for day in target_dates}
     table = monthly_table(spark, settings)
-    pending = sorted(windows) if refill else table.unfinished(windows)
-    if short := [day for day in pending if (windows[day].end - day).days < settings.monthly_days]:
-        log.warning("the windows from %s are cut short by today; refill them once they are over", list(map(str, short)))
-    run_concurrently(spark, lambda day: table.replace(_features(spark, settings, windows[day]), [day]), pending)
+    pending = [window for day, window in sorted(windows.items()) if refill or table.stamp(day) != str(window.end)]
+
+    def fill(window: RunWindow) -> None:
+        table.replace(_features(spark, settings, window), [window.target_date], stamp=str(window.end))
+
+    run_concurrently(spark, fill, pending)
     return table.read(windows)
 
 

@@ -1,5 +1,8 @@
 """Merging newly delivered shards into the stored visitor rollup."""
 
+import re
+import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +12,7 @@ from visitcast.operators.identity import narrowed_to_cohort, only_visitors
 from visitcast.operators.journeys import Journey
 from visitcast.operators.visitors import visitor_rollup
 from visitcast.sources.stored import KeyedTable
-from visitcast.sources.tables import distinct_days, materialise
+from visitcast.sources.tables import MAX_DAYS, collect_at_most, materialise
 
 
 def refresh_rollup(sessions: DataFrame, path: str, journey: Journey = Journey()) -> DataFrame:
@@ -17,26 +20,39 @@ def refresh_rollup(sessions: DataFrame, path: str, journey: Journey = Journey())
 
     A late row can move a visitor's conversion point or lookback, so visitors with a row in a new shard
     are rolled up again from their whole history. Only those whose summary changed are written, in one
-    commit with the list of merged shards.
+    commit with the versions of the merged shards. Nobody can tell who was in a shard that has since been
+    reloaded or removed, so then all visitors are compared.
     """
     table = KeyedTable(sessions.sparkSession, path, ["clientid"])
     if table.notes().get("journey", repr(journey)) != repr(journey):
         raise ValueError(f"{path} was built for {table.notes()['journey']}; a changed journey needs a new table")
-    merged = set(table.notes().get("shards", ()))
-    new = sorted(set(distinct_days(sessions, "table_suffix")) - merged)
-    notes = {"shards": sorted(merged.union(new)), "journey": repr(journey)}
+    merged, current = table.notes().get("versions", {}), shard_versions(sessions)
+    notes = {"shards": sorted(current), "versions": current, "journey": repr(journey)}
     if not table.exists():
         table.upsert(visitor_rollup(sessions, journey), notes=notes)
-    elif new:
-        is_new = f"table_suffix IN ({literals(new)})"
-        before = only_visitors(table.read(), sessions.where(is_new))
-        after = visitor_rollup(narrowed_to_cohort(sessions, is_new), journey, cohort=is_new)
+    elif merged != current:
+        if merged.items() < current.items():
+            is_new = f"table_suffix IN ({literals(sorted(current.keys() - merged))})"
+            before = only_visitors(table.read(), sessions.where(is_new))
+            after = visitor_rollup(narrowed_to_cohort(sessions, is_new), journey, cohort=is_new)
+        else:
+            before, after = table.read(), visitor_rollup(sessions, journey)
         changes = materialise(changes_between(before, after).where("change_kind != 'unchanged'"))
         deleted = "change_kind = 'deleted'"
         table.upsert(changes.where(f"NOT {deleted}").drop("change_kind"), changes.where(deleted), notes)
     return table.read()
 
 
+def shard_versions(sessions: DataFrame) -> dict[str, str]:
+    """For each shard, a text that changes with its number of rows and with the files in its own folder."""
+    digests = defaultdict(int)
+    for file in sessions.inputFiles():
+        if in_shard := re.search(r"/table_suffix=(\d+)/.*", file):
+            digests[in_shard[1]] ^= zlib.crc32(in_shard[0].encode())
+    sizes = collect_at_most(sessions.groupBy("table_suffix").count(), MAX_DAYS, "shards")
+    return {shard: f"{rows} rows in files {digests[shard]:08x}" for shard, rows in sizes}
+
+
 def changes_between(before: DataFrame, after: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each visitor's later `columns` and `change_kind`: 'inserted', 'updated', 'unchanged' or 'deleted'."""
     columns = columns or [name for name in after.columns if name != "clientid"]

@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitcast.columns import LABEL
+from visitcast.functions.sql import quoted
 from visitcast.functions.times import shard_name
 from visitcast.learning.conversion import Training, fit_conversion_models
 from visitcast.learning.inputs import ModelInputs
 from visitcast.model import Model
 from visitcast.sources.models import CURRENT, ModelStore
-from visitcast.sources.tables import distinct_days, of_day, small_frame
+from visitcast.sources.tables import MAX_DAYS, collect_at_most, of_day, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -72,20 +74,27 @@ class Trainer:
         """Fit every fill after the last one trained, oldest first, each from its predecessor's weights.
 
         A model becomes the current one only once it is saved, so a stopped run resumes where it was.
+        A month whose fill has changed since is fitted again.
         With `from_scratch` the first new model starts from zero. Returns one row per month so far.
         """
-        for target_date in distinct_days(self.rows):
-            months = self._months()
-            if months and target_date <= max(months):
-                continue
-            previous = self.store.load(months[max(months)]["model_name"]) if months and not from_scratch else None
+        fills, months = self._fill_versions(), self._months()
+        changed = [day for day in fills if day in months and months[day].get("fill") != fills[day]]
+        for target_date in changed + [day for day in fills if day > max(months, default=date.min)]:
+            last = max((day for day in months if day < target_date), default=None)
+            previous = self.store.load(months[last]["model_name"]) if last and not from_scratch else None
             inputs = {self.model_name(target_date, "monthly"): self.inputs.with_custom(self.custom_variables)}
             for training in self._fit_and_save(target_date, inputs, previous):
-                entry = _entry(training) | {"previous_model": previous and previous.name, "warm_start": bool(previous)}
-                self.store.register({f"monthly/{target_date}": entry, CURRENT: entry})
+                origin = {"previous_model": previous and previous.name, "warm_start": bool(previous)}
+                entry = months[target_date] = _entry(training) | origin | {"fill": fills[target_date]}
+                self.store.register({f"monthly/{target_date}": entry, CURRENT: months[max(months)]})
                 from_scratch = False
         return self._monthly_report()
 
+    def _fill_versions(self) -> dict[date, str]:
+        """By rising date, a digest of each fill's rows, whatever their order."""
+        digest = F.sum(F.xxhash64(*map(quoted, self.rows.columns)).cast("decimal(38)")).cast("string")
+        return dict(sorted(collect_at_most(self.rows.groupBy("target_date").agg(digest), MAX_DAYS, "fills")))
+
     def _fit_and_save(
         self, target_date: date, inputs: Mapping[str, ModelInputs], previous: Model | None = None
     ) -> list[Training]:

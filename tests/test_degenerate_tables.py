@@ -15,9 +15,11 @@ LINES_WITHOUT_ROWS = {
     "check_run_windows": 5,
     "column_quality": 50,
     "correlation_matrix": 784,
+    "custom_event_leakage": 4,
     "describe_measures": 27,
     "grid_search_logistic": 80,
     "leakage_ranking": 27,
+    "logit_fit_summary": 22,
     "logit_significance": 22,
     "profile_training_table": 353,
     "screen_columns": 41,
@@ -32,6 +34,7 @@ LINES_WITH_ONE_CLASS = {
     "compare_feature_sets": 0,
     "explore_select_tune_compare": 0,
     "grid_search_logistic": 80,
+    "logit_fit_summary": 22,
     "logit_significance": 22,
     "logit_weight_importance": 0,
     "minority_neighbours": 0,
@@ -39,6 +42,7 @@ LINES_WITH_ONE_CLASS = {
     "retrain_monthly_warm_start": 0,
     "significant_logit_holdout": 60,
     "smote_oversample": 0,
+    "train_and_choose_threshold": 0,
     "train_conversion_model": 0,
     "tree_importance": 22,
     "tune_resampling_ratios": 9,

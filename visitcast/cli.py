@@ -13,11 +13,12 @@ from visitcast.columns import CATEGORIES, MEASURES
 from visitcast.functions.hits import any_of
 from visitcast.operators.cohorts import check_windows
 from visitcast.operators.design import DesignOptions
+from visitcast.operators.event_timing import event_leakage
 from visitcast.operators.identity import exclude_visitors
 from visitcast.operators.journeys import Journey
 from visitcast.operators.profiling import profile
-from visitcast.plans import backtesting, filling, loading, refreshing, serving, study, training
-from visitcast.session import STREAM_SETTINGS, build_session
+from visitcast.plans import backtesting, filling, loading, refreshing, replaying, serving, study, training
+from visitcast.session import build_session
 from visitcast.settings import Settings, load_settings
 from visitcast.sources.models import ModelUnavailableError
 from visitcast.sources.tables import replace_table
@@ -73,7 +74,7 @@ class Run:
         path = self.settings.path(self.settings.tables.study)
         return study.run_study(rows, path, self.today, options, label=self.settings.label)
 
-    def train(self, target_date: date, suffix: str, threshold: float) -> DataFrame:
+    def train(self, target_date: date, suffix: str, threshold: float = 0.5) -> DataFrame:
         """Fill the training and back-test tables if needed, train a model and back-test it."""
         return backtesting.train_and_backtest(
             self.spark, self.settings, target_date, self.today, suffix, threshold
@@ -86,6 +87,22 @@ class Run:
         variants = training.leakage_variants(self.settings.custom_variables)
         return backtesting.compare_variants(trainer, target_date, self._stored(tables.backtest), variants)
 
+    def check_events(self) -> DataFrame:
+        """Show whether each custom event comes early enough to predict a conversion."""
+        rules = self.settings.rules
+        return event_leakage(self._sessions(), rules.flags, any_of(rules.positive_terms))
+
+    def choose_threshold(self, target_date: date, suffix: str) -> DataFrame:
+        """Train on the training table, store the threshold with the best F1, and show it on the back-test table."""
+        tables = self.settings.tables
+        trainer = backtesting.trainer_for(self._stored(tables.training), self.settings, self.settings.training_days)
+        later_rows, path = self._stored(tables.backtest), self.settings.path(tables.thresholds)
+        return backtesting.train_and_choose_threshold(trainer, target_date, later_rows, path, suffix).where("is_chosen")
+
+    def replay(self, target_date: date) -> DataFrame:
+        """Retrain month by month from a past date, and score every day since with the model of its time."""
+        return replaying.replay_schedule(self.spark, self.settings, target_date, self.today)
+
     def retrain(self, from_scratch: bool) -> DataFrame:
         """Train on each new monthly set from the last model's weights, and make the result current."""
         rows = filling.monthly_table(self.spark, self.settings).read()
@@ -95,7 +112,7 @@ class Run:
         """Run the daily job: features, scores, bins and exports."""
         return serving.serve_day(self.spark, self.settings, self.today)
 
-    def predict(self, day: date, model: str | None, threshold: float) -> DataFrame:
+    def predict(self, day: date, model: str | None = None, threshold: float | None = None) -> DataFrame:
         """Score one filled day into the results table."""
         model_name = model or self.settings.model_name
         return serving.predict_stored_day(self.spark, self.settings, day, model_name, threshold)
@@ -152,7 +169,7 @@ _ARGUMENTS = {
     "target_dates": ("target_dates", {**_DATE, "nargs": "+", "help": "the first day of each monthly window"}),
     "refill": ("--refill", {"action": "store_true", "help": "also redo the finished dates"}),
     "suffix": ("--suffix", {"default": "conversions", "help": "the end of the model's name, and its alias"}),
-    "threshold": ("--threshold", {"type": float, "default": 0.5, "help": "predict 1 above this probability"}),
+    "threshold": ("--threshold", {"type": float, "help": "predict 1 above this probability"}),
     "from_scratch": ("--from-scratch", {"action": "store_true", "help": "start the next model from zero weights"}),
     "day": ("day", {**_DATE, "help": "the target date of the feature rows"}),
     "model": ("--model", {"help": "a model's name or alias, instead of the one in the settings"}),
@@ -188,9 +205,10 @@ def main(command_line: Sequence[str] | None = None, spark: SparkSession | None =
     settings = load_settings(arguments.settings, arguments.environment)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    run = Run(spark or build_session(overrides=STREAM_SETTINGS), settings, arguments.today)
+    run = Run(spark or build_session(), settings, arguments.today)
+    given = {name: getattr(arguments, name) for name in _parameters(arguments.job)}
     try:
-        result = arguments.job(run, **{name: getattr(arguments, name) for name in _parameters(arguments.job)})
+        result = arguments.job(run, **{name: value for name, value in given.items() if value is not None})
     except (FutureWindowError, ModelUnavailableError) as refusal:
         raise SystemExit(f"visitcast: {refusal}") from refusal
     result.show()

@@ -13,9 +13,12 @@ def class_scores(results: DataFrame, label: str = LABEL) -> DataFrame:
     return results.selectExpr("clientid", "prediction_date", f"inline({quoted(f'predicted_{label}_probs')})")
 
 
-def best_scores(scored: DataFrame, bins: ScoreBins) -> DataFrame:
-    """Per prediction_date and visitor: the largest `prob`, its published `score` and its `score_bin`."""
-    best = scored.groupBy("prediction_date", "clientid").agg(F.expr("max(prob) AS prob"))
+def best_scores(scored: DataFrame, bins: ScoreBins, *carried: str) -> DataFrame:
+    """Per prediction_date and visitor: the largest `prob`, its published `score` and its `score_bin`.
+
+    `carried` names further columns to keep, which must be the same in all of a visitor's rows of a day.
+    """
+    best = scored.groupBy("prediction_date", "clientid", *map(quoted, carried)).agg(F.expr("max(prob) AS prob"))
     return _with_score_and_bin(best, bins)
 
 

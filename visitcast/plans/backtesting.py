@@ -6,17 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.columns import LABEL
+from visitcast.columns import LABEL, ROW_KEYS
 from visitcast.functions.metrics import CONFUSION_COUNTS, metrics
+from visitcast.functions.sql import literal, quoted
 from visitcast.model import Model
-from visitcast.operators.evaluation import confusion_counts, scorecard
+from visitcast.operators.evaluation import confusion_counts, roc_curves, scorecard, threshold_sweep
 from visitcast.operators.scoring import score_with_each, with_predictions
 from visitcast.parallel import run_concurrently
 from visitcast.plans.filling import fill_backtest, fill_training
 from visitcast.plans.training import Trainer
 from visitcast.settings import Settings
 from visitcast.sources.models import ModelStore
-from visitcast.sources.tables import replace_table, small_frame
+from visitcast.sources.tables import of_day, replace_table, small_frame
 
 
 class Backtest(NamedTuple):
@@ -67,6 +68,39 @@ def compare_variants(
     )
 
 
+def train_and_choose_threshold(
+    trainer: Trainer, target_date: date, later_rows: DataFrame, path: str, suffix: str = "conversions"
+) -> DataFrame:
+    """Train a model, choose the threshold with its best training F1, and show how every threshold does later on.
+
+    Returns a line per dataset and whole percent. The later rows play no part in the fit or the choice. The choice is
+    registered with the model, and the `scores` and the `roc_curves` of both datasets are stored under `path`.
+    """
+    label, trained = trainer.label, trainer.train_variants(target_date, {suffix: trainer.custom_variables})
+    inputs = {"training": of_day(trainer.rows, target_date), "backtest": later_rows}
+    fitted, later = (rows.selectExpr(f"{literal(name)} AS dataset", "*") for name, rows in inputs.items())
+    scored = score_with_each(fitted.unionByName(later, allowMissingColumns=True), trainer.store.load_all(list(trained)))
+    scores = replace_table(scored.select("dataset", *ROW_KEYS, "model_name", "prob", quoted(label)), f"{path}/scores")
+    replace_table(roc_curves(scores, "dataset", label), f"{path}/roc_curves")
+
+    sweep = replace_table(threshold_sweep(scores, "dataset", label), f"{path}/sweep")
+    chosen = loss = None
+    if trained:
+        chosen = sweep.where("is_best AND dataset = 'training'").first().threshold_percent
+        loss = trained[suffix].final_loss
+        trainer.store.register({suffix: trainer.store.registry()[suffix] | {"threshold": chosen / 100}})
+    areas = scorecard(scores, by="dataset", label=label).select("dataset", "roc_auc")
+    return sweep.join(areas, "dataset").selectExpr(
+        "dataset",
+        "threshold_percent",
+        *metrics("records"),
+        "tp + fn AS positives",
+        "* EXCEPT (dataset, threshold_percent, is_best)",
+        f"double({literal(loss)}) AS train_loss",
+        f"threshold_percent = {literal(chosen)} AS is_chosen",
+    )
+
+
 def trainer_for(rows: DataFrame, settings: Settings, target_days: int) -> Trainer:
     """A trainer for the shop's model store that uses the standard inputs which the rows have."""
     return Trainer(

@@ -11,9 +11,10 @@ from visitcast.functions.scores import ScoreBins, decision
 from visitcast.functions.sql import literal, literals, quoted
 from visitcast.model import Model
 from visitcast.operators.audience import best_scores, binned_audience, yes_no_audience
-from visitcast.operators.identity import exclude_visitors
+from visitcast.operators.hits import known_visitors
+from visitcast.operators.identity import customer_devices, exclude_visitors, sign_in_map
 from visitcast.operators.scoring import score, with_predictions
-from visitcast.plans.filling import daily_table, fill_daily
+from visitcast.plans.filling import daily_table, fill_daily, shop_sessions
 from visitcast.settings import Settings
 from visitcast.sources import schemas
 from visitcast.sources.exports import export_audience, export_uploads
@@ -33,8 +34,14 @@ def served_model(spark: SparkSession, settings: Settings) -> Model:
 
 
 def excluded_customers(spark: SparkSession, settings: Settings) -> DataFrame | None:
-    """The known customers, if the settings say to leave them out."""
-    return spark.read.schema(schemas.CRM_USERS).parquet(settings.crm_users) if settings.exclude_users else None
+    """The known customers' cookies, if the settings say to leave them out. A sign-in map is stored afresh for it."""
+    if not settings.exclude_users:
+        return None
+    customers = spark.read.schema(schemas.CRM_USERS).parquet(settings.crm_users)
+    if settings.sign_in_dimension is None:
+        return customers
+    sign_ins = sign_in_map(shop_sessions(spark, settings), customers, settings.sign_in_dimension)
+    return customer_devices(replace_table(sign_ins, settings.path(settings.tables.sign_ins)), customers)
 
 
 def predict_day(
@@ -54,10 +61,15 @@ def predict_day(
 
 
 def predict_stored_day(
-    spark: SparkSession, settings: Settings, day: date, model_name: str, threshold: float
+    spark: SparkSession, settings: Settings, day: date, model_name: str, threshold: float | None = None
 ) -> DataFrame:
-    """Score a day of the daily table with the named model, without known customers, into the results table."""
+    """Score a day of the daily table with the named model, without known customers, into the results table.
+
+    Without a `threshold`, the one that was chosen for the model applies, or else 0.5.
+    """
     model = served_model(spark, replace(settings, model_name=model_name))
+    if threshold is None:
+        threshold = ModelStore(spark, settings.path(settings.tables.models)).threshold(model.name)
     table = daily_table(spark, settings)
     if table.unfinished([day]):
         raise FileNotFoundError(f"{table.path} has not been filled for {day}")
@@ -104,11 +116,26 @@ def serve_day(spark: SparkSession, settings: Settings, today: date) -> DataFrame
     Every step replaces its own output and reads the stored output of the step before, so the job can be
     run again after a stop at any point.
     """
-    model = served_model(spark, settings)
+    return _serve(spark, settings, today, served_model(spark, settings), excluded_customers(spark, settings))
+
+
+def serve_day_with_reasons(spark: SparkSession, settings: Settings, today: date) -> DataFrame:
+    """Run the daily job, and show for every visitor ever seen why they are left out, or else their score if any."""
+    if not settings.exclude_users or settings.sign_in_dimension is None:
+        raise ValueError("reasons for exclusion need exclude_users and a sign_in_dimension")
+    model, devices = served_model(spark, settings), excluded_customers(spark, settings)
+    audience = _serve(spark, settings, today, model, devices).select("clientid", "score", "score_bin")
+    visitors = known_visitors(shop_sessions(spark, settings)).select("clientid").distinct()
+    return visitors.join(devices, "clientid", "left").fillna(0, "known_accounts").join(audience, "clientid", "left")
+
+
+def _serve(
+    spark: SparkSession, settings: Settings, today: date, model: Model, customers: DataFrame | None
+) -> DataFrame:
     day = RunWindow.daily(today, settings.lookback_days).target_date
     label, threshold, exports = settings.label, settings.audience_threshold, settings.path(settings.tables.exports)
 
-    prospects = exclude_visitors(fill_daily(spark, settings, today), excluded_customers(spark, settings))
+    prospects = exclude_visitors(fill_daily(spark, settings, today), customers)
     results = predict_day(prospects, model, day, settings.path(settings.tables.results), threshold, label)
     stage_bins(results, day, settings.path(settings.tables.staging), settings.bins, label)
     export_day_audience(results, day, today, exports, threshold, label)

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import LABEL
+from visitcast.learning.inputs import ModelInputs
 from visitcast.operators.features import ACCOUNT_FLAGS, FeatureRules
 from visitcast.operators.scoring import score_with_each
 from visitcast.plans import backtesting
+from visitcast.plans.replaying import replay_schedule
 from visitcast.plans.training import Trainer, leakage_variants
 from visitcast.queries.standard import BACKTEST_DATE, TODAY, TRAINING_DATE, run_settings, training_rows
 from visitcast.sources.files import run_folder
 from visitcast.sources.models import ModelStore, load_models
+from visitcast.sources.schemas import BEHAVIOUR_TYPES
 from visitcast.sources.tables import of_day, read_table
 
 
@@ -45,6 +48,18 @@ def train_and_backtest_from_sessions(spark: SparkSession, data_dir: str) -> Data
     return evaluation.selectExpr("clientid", LABEL, "prob", f"predicted_{LABEL}")
 
 
+def train_and_choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade-offs of February's model at every threshold, on its own fill and on the back-test fill."""
+    trainer, later_rows = _trainer(spark, data_dir), _backtest_rows(spark, data_dir)
+    return backtesting.train_and_choose_threshold(trainer, TRAINING_DATE, later_rows, run_folder(spark, "thresholds"))
+
+
+def replay_production_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past day's visitors as scored by the monthly model of that time, which reads behaviour but no purchases."""
+    settings = run_settings(spark, data_dir, "replay", inputs=ModelInputs().available_in(BEHAVIOUR_TYPES))
+    return replay_schedule(spark, settings, TRAINING_DATE, TODAY)
+
+
 def _trainer(spark: SparkSession, data_dir: str) -> Trainer:
     return Trainer(training_rows(spark, data_dir), ModelStore(spark, run_folder(spark, "models")))
 

@@ -56,7 +56,22 @@ def export_destination_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily job from raw sessions to exports. Returns each visitor's score, bin and decision."""
-    settings = run_settings(
+    return serving.serve_day(spark, _serving_settings(spark, data_dir), TODAY)
+
+
+def exclude_crm_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job without known customers on any device. Returns each visitor's reason for exclusion or score."""
+    return serving.serve_day_with_reasons(spark, _serving_settings(spark, data_dir, sign_in_dimension=11), TODAY)
+
+
+def catch_up_daily_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores and bins of every day that is outstanding after an outage."""
+    model, features = production_model(spark, data_dir), read_table(spark, data_dir, "prediction_rows")
+    return serving.catch_up(features, model, FIRST_OUTSTANDING_DAY, run_folder(spark, "daily-scores"))
+
+
+def _serving_settings(spark: SparkSession, data_dir: str, **choices: object) -> Settings:
+    return run_settings(
         spark,
         data_dir,
         "serving",
@@ -64,11 +79,5 @@ def serve_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
         model_terms=table_path(data_dir, "model_terms"),
         exclude_users=True,
         crm_users=table_path(data_dir, "crm_users"),
+        **choices,
     )
-    return serving.serve_day(spark, settings, TODAY)
-
-
-def catch_up_daily_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scores and bins of every day that is outstanding after an outage."""
-    model, features = production_model(spark, data_dir), read_table(spark, data_dir, "prediction_rows")
-    return serving.catch_up(features, model, FIRST_OUTSTANDING_DAY, run_folder(spark, "daily-scores"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import LABEL
 from visitcast.functions.hits import HAS_TRANSACTION, ON_SUCCESS_PAGE, any_of, is_event
-from visitcast.operators import cohorts, hits, identity, visitors
+from visitcast.operators import cohorts, event_timing, hits, identity, visitors
 from visitcast.operators.features import ACCOUNT_FLAGS
 from visitcast.operators.sessionize import sessionize
 from visitcast.queries.standard import BACKTEST_DATE, TODAY, TRAINING_DATE, YESTERDAY, web_sessions
@@ -21,10 +21,9 @@ WINDOW_REQUESTS = {
     "future": (TODAY, 30),
 }
 
+SHOP_EVENTS = {**ACCOUNT_FLAGS, "scroll_track": is_event("scroll"), "video": is_event("video")}
 SHOP_FLAGS = {
-    **ACCOUNT_FLAGS,
-    "scroll_track": is_event("scroll"),
-    "video": is_event("video"),
+    **SHOP_EVENTS,
     "reached_success": ON_SUCCESS_PAGE,
     "any_conversion": any_of([ON_SUCCESS_PAGE, HAS_TRANSACTION]),
 }
@@ -50,6 +49,17 @@ def custom_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.visitor_flags(web_sessions(spark, data_dir), SHOP_FLAGS)
 
 
+def custom_event_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the shop's events comes days before a purchase, or only in tandem with it."""
+    return event_timing.event_leakage(web_sessions(spark, data_dir), SHOP_EVENTS)
+
+
+def days_since_account_creation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before their last pre-conversion visit each visitor created an account."""
+    ages = event_timing.days_since_event(web_sessions(spark, data_dir), ACCOUNT_FLAGS["create_account"])
+    return ages.withColumnsRenamed({"event_visitid": "created_visitid", "days_since_event": "days_since_account"})
+
+
 def flatten_interactive_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat table of timed interactive hits with their session's attributes."""
     return hits.interactive_hits(web_sessions(spark, data_dir))

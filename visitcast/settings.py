@@ -21,9 +21,12 @@ class TableNames:
     backtest: str = "prediction_table"
     daily: str = "daily_table"
     evaluation: str = "evaluation_table"
+    thresholds: str = "threshold_choice"
     results: str = "results_table"
     staging: str = "staging_table"
     scores: str = "daily_scores"
+    replay: str = "replayed_scores"
+    sign_ins: str = "sign_in_map"
     rollup: str = "visitor_rollup"
     profile: str = "profile"
     study: str = "study"
@@ -53,6 +56,8 @@ class Settings:
         dimension: The column name under which the destinations expect the bins.
         destinations: The path of the destination table. Leave it out where nothing may be uploaded.
         exclude_users: Whether to leave the visitors of `crm_users`, a table's path, out of the results.
+        sign_in_dimension: The custom dimension that holds the signed-in account. With it, a known customer is
+            left out on every device that they signed in from.
     """
 
     sessions: str
@@ -74,6 +79,7 @@ class Settings:
     destinations: str | None = None
     exclude_users: bool = False
     crm_users: str | None = None
+    sign_in_dimension: int | None = None
     tables: TableNames = TableNames()
 
     def __post_init__(self) -> None:

@@ -15,6 +15,7 @@ from visitcast.learning.conversion import fit_conversion_models
 from visitcast.learning.inputs import ModelInputs
 from visitcast.model import Model, Term
 from visitcast.operators import scoring
+from visitcast.plans.backtesting import train_and_choose_threshold
 from visitcast.plans.training import Trainer
 from visitcast.queries import models as queries
 from visitcast.sources.models import ModelStore, ModelUnavailableError, load_models
@@ -52,6 +53,21 @@ def test_the_trained_model_is_near_the_lowest_loss(spark, data_dir, many_tasks,
     assert loss_of(scored) == pytest.approx(lowest_loss(rows), abs=0.005)
 
 
+def test_the_size_of_the_preconditioner_does_not_change_a_model_with_thousands_of_levels(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    first = rng.integers(1_000, size=30_000)
+    second = np.where(rng.random(30_000) < 0.7, first, rng.integers(1_000, size=30_000))
+    labels = rng.normal(size=1_000)[first] - rng.normal(size=1_000)[second] > rng.logistic(size=30_000)
+    rows, inputs = labelled(spark, labels.astype(int), first=first, second=second).rows, ModelInputs().available_in([])
+    losses = []
+    for size in (100, 2_001):
+        monkeypatch.setattr(conversion, "HESSIAN_SIZE", size)
+        [found] = fit_conversion_models(rows, {"model": replace(inputs, categories=("first", "second"))})
+        assert len(found.model.terms) == 2_001 and found.iterations < 12
+        losses.append(found.final_loss)
+    assert losses[0] == pytest.approx(losses[1], abs=2e-4)
+
+
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir"])
 def test_each_month_starts_from_the_saved_month_before(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
@@ -118,6 +134,22 @@ def test_variants_show_what_the_custom_flags_add(spark, sample_dir):
     assert found["all_features"]["roc_auc"] > found["no_custom_dimensions"]["roc_auc"] > 0.6
 
 
+def test_the_threshold_is_chosen_on_the_training_rows_and_stored(spark, tmp_path):
+    # The model gives the plain visitors just under a fifth, and the keen ones just under three quarters.
+    rows = labelled(spark, [0, 0, 0, 0, 1, 0, 1, 1, 1], keen=[0] * 5 + [1] * 4).rows
+    later = labelled(spark, [1, 1, 0, 1], keen=[0, 0, 1, 1]).rows
+    store, inputs = ModelStore(spark, f"{tmp_path}/models"), ModelInputs().available_in([])
+    trainer = Trainer(rows, store, inputs=inputs, custom_variables=["keen"], class_weights=(1, 0.98))
+    report = records(train_and_choose_threshold(trainer, FEBRUARY, later, str(tmp_path)))
+
+    shown = ("threshold_percent", "records", "positives", "tp", "fp", "f1_score", "roc_auc")
+    chosen = {line["dataset"]: [line[name] for name in shown] for line in report if line["is_chosen"]}
+    assert chosen["training"] == pytest.approx([20, 9, 4, 3, 1, 0.75, 0.775])
+    assert chosen["backtest"] == pytest.approx([20, 4, 3, 1, 1, 0.4, 1 / 6])
+    assert len(report) == 202 and store.threshold(store.load("conversions").name) == 0.2
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("scores", "roc_curves")] == [13, 4]
+
+
 def test_given_class_weights_set_the_odds_and_a_rerun_replaces_the_model(spark, tmp_path):
     rows = labelled(spark, [0, 0, 0, 1]).rows.withColumnRenamed(LABEL, "bought")
     trainer = Trainer(rows, ModelStore(spark, str(tmp_path)), inputs=ModelInputs().available_in([]), label="bought")

@@ -1,7 +1,11 @@
-"""The production conversion model: class-weighted logistic regression on scaled and categorical inputs."""
+"""The production conversion model: class-weighted logistic regression on scaled and categorical inputs.
+
+It is fitted by Newton's method with the whole Hessian at any size. Conjugate gradients find each step from products
+with that matrix, so it is never formed for more than its most frequent terms.
+"""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +18,7 @@ from visitcast.learning.blocks import Blocks
 from visitcast.learning.inputs import ModelInputs
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.losses import cautious_log_loss
-from visitcast.learning.newton import Derivatives, Descent, descend, newton_step, run_together
+from visitcast.learning.newton import Derivatives, Descent, conjugate_gradients, descend, newton_step, run_together
 from visitcast.model import MAX_TERMS, Model, Term
 from visitcast.operators.distributions import unpivoted
 from visitcast.operators.scoring import look_up
@@ -23,7 +27,7 @@ from visitcast.sources.tables import collect_at_most
 MAX_ITERATIONS = 50
 # Training ends when a step promises less than this fall in the mean loss.
 _TOLERANCE = 1e-4
-# The numeric terms and the most frequent values get a full Hessian. A longer tail gets its diagonal.
+# The preconditioner is exact for this many terms and diagonal beyond. It affects the passes, not the steps.
 HESSIAN_SIZE = 640
 # The indicators of a category add up to the intercept, so the Hessian is always singular.
 _DAMPING = 1e-6
@@ -98,7 +102,6 @@ def _minimise(
     numeric = sum(term.kind != "equals" for term in terms)
     head = min(len(terms), max(HESSIAN_SIZE, numeric))
     measure = partial(_derivatives, row_shares=row_shares, numeric=numeric, head=head)
-    propose = partial(_propose, long_tails=len({term.input_column for term in terms[head:]}))
 
     with _term_blocks(data.rows, data.label, terms) as blocks:
 
@@ -107,7 +110,15 @@ def _minimise(
             totals = blocks.total(lambda block: [measure(block, each) for each in weights])
             return {variant: _unpack(total, places[variant], head) for variant, total in zip(trials, totals)}
 
-        return run_together([descend(start[own], propose, _TOLERANCE, MAX_ITERATIONS) for own in places], evaluate)
+        def times_hessian(own: np.ndarray, weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
+            weights, vector = (np.bincount(own, values, len(terms)) for values in (weights, vector))
+            return blocks.total(lambda block: [_hessian_product(block, weights, vector, row_shares, numeric)])[0][own]
+
+        descents = [
+            descend(start[own], partial(_propose, partial(times_hessian, own)), _TOLERANCE, MAX_ITERATIONS)
+            for own in places
+        ]
+        return run_together(descents, evaluate)
 
 
 def _category_terms(rows: DataFrame, categories: Sequence[str]) -> list[Term]:
@@ -129,27 +140,53 @@ def _term_blocks(rows: DataFrame, label: str, terms: Sequence[Term]) -> Blocks:
     return Blocks(rows, columns)
 
 
-def _derivatives(block: np.ndarray, weights: np.ndarray, row_shares: np.ndarray, numeric: int, head: int) -> np.ndarray:
-    """The loss, gradient, Hessian diagonal and Hessian of the first `head` terms, in one flat array."""
-    labels, values, levels = block[:, 0].astype(int), block[:, 1 : 1 + numeric], block[:, 1 + numeric :].astype(int)
-    signs = 2 * labels - 1
-    margins = signs * (values @ weights[:numeric] + weights[levels].sum(axis=1))
-    loss, slope, curvature = (part * row_shares[labels] for part in cautious_log_loss(margins))
-    slope, bent = slope * signs, values * curvature[:, None]
+def _summed(slots: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(slots.ravel(), np.broadcast_to(amounts, slots.shape).ravel(), size).astype(float)
+
+
+class _Rows:
+    """A block as a sparse matrix with a column per term."""
+
+    def __init__(self, block: np.ndarray, numeric: int) -> None:
+        self.labels, self.values = block[:, 0].astype(int), block[:, 1 : 1 + numeric]
+        self.levels = block[:, 1 + numeric :].astype(int)
+
+    def times(self, by_term: np.ndarray) -> np.ndarray:
+        return self.values @ by_term[: self.values.shape[1]] + by_term[self.levels].sum(axis=1)
+
+    def transposed_times(self, by_row: np.ndarray, terms: int) -> np.ndarray:
+        by_term = _summed(self.levels, by_row[:, None], terms)
+        by_term[: self.values.shape[1]] = by_row @ self.values
+        return by_term
 
-    def summed(slots: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(slots.ravel(), np.broadcast_to(amounts, slots.shape).ravel(), size).astype(float)
+    def losses(self, weights: np.ndarray, row_shares: np.ndarray) -> list[np.ndarray]:
+        """Each row's share of the loss, and its first and second derivative by the row's log odds."""
+        signs = 2 * self.labels - 1
+        loss, slope, curvature = cautious_log_loss(signs * self.times(weights))
+        return [part * row_shares[self.labels] for part in (loss, slope * signs, curvature)]
 
-    gradient = summed(levels, slope[:, None], len(weights))
-    gradient[:numeric] = slope @ values
+
+def _hessian_product(
+    block: np.ndarray, weights: np.ndarray, vector: np.ndarray, row_shares: np.ndarray, numeric: int
+) -> np.ndarray:
+    rows = _Rows(block, numeric)
+    return rows.transposed_times(rows.losses(weights, row_shares)[2] * rows.times(vector), len(weights))
+
+
+def _derivatives(block: np.ndarray, weights: np.ndarray, row_shares: np.ndarray, numeric: int, head: int) -> np.ndarray:
+    """The loss, gradient, Hessian diagonal and Hessian of the first `head` terms, in one flat array."""
+    rows = _Rows(block, numeric)
+    loss, slope, curvature = rows.losses(weights, row_shares)
+    values, levels, bent = rows.values, rows.levels, rows.values * curvature[:, None]
+    gradient = rows.transposed_times(slope, len(weights))
     # Terms beyond the head are gathered in one extra row and column, which are then cut off.
     slots, width = np.minimum(levels, head)[:, :, None], head + 1
-    hessian = summed(slots * width + slots.swapaxes(1, 2), curvature[:, None, None], width**2).reshape(width, width)
-    mixed = summed(slots * numeric + np.arange(numeric), bent[:, None, :], width * numeric).reshape(width, numeric)
+    hessian = _summed(slots * width + slots.swapaxes(1, 2), curvature[:, None, None], width**2).reshape(width, width)
+    mixed = _summed(slots * numeric + np.arange(numeric), bent[:, None, :], width * numeric).reshape(width, numeric)
     hessian[:, :numeric] = mixed
     hessian[:numeric, :] = mixed.T
     hessian[:numeric, :numeric] = values.T @ bent
-    diagonal = summed(levels, curvature[:, None], len(weights))
+    diagonal = _summed(levels, curvature[:, None], len(weights))
     return np.r_[loss.sum(), gradient, diagonal, hessian[:head, :head].ravel()]
 
 
@@ -161,13 +198,21 @@ def _unpack(total: np.ndarray, own: np.ndarray, head: int) -> Derivatives:
     return Derivatives(total[0], gradient[own], hessian[np.ix_(in_head, in_head)], diagonal[own[own >= head]])
 
 
-def _propose(weights: np.ndarray, here: Derivatives, long_tails: int) -> tuple[np.ndarray, float]:
+def _propose(times_hessian: Callable, weights: np.ndarray, here: Derivatives) -> tuple[np.ndarray, float]:
     """The next step and the fall in the loss that it promises."""
     # Inherited weights can be far worse than none. As the loss is convex, shrinking them is sure to help.
     if here.loss > 2 * _LOSS_AT_ZERO:
         return weights * (_LOSS_AT_ZERO / here.loss / 2 - 1), here.loss - 1.5 * _LOSS_AT_ZERO
-    head = len(here.hessian)
-    # A row can hold a rare value in each long-tailed category, and together those must not overshoot.
-    tail_step = -here.gradient[head:] / np.maximum(long_tails * here.diagonal, np.finfo(float).tiny)
-    step = np.r_[newton_step(here.gradient[:head], here.hessian, _DAMPING), tail_step]
+    head, diagonal = len(here.hessian), np.r_[here.hessian.diagonal(), here.diagonal]
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        # A pass over the rows is needed only if part of the Hessian is not at hand.
+        product = times_hessian(weights, vector) if len(vector) > head else here.hessian @ vector
+        return product + _DAMPING * diagonal * vector
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        tail = vector[head:] / np.maximum(here.diagonal, np.finfo(float).tiny)
+        return np.r_[-newton_step(vector[:head], here.hessian, _DAMPING), tail]
+
+    step = conjugate_gradients(times, -here.gradient, precondition)
     return step, -here.gradient @ step / 2

@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "a" * 5000,
 ]
 # Columns named like the operators' own working and result columns.
-CLASHING = ("node", "bucket", "spans", "document", "removed", "ids", "score", "label", "host", "verdict", "_lane", "list")
+CLASHING = "node bucket spans document removed ids score label host verdict list kept copies _lane".split()
 
 
 def prose(words: int, seed: int, syllables: str = "ba de ki lo mu na po ri su te va wo") -> list[str]:

@@ -23,7 +23,8 @@ def speech(language: int, words: int, seed: int) -> str:
 
 
 def identified(spark, filters, texts) -> list[tuple[str, float]]:
-    return [tuple(row[0]) for row in with_clashing_columns(documents(spark, texts)).select(language_of(filters)).collect()]
+    rows = with_clashing_columns(documents(spark, texts))
+    return [tuple(row[0]) for row in rows.select(language_of(filters)).collect()]
 
 
 def test_ngrams_stay_within_words_and_texts():

@@ -33,7 +33,8 @@ def finds(text: str) -> list[dict]:
 @given(st.permutations(range(8)))
 def test_patience_sorting_finds_a_longest_rising_run(values):
     pairs = list(enumerate(values))
-    rising = [run for size in range(9) for run in combinations(pairs, size) if all(a[1] < b[1] for a, b in pairwise(run))]
+    runs = (run for size in range(9) for run in combinations(pairs, size))
+    rising = [run for run in runs if all(a[1] < b[1] for a, b in pairwise(run))]
     found = tuple(longest_increasing(pairs))
     assert found in rising and len(found) == max(map(len, rising))
 

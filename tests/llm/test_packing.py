@@ -71,12 +71,14 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     packing = Packing(end_id=1, capacity=8)
     for count, last in ((10, [18, 19, 1, 7, 7, 7, 7, 7]), (11, [18, 19, 20, 1])):
         sequences = assemble_sequences(pack(encoded(spark, [(0, range(10, 10 + count))]), packing), packing, 7)
-        assert sorted(np.frombuffer(row.ids, ID_TYPE).tolist() for row in sequences.collect()) == [[*range(10, 18)], last]
+        found = sorted(np.frombuffer(row.ids, ID_TYPE).tolist() for row in sequences.collect())
+        assert found == [[*range(10, 18)], last]
 
 
 def test_odd_rows_are_all_packed(spark):
     rows = encoded(spark, [(1, None), (2, []), (3, [5]), (3, [5]), (None, [6, 7])])
-    pieces = pack(rows.selectExpr("*", "-1 AS offset", "-1 AS sequence_id"), Packing(end_id=1)).orderBy("doc_id").collect()
+    clashing = rows.selectExpr("*", "-1 AS offset", "-1 AS sequence_id")
+    pieces = pack(clashing, Packing(end_id=1)).orderBy("doc_id").collect()
     found = [(piece.doc_id, np.frombuffer(piece.ids, ID_TYPE).tolist()) for piece in pieces]
     assert found == [(None, [6, 7, 1]), (1, [1]), (2, [1]), (3, [5, 1]), (3, [5, 1])]
     assert list(tiled_lengths(pieces, "sequence_id", "offset").values()) == [9]

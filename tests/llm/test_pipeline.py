@@ -18,7 +18,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tiny_dir, tmp_path, mon
     rows, labels, draw = stored(tiny_dir, "documents"), stored(tiny_dir, "labels"), random.Random(0)
     good = {label["doc_id"] for label in labels if label["quality"] == 1}
     words = [word for row in rows if row["doc_id"] in good and row["lang"] == "en" for word in row["text"].split()]
-    lines, line = "\n".join(" ".join(draw.choices(words, k=20)) for _ in range(20)), " ".join(draw.choices(words, k=300))
+    lines = "\n".join(" ".join(draw.choices(words, k=20)) for _ in range(20))
+    line = " ".join(draw.choices(words, k=300))
     # Made up for the test: two clean texts, then one for each stage to drop.
     planted = [lines, line, "Καλημέρα σε όλους 123", line.upper().replace(" ", "!! "), lines, f"{line} the end"]
     rows += [{**rows[0], "doc_id": number, "text": text, "lang": None} for number, text in enumerate(planted, PLANTED)]

@@ -69,7 +69,8 @@ def test_uneven_lengths_and_a_crowd_of_copies_over_small_shards(spark, many_task
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (4, [-1e30, 0.0])]
-    rows = with_clashing_columns(small_frame(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], EMBEDDINGS))
+    given = [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)]
+    rows = with_clashing_columns(small_frame(spark, given, EMBEDDINGS))
     found = sorted(map(tuple, nearest_neighbours(build_index(rows), rows, 20).collect()))
     assert found[:3] == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1e30)] and len(found) == 12
 

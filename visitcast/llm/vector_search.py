@@ -34,13 +34,12 @@ def nearest_neighbours(
         return small_frame(queries.sparkSession, [], "query_id long, rank int, vec_id long, score double")
     asked = usable_vectors(queries).where(F.size("embedding") == index.centroids.shape[1])
     asked = materialise(asked.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("embedding").alias("embedding")))
-    groups = max(1, math.ceil(asked.count() / queries_per_task))
     probes = int(index.recall.searchsorted(recall)) + 1
 
     unbarred = asked.withColumn("bar", F.lit(-math.inf))
-    near = materialise(_ranked(_scan(index, _visits(index, unbarred, count, None), count, groups), count))
+    near = materialise(_ranked(_scan(index, _visits(index, unbarred, count, None), count, queries_per_task), count))
     barred = asked.join(near.where(F.col("rank") == count).selectExpr("query_id", "score AS bar"), "query_id")
-    farther = _scan(index, _visits(index, barred, count, probes), count, groups)
+    farther = _scan(index, _visits(index, barred, count, probes), count, queries_per_task)
     return _ranked(near.drop("rank").unionByName(farther), count)
 
 
@@ -81,8 +80,8 @@ def _visits(index: VectorIndex, queries: DataFrame, count: int, probes: int | No
     return queries.select("query_id", "embedding", "bar").mapInArrow(route, _VISITS)
 
 
-def _scan(index: VectorIndex, visits: DataFrame, count: int, groups: int) -> DataFrame:
-    """The best hits of each visit. A task takes one shard and one of `groups` parts of its visitors."""
+def _scan(index: VectorIndex, visits: DataFrame, count: int, queries_per_task: int) -> DataFrame:
+    """The best hits of each visit. A shard is copied to as many tasks as its own visitors need."""
     scanner = index.scanner
 
     def scan_shard(visitors: pa.Table, segments: pa.Table) -> pa.Table:
@@ -100,6 +99,8 @@ def _scan(index: VectorIndex, visits: DataFrame, count: int, groups: int) -> Dat
                 bars = np.maximum(bars, best.bars(len(ids), count))
         return pa.table({"query_id": ids[best.queries], "vec_id": best.ids, "score": best.scores})
 
-    visitors = visits.withColumn("part", F.expr(f"int(pmod(xxhash64(query_id), {groups}))")).groupBy("shard", "part")
-    segments = index.segments.withColumn("part", F.expr(f"explode(sequence(0, {groups - 1}))")).groupBy("shard", "part")
-    return visitors.cogroup(segments).applyInArrow(scan_shard, "query_id long, vec_id long, score double")
+    loads = materialise(visits.groupBy("shard").agg(F.expr(f"ceil(count(1) / {queries_per_task}) AS parts")))
+    visitors = visits.join(loads, "shard").withColumn("part", F.expr("pmod(xxhash64(query_id), parts)"))
+    segments = index.segments.join(loads, "shard").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    tasks = visitors.drop("parts").groupBy("shard", "part").cogroup(segments.drop("parts").groupBy("shard", "part"))
+    return tasks.applyInArrow(scan_shard, "query_id long, vec_id long, score double")

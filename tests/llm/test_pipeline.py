@@ -29,11 +29,11 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tiny_dir, tmp_path, mon
     outputs = []
     monkeypatch.setattr(corpus_pipeline, "materialise", lambda docs: outputs.append(materialise(docs)) or outputs[-1])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
-    kept = [{row.doc_id for row in output.select("doc_id").collect()} for output in outputs]
+    kept = [{row.doc_id for row in output.select("doc_id").collect()} for output in [*outputs, pieces]]
     left = [sorted(doc_id - PLANTED for doc_id in ids if doc_id >= PLANTED) for ids in kept]
     assert left == [[0, 1, 3, 4, 5], [0, 1, 4, 5], [0, 1, 5], [0, 1], [0, 1]]
     assert good <= kept[1] and kept[3] == kept[4] and "sequence_id" in pieces.columns
-    assert all(output.columns == list(rows[0]) for output in outputs[:-1])
+    assert all(output.columns == list(rows[0]) for output in outputs)
     assert [row.text for row in outputs[3].where(f"doc_id >= {PLANTED}").orderBy("doc_id").collect()] == [lines, line]
 
 

@@ -44,8 +44,8 @@ def near_duplicates(
     links reaches, and that document is kept. `block_shingles` sizes the tiles and does not change the result.
 
     A text with too few words for a shingle has them all as its only one. A null or blank text, or a row without an
-    id, is linked with nothing and kept. Rows with the same id and text get the same answer. Texts of any length
-    count whole.
+    id, is linked with nothing and kept. Rows with the same id and text get the same answer; should they
+    differ in text, a link of either counts for that id. Texts of any length count whole.
     """
     sketches = materialise(_sketches(documents, resemblance))
     copies = SaltedGroups(sketches, "set_digest", spread_by="doc_id")

@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences, online and in bounded space.
 
 Each task keeps a fixed number of windows open. A piece goes to the window that it fills best, and when it fits none,
-the fullest is closed to make room. Only the windows that are still too empty at the end are shuffled and merged.
+the fullest is closed to make room. Only the windows that are still open at the end are shuffled and merged.
 """
 
 from bisect import bisect_left, insort

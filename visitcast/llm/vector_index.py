@@ -84,7 +84,7 @@ def build_index(embeddings: DataFrame, design: IndexDesign = IndexDesign()) -> V
 
     distinct = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     listed = materialise(distinct.withColumn("list", list_of("embedding")))
-    sizes, recall = _trial(listed, drawn.slice(0, design.trial_queries), centroids, design.trial_neighbours)
+    sizes, recall = _trial(listed, drawn[-design.trial_queries :], centroids, design.trial_neighbours)
     shard_size = max(1, design.shard_values // dimensions)
     segments = materialise(_segments(listed, sizes, shard_size, scanner))
     return VectorIndex(segments, centroids, sizes, shard_size, scanner, recall)

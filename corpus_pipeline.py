@@ -62,8 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to the documents. Each hands its result to the next as Parquet in the shared folder."""
+    *cleaning, last_stage = (stage for _, stage in STAGES)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in cleaning:
         docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir)

@@ -17,6 +17,8 @@ def event_leakage(sessions: DataFrame, events: Mapping[str, str], positive: str
     An event that mostly comes in tandem with the conversion, on its day or later, gives the label away instead of
     predicting it. Every event has a line, also one that never occurs.
     """
+    if not events:
+        raise ValueError("there are no event rules to check")
     firsts = {f"event_{number}": _first_moment(rule) for number, rule in enumerate(events.values())}
     conversion_day = f"{floor_divide('converted', 1000 * SECONDS_PER_DAY)} * {1000 * SECONDS_PER_DAY}"
 

@@ -95,7 +95,8 @@ def fit_language_filters(
     """Learn from rows of (text, lang). Rows without a language, or with `und`, teach nothing.
 
     A language with more than `documents_per_language` rows is learned from about that many, drawn by a hash of the
-    text. Only the finished filters leave the executors: a megabyte for every eight languages, by default.
+    text. Copies of a text count once. Only the finished filters leave the executors: by default, a megabyte for every
+    eight languages.
     """
     spark = labelled.sparkSession
     rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string")).where(f"lang != '{UNDETERMINED}'")
@@ -104,7 +105,7 @@ def fit_language_filters(
     drawn = rows.join(F.broadcast(small_frame(spark, rates, "lang string, language long, rate double")), "lang")
     drawn = drawn.where(f"pmod(xxhash64(text), {1 << 52}) < rate * {1 << 52}")
 
-    counts = _ngram_counts(drawn.select("language", "text"), design.longest_ngram)
+    counts = _ngram_counts(drawn.select("language", "text").distinct(), design.longest_ngram)
     totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
     typical = (
         counts.join(F.broadcast(totals), "language")

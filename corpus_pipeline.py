@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the last one kept. All but the last return the columns
-of `docs`. The two classifiers learn from the labelled tables in `sf_dir`.
+of `docs`, whatever their names and with their nulls. The two classifiers learn from the labelled tables in `sf_dir`.
+Texts of any length are read whole, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +23,29 @@ MIN_QUALITY_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those of which no learned language knows half the n-grams."""
+    """Drop the documents of which no learned language knows half the n-grams, and so all null and empty texts.
+
+    Rows are judged one by one, so repeated rows stay or go together. A score of exactly a half is kept.
+    """
     filters = fit_language_filters(for_text_work(read_corpus_table(spark, sf_dir, "documents")))
     return for_text_work(docs).where(language_of(filters)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely to be labelled poor than good."""
+    """Drop the documents that are more likely to be labelled poor than good.
+
+    A null text is scored as an empty one, repeated rows stay or go together, and a tie is kept.
+    """
     examples = for_text_work(read_corpus_table(spark, sf_dir, "documents"))
     model = fit_quality_model(examples, read_corpus_table(spark, sf_dir, "labels"))
     return for_text_work(docs).where(quality_of(model)["score"] >= MIN_QUALITY_SCORE)
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the runs of lines that the corpus had before, and drop the documents that had nothing else."""
+    """Take out the runs of lines that the corpus had before, and drop the documents that had nothing else.
+
+    The smallest id keeps a run. Null and empty texts pass, and repeated rows of one document do not strip each other.
+    """
     removed = spare_name(docs, "removed")
     untouched = F.size(removed) == 0
     left = remove_repeated_chunks(docs, spans_column=removed).where(untouched | F.col("text").rlike(r"\S"))
@@ -43,12 +53,18 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id.
+
+    Null and blank texts resemble nothing and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(for_text_work(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and return their pieces with the ids and their places in the training sequences."""
+    """Tokenise the documents, and return their pieces with the ids and their places in the training sequences.
+
+    Every row is packed, also a repeated one. A null or empty text is just the end id.
+    """
     return pack(encode_texts(for_text_work(docs), Vocabulary.load(VOCABULARY_FILE)), TRAINING_SEQUENCES)
 
 

@@ -34,23 +34,29 @@ class Hits(NamedTuple):
     ids: np.ndarray
     scores: np.ndarray
 
-    @classmethod
-    def none(cls) -> "Hits":
-        return cls(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
 
-    def best_with(self, more: "Hits", count: int) -> "Hits":
-        """Each query's `count` best hits of both, in order: highest score first, then smallest id."""
-        queries, ids, scores = map(np.concatenate, zip(self, more, strict=True))
+class Leaders:
+    """The best hits so far of each query in a batch: highest score first, then smallest id."""
+
+    def __init__(self, queries: int, count: int) -> None:
+        self._ids, self._scores = np.zeros((queries, count), np.int64), np.full((queries, count), -np.inf)
+
+    @property
+    def bars(self) -> np.ndarray:
+        """The score that it takes to join them."""
+        return self._scores[:, -1]
+
+    def offer(self, hits: Hits) -> None:
+        touched, count = np.unique(hits.queries), self._ids.shape[1]
+        standing = np.repeat(touched, count), self._ids[touched].ravel(), self._scores[touched].ravel()
+        queries, ids, scores = map(np.concatenate, zip(standing, hits, strict=True))
         order = np.lexsort((ids, -scores, queries))
-        order = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < count]
-        return Hits(queries[order], ids[order], scores[order])
-
-    def bars(self, size: int, count: int) -> np.ndarray:
-        """From hits in order: the score that it takes to be among each query's `count` best."""
-        found = np.bincount(self.queries, minlength=size)
-        bars = np.full(size, -np.inf)
-        bars[found == count] = self.scores[np.cumsum(found)[found == count] - 1]
-        return bars
+        best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(count)]
+        self._ids[touched], self._scores[touched] = ids[best], scores[best]
+
+    def hits(self) -> Hits:
+        found = np.isfinite(self._scores)
+        return Hits(np.nonzero(found)[0], self._ids[found], self._scores[found])
 
 
 class BlockScanner:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitcast.llm.arrays import Ragged, offsets_of, ranges
-from visitcast.llm.dimension_scan import Hits
+from visitcast.llm.dimension_scan import Leaders
 from visitcast.llm.vector_index import VectorIndex, probing_order, segment_vectors, strips, usable_vectors
 from visitcast.operators.batches import vector_matrix
 from visitcast.sources.tables import materialise, small_frame
@@ -85,7 +85,7 @@ def _scan(index: VectorIndex, visits: DataFrame, count: int, queries_per_task: i
     scanner = index.scanner
 
     def scan_shard(visitors: pa.Table, segments: pa.Table) -> pa.Table:
-        best, ids = Hits.none(), visitors["query_id"].to_numpy()
+        leaders, ids = Leaders(visitors.num_rows, count), visitors["query_id"].to_numpy()
         if visitors.num_rows:
             queries, bars = scanner.prepare(ids, vector_matrix(visitors["embedding"])), visitors["bar"].to_numpy()
             lists = visitors["lists"].combine_chunks()
@@ -94,9 +94,9 @@ def _scan(index: VectorIndex, visits: DataFrame, count: int, queries_per_task: i
                 candidates = segment_vectors(segment, scanner.block_width)
                 probing = wanted_by[wanted == segment["list"]]
                 for part in (probing[strip] for strip in strips(len(probing), candidates.originals.size)):
-                    found = scanner.hits(queries.take(part), candidates, bars[part])
-                    best = best.best_with(found._replace(queries=part[found.queries]), count)
-                bars = np.maximum(bars, best.bars(len(ids), count))
+                    found = scanner.hits(queries.take(part), candidates, np.maximum(bars, leaders.bars)[part])
+                    leaders.offer(found._replace(queries=part[found.queries]))
+        best = leaders.hits()
         return pa.table({"query_id": ids[best.queries], "vec_id": best.ids, "score": best.scores})
 
     loads = materialise(visits.groupBy("shard").agg(F.expr(f"ceil(count(1) / {queries_per_task}) AS parts")))

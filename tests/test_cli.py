@@ -57,6 +57,8 @@ def test_a_shop_goes_from_exports_to_an_audience(spark, awkward_dir, tmp_path, c
     assert "20210221" in run("check-window", "2021-02-01")
     assert "mcc" in run("train", "2021-02-01", "--suffix", "first")
     assert "no_custom_dimensions" in run("compare-variants", "2021-02-01")
+    assert "tandem_share" in run("check-events")
+    assert "backtest" in run("choose-threshold", "2021-02-01")
     assert "metric_value" in run("profile")
     assert "count_session" in run("refresh-rollup")
     with pytest.raises(SystemExit, match="no model is stored"):

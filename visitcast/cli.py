@@ -129,7 +129,7 @@ class Run:
         journey = Journey(self.settings.rules.conversion, self.settings.lookback_days)
         return refreshing.refresh_rollup(self._sessions(), self.settings.path(self.settings.tables.rollup), journey)
 
-    def stream(self, table: str, arrivals: str, interval: str | None) -> DataFrame:
+    def stream(self, table: str, arrivals: str, interval: str | None = None) -> DataFrame:
         """Keep a table current from the files that arrive in a folder."""
         settings, rules = self.settings, self.settings.rules
         feed = jobs.Feed(arrivals, interval=interval, visitor_id_column=settings.visitor_id_column)

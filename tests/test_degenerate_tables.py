@@ -60,6 +60,7 @@ def test_empty_tables(spark, empty_dir, name):
 def training_table(folder, awkward_dir, converters):
     rows = table_records(awkward_dir, "training_rows")[:60]
     write_table(folder, "training_rows", [{**row, LABEL: int(place < converters)} for place, row in enumerate(rows)])
+    write_table(folder, "prediction_rows", table_records(awkward_dir, "prediction_rows"))
     return str(folder)
 
 

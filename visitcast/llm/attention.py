@@ -92,12 +92,12 @@ def train_network(bags: Ragged, labels: np.ndarray, steps: int, seed: int) -> At
     network = AttentionNetwork.untrained(bags.values.shape[1], random)
     if not bags.size:
         return network
-    centre = bags.values.mean(axis=0)
-    centred = Ragged(bags.values - centre, bags.offsets)
+    centre = bags.values.mean(axis=0, dtype=float)
     moments = [np.zeros((2, *weights.shape)) for weights in network]
     for step in range(1, steps + 1):
         chosen = random.integers(bags.size, size=_BAGS_PER_STEP)
-        slopes = network.gradient(centred.take(chosen), labels[chosen])
+        instances, offsets = bags.take(chosen)
+        slopes = network.gradient(Ragged(instances - centre, offsets), labels[chosen])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, slope, (mean, square) in zip(network, slopes, moments, strict=True):
             slope += _WEIGHT_DECAY * weights

@@ -14,7 +14,7 @@ from visitcast.llm.passages import FEATURE_COUNT, passage_features
 from visitcast.llm.texts import in_slices, slices, whole_text
 from visitcast.operators.batches import fold_batches
 
-# The passage features of each (draw, label).
+# The passage features of each (draw, label). They lie between 0 and 1, so half precision is enough to learn from.
 _Sample = dict[tuple[int, int], np.ndarray]
 
 
@@ -47,10 +47,10 @@ def fit_quality_model(
     def samples_of(batch: pa.RecordBatch) -> Iterator[_Sample]:
         keys = zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), strict=True)
         bags = (bag for texts in slices(batch["text"]) for bag in passage_features(texts, passage_words).lists())
-        yield _lowest_draws({key: bag.copy() for key, bag in zip(keys, bags, strict=True)}, max_passages)
+        yield _lowest_draws({key: bag.astype(np.float16) for key, bag in zip(keys, bags, strict=True)}, max_passages)
 
     sample = fold_batches(examples, samples_of, lambda one, other: _lowest_draws(one | other, max_passages)) or {}
-    features = np.concatenate([np.zeros((0, FEATURE_COUNT), np.float32), *sample.values()])
+    features = np.concatenate([np.zeros((0, FEATURE_COUNT), np.float16), *sample.values()])
     bags = Ragged(features, offsets_of([len(bag) for bag in sample.values()]))
     return QualityModel(train_network(bags, np.array([label for _, label in sample]), steps, seed), passage_words)
 

@@ -110,10 +110,8 @@ def stopped_at_commit(number: int) -> Iterator[None]:
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(statement)
         return [dict(zip(result.columns, line)) for line in result.fetchall()]
 

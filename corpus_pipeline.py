@@ -42,9 +42,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the runs of lines that the corpus had before, and drop the documents that had nothing else.
+    """Take out the runs of lines and long paragraphs that the corpus had before, and drop documents with nothing else.
 
-    The smallest id keeps a run. Null and empty texts pass, and repeated rows of one document do not strip each other.
+    The smallest id keeps them. Null and empty texts pass, and repeated rows of one document do not strip each other.
     """
     removed = spare_name(docs, "removed")
     untouched = F.size(removed) == 0

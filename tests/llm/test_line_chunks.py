@@ -1,5 +1,6 @@
 """Removing repeated runs of lines."""
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -33,8 +34,12 @@ def brute_force(texts: dict[int, str | None], chunking: Chunking = Chunking()) -
         kept = []
         for chunk in chunks_of(texts[doc_id], chunking):
             body = "\n".join(chunk).encode()
-            if body not in seen or len(chunk) < chunking.min_lines or not body.strip():
-                kept += chunk
+            stays = body not in seen or len(chunk) < chunking.min_lines or not body.strip()
+            for line in map(str.encode, chunk):
+                is_paragraph = chunking.paragraph_words is not None and len(line.split()) > chunking.paragraph_words
+                if stays and not (is_paragraph and line in seen):
+                    kept.append(line.decode())
+                seen.add(line)
             seen.add(body)
         results[doc_id] = "\n".join(kept)
     return results
@@ -62,6 +67,30 @@ def test_a_passage_is_found_however_far_it_is_shifted(spark, many_tasks, chunkin
         assert found[doc_id].count("shared") < 20 and set(own[doc_id]) <= set(found[doc_id].split("\n"))
 
 
+def test_a_paragraph_on_one_line_goes_only_if_it_has_over_fifty_words(spark):
+    long, short = " ".join(prose(51, 1)), "  " + " \t".join(prose(50, 2)) + " "
+    texts = [f"a\n{long}\nb\n{short}", f"{short}\nc\n{long}\nd", long, short, f"{long}."]
+    found = texts_of(remove_repeated_chunks(documents(spark, texts)))
+    assert found == {0: texts[0], 1: f"{short}\nc\nd", 2: "", 3: short, 4: texts[4]}
+    only_runs = remove_repeated_chunks(documents(spark, texts), Chunking(paragraph_words=None))
+    assert texts_of(only_runs) == dict(enumerate(texts))
+
+
+def test_removed_spans_do_not_overlap_and_no_line_leaves_the_corpus(spark, many_tasks):
+    draw = random.Random(0)
+    pool = [" ".join(prose(words, words)) for words in (0, 2, 5, 20, 50, 51, 60, 90)]
+    texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 30))) for _ in range(60)]
+    texts += ["\n".join(pool)] * 2
+    found = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == brute_force(dict(enumerate(texts)))
+    for doc_id, row in found.items():
+        gone = [span["first_line"] + step for span in row["removed"] for step in range(span["line_count"])]
+        left = [line for number, line in enumerate(texts[doc_id].split("\n"), 1) if number not in gone]
+        assert gone == sorted(set(gone)) and row["text"] == "\n".join(left)
+    assert {line for row in found.values() for line in row["text"].split("\n")} == set(pool)
+    assert found[len(texts) - 1]["text"] == ""
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_CHUNK_HASH", "length(body)")
     found = remove_repeated_chunks(documents(spark, ["a\nb", "c\nd", "c\nd", "A\nb"]))

@@ -3,6 +3,9 @@
 A rolling hash over the hashes of the last few lines is taken at every line end, and a chunk ends where that hash is
 a local minimum. Cuts thus depend only on the lines nearby: a passage is cut alike wherever it stands, and an edit
 disturbs only the chunks around it.
+
+Text that is not wrapped has a whole paragraph on one line, so a passage can be long and still span too few lines to
+hold a chunk. A line of many words therefore also counts as a chunk of its own, inside the one that it belongs to.
 """
 
 from dataclasses import dataclass
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.functions.sql import quoted
+from visitcast.functions.sql import literal, quoted
 from visitcast.operators.joins import SaltedGroups, join_large
 
 _LINES = r"split(text, '\n')"
@@ -19,14 +22,20 @@ _CHUNK_HASH = "xxhash64(body)"
 
 @dataclass(frozen=True)
 class Chunking:
-    """The rolling hash spans `window` lines. A chunk has at least `min_lines`, and 2 * min_lines - 1 on average."""
+    """The rolling hash spans `window` lines. A chunk has at least `min_lines`, and 2 * min_lines - 1 on average.
+
+    A line of over `paragraph_words` words is also a chunk by itself. With None, no single line is.
+    """
 
     window: int = 2
     min_lines: int = 2
+    paragraph_words: int | None = 50
 
     def __post_init__(self) -> None:
         if not 1 <= self.window < 64 or self.min_lines < 2:
             raise ValueError("the window must span 1 to 63 lines, and a chunk at least 2")
+        if self.paragraph_words is not None and self.paragraph_words < 0:
+            raise ValueError("a paragraph cannot have a negative number of words")
 
 
 def remove_repeated_chunks(
@@ -37,9 +46,10 @@ def remove_repeated_chunks(
     The first is the one with the smallest id, null lowest, and then the earliest line. A chunk goes only if its bytes
     equal that one's; hashes merely narrow the search. Chunks of nothing but white space stay.
 
-    `spans_column` is added or replaced: the (first_line, line_count) of each chunk taken out, counting from 1. Other
-    columns pass through. Null, empty and one-line texts stay as they are, and a text that loses every line becomes
-    empty. Rows with the same id and text are one document and get the same answer. Work is linear in a text's length.
+    `spans_column` is added or replaced: the (first_line, line_count) of each chunk taken out, counting from 1, in order
+    and without overlaps. Other columns pass through. Null and empty texts, and those of one short line, stay as they
+    are, and a text that loses every line becomes empty. Rows with the same id and text are one document and get the
+    same answer. Work is linear in a text's length.
     """
     others = [name for name in documents.columns if name.lower() not in ("text", spans_column.lower())]
     keyed = documents.select(
@@ -47,7 +57,8 @@ def remove_repeated_chunks(
         F.col("text").cast("string"),
         *(F.col(quoted(name)).alias(f"other_{number}") for number, name in enumerate(others) if name != "doc_id"),
     )
-    narrow = _chunks(keyed, _chunk_spans(chunking)).selectExpr("document", "span", f"{_CHUNK_HASH} AS hash")
+    chunks = _chunks(keyed, f"concat({_chunk_spans(chunking)}, {_paragraph_spans(chunking)})")
+    narrow = chunks.selectExpr("document", "span", f"{_CHUNK_HASH} AS hash")
     hashes = SaltedGroups(narrow, "hash", spread_by="document, span")
     suspects = _spans_by_document(hashes.attach(hashes.summary(occurrences="count(1)").where("occurrences > 1")))
 
@@ -55,6 +66,7 @@ def remove_repeated_chunks(
     bodies = SaltedGroups(candidates, "body", spread_by="document, span")
     firsts = bodies.summary(original="min(struct(document, span))")
     repeats = _spans_by_document(bodies.attach(firsts).where("struct(document, span) != original"))
+    repeats = repeats.withColumn("spans", F.expr(_outermost_spans()))
 
     results = {name: F.col(f"other_{number}") for number, name in enumerate(others)}
     results |= {"doc_id": F.col("document.doc_id"), "text": F.expr(f"if(spans IS NULL, text, {_text_without_spans()})")}
@@ -86,6 +98,25 @@ def _chunk_spans(chunking: Chunking) -> str:
     return f"if(size(lines) >= {least}, {_let('ends', ends, spans)}, array())"
 
 
+def _paragraph_spans(chunking: Chunking) -> str:
+    """The spans of those `lines` that are chunks by themselves."""
+    if chunking.paragraph_words is None:
+        return "array()"
+    many_words = literal(rf"^\s*+(?:\S++\s++){{{chunking.paragraph_words}}}\S")
+    return _single_lines(f"filter(sequence(1, array_size(lines)), line -> lines[line - 1] RLIKE {many_words})")
+
+
+def _single_lines(numbers: str) -> str:
+    return f"transform({numbers}, line -> struct(line AS first_line, 1 AS line_count))"
+
+
+def _outermost_spans() -> str:
+    """The `spans`, without the single lines that lie within a longer one."""
+    runs, singles = (f"filter(spans, span -> span.line_count {test})" for test in ("> 1", "= 1"))
+    covered = f"flatten(transform({runs}, run -> sequence(run.first_line, run.first_line + run.line_count - 1)))"
+    return f"sort_array(concat({runs}, {_single_lines(f'array_except({singles}.first_line, {covered})')}))"
+
+
 def _chunks(documents: DataFrame, spans: str) -> DataFrame:
     """(document, span, body) for the given spans of each text's `lines`."""
     body = r"array_join(slice(lines, span.first_line, span.line_count), '\n')"

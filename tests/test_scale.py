@@ -15,7 +15,7 @@ from visitcast.learning.linear import Problem
 from visitcast.operators import bloom, facets
 from visitcast.operators.features import SERVING_RULES, build_features
 from visitcast.operators.identity import exclude_visitors
-from visitcast.operators.journeys import Journey, summarise_visits
+from visitcast.operators.journeys import summarise_visits
 from visitcast.operators.sampling import stratified_split
 from visitcast.operators.scoring import score
 from visitcast.operators.sessionize import sessionize, sessionize_in_pieces
@@ -89,6 +89,13 @@ def test_session_rows_are_not_broadcast_however_small_spark_thinks_them(spark, t
     assert "Broadcast" not in plan_of(QUERIES[name](spark, tiny_dir))
 
 
+def test_preconversion_visits_shuffle_the_session_rows_once(spark, tiny_dir, many_tasks):
+    plan = plan_of(QUERIES["preconversion_sessions"](spark, tiny_dir))
+    # The other two shuffles find the converters and place their hours.
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (2, 3)
+    assert "LeftOuter" in plan and "Broadcast" not in plan
+
+
 def test_scoring_does_not_shuffle(spark, tiny_dir):
     plan = plan_of(score(read_table(spark, tiny_dir, "prediction_rows"), production_model(spark, tiny_dir)))
     assert "partitioning" not in plan and "Python" not in plan
@@ -97,7 +104,7 @@ def test_scoring_does_not_shuffle(spark, tiny_dir):
 def test_the_visits_of_one_visitor_are_spread_over_all_tasks(spark, many_tasks):
     start = epoch(date(2021, 4, 1))
     sessions = frame(spark, [session("kiosk", start + 900 * n, [hit(1)]) for n in range(2_000)], schemas.SESSIONS)
-    visits = summarise_visits(sessions, [facets.ENGAGEMENT], Journey())
+    visits = summarise_visits(sessions, [facets.ENGAGEMENT])
     per_task = [line["count"] for line in visits.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2_000 and len(per_task) == 8 and max(per_task) < 400
 

@@ -63,9 +63,24 @@ def before_conversion(steps: str) -> str:
     return f"if(visitid = conversion.visitid, {cut}, {steps})"
 
 
-def summarise_visits(sessions: DataFrame, facets: Sequence[Facet], journey: Journey) -> DataFrame:
-    """One row per visit of a journey, with the facets' `visit` columns."""
-    return _visits(sessions, journey_ends(sessions, journey, {}), facets)
+def summarise_visits(sessions: DataFrame, facets: Sequence[Facet], conversion: str = hits.ON_PAYMENT_PAGE) -> DataFrame:
+    """One row per visit up to the visitor's first conversion, with the facets' `visit` columns.
+
+    No lookback applies, so the ends of the journeys are not needed and the facets see only `conversion`. That is joined
+    just to the hours in which a converter was active from then on, and is null for all other rows.
+    """
+    point = {"conversion": conversion_tally(conversion)}
+    from_then_on = f"filter(hours, hour -> hour >= {hour_of('conversion.visitid')})"
+    converted_hours = (
+        _session_rows(sessions, tally_values(point))
+        .groupBy("clientid")
+        .agg(*named_columns({"hours": "collect_set(visit_hour)", **tally_merges(point)}))
+        .where("conversion IS NOT NULL")
+        .selectExpr("clientid", f"explode({from_then_on}) AS visit_hour", "conversion")
+    )
+    per_row = _session_rows(sessions, _merged(facet.row for facet in facets))
+    joined = join_large(per_row, converted_hours, "clientid", "visit_hour", how="left")
+    return _by_visit(joined.where("conversion IS NULL OR visitid <= conversion.visitid"), facets)
 
 
 def summarise_visitors(
@@ -116,14 +131,7 @@ def journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, Ta
     else:
         threshold = f"last_visitid - {journey.lookback_days * SECONDS_PER_DAY}"
     hourly = {"hour_ends": "collect_list(hour_end)", "hourly_lasts": f"collect_list({last_of_hour})"}
-    per_row = select_with_hits(
-        known_visitors(sessions),
-        "clientid",
-        "visitid",
-        f"{hour_of('visitid')} AS visit_hour",
-        f"{hits.first_position(hits.INTERACTIVE)} AS opening",
-        *named(tally_values(tallies)),
-    )
+    per_row = _session_rows(sessions, {"opening": hits.first_position(hits.INTERACTIVE), **tally_values(tallies)})
     return (
         per_row.groupBy("clientid", "visit_hour")
         .agg(*named_columns({"hour_end": "max(visitid)", "openings": "collect_set(opening)", **merges}))
@@ -150,19 +158,22 @@ def _visits(
         # The tallies only pass through, so they ride on the last hour alone.
         *named({name: f"if(hour_end >= last_visitid, {quoted(name)}, NULL)" for name in carried}),
     )
-    per_row = select_with_hits(
-        known_visitors(sessions),
-        "clientid",
-        "visitid",
-        f"{hour_of('visitid')} AS visit_hour",
-        *named(_merged(facet.row for facet in facets)),
-    )
-    joined = (
-        join_large(per_row, ends_by_hour, "clientid", "visit_hour")
-        .where("visitid BETWEEN visitid_threshold AND last_visitid")
-        .selectExpr("*", *named(_merged(facet.joined for facet in facets)))
-    )
-    keys = ["clientid", "visit_hour", "visitid", "last_visitid", "visitid_threshold"]
+    per_row = _session_rows(sessions, _merged(facet.row for facet in facets))
+    joined = join_large(per_row, ends_by_hour, "clientid", "visit_hour")
+    within = joined.where("visitid BETWEEN visitid_threshold AND last_visitid")
+    return _by_visit(within, facets, "last_visitid", "visitid_threshold")
+
+
+def _session_rows(sessions: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The rows of known visitors, reduced to their visit, its hour and the given values."""
+    hour = f"{hour_of('visitid')} AS visit_hour"
+    return select_with_hits(known_visitors(sessions), "clientid", "visitid", hour, *named(values))
+
+
+def _by_visit(rows: DataFrame, facets: Sequence[Facet], *visitor_columns: str) -> DataFrame:
+    """Aggregate rows that a join has placed by visitor and hour, which needs no further shuffle."""
+    joined = rows.selectExpr("*", *named(_merged(facet.joined for facet in facets)))
+    keys = ["clientid", "visit_hour", "visitid", *visitor_columns]
     measures = _merged(facet.visit for facet in facets)
     if tallied := _merged({"tallied": facet.tallied} for facet in facets if facet.tallied).get("tallied"):
         lines = f"explode(if({tallied} IS NULL, array(NULL), array(NULL, {tallied}))) AS tallied"

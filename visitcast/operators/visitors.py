@@ -35,9 +35,8 @@ _TOUCH_COLUMNS = {
 
 def preconversion_visits(sessions: DataFrame, conversion: str = hits.ON_PAYMENT_PAGE) -> DataFrame:
     """One row per visit with interactive hits before the visitor's first conversion, measured on those."""
-    journey = Journey(conversion, lookback_days=None)
     return (
-        summarise_visits(sessions, [facets.ENGAGEMENT, facets.VISIT_ATTRIBUTES], journey)
+        summarise_visits(sessions, [facets.ENGAGEMENT, facets.VISIT_ATTRIBUTES], conversion)
         .where("count_hit > 0")
         .selectExpr(
             "clientid",
@@ -64,7 +63,7 @@ def hit_traces(sessions: DataFrame, conversion: str = hits.ON_PAYMENT_PAGE) -> D
     """The pages, times and events of every pre-conversion visit, in hit order, rendered as text."""
     traced = Facet(visit={"traced_hits": "sum(array_size(kept_trail))"})
     return (
-        summarise_visits(sessions, [facets.TRACES, traced], Journey(conversion, lookback_days=None))
+        summarise_visits(sessions, [facets.TRACES, traced], conversion)
         .where("traced_hits > 0")
         .selectExpr("clientid", "visitid", *facets.TRACES.visit)
     )

@@ -1,6 +1,7 @@
 """Reports on the columns and rows of a feature table. '(not set)' counts as missing throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -76,15 +77,23 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def profile(rows: DataFrame, measures: Sequence[str], categories: Sequence[str], label: str = LABEL) -> DataFrame:
-    """The whole-table profile as (column_name, metric, metric_value), from one pass."""
-    is_measure = f"array_contains(array({literals(measures)}), column_name)"
-    lines = rows_of(
-        {"metric": literal(metric), "metric_value": f"double({quoted(column)})", "applies": applies}
-        for group, applies in ((_COMMON_METRICS, "true"), (_MEASURE_METRICS, is_measure))
-        for metric, column in group.items()
-    )
-    described = describe_counts(value_counts(rows, [*measures, *categories], label))
-    return described.selectExpr("column_name", lines).where("applies").drop("applies")
+    """The whole-table profile as (column_name, metric, metric_value).
+
+    Each column is read once. Only the measures' values are sorted, since categories have no median.
+    """
+    parts = []
+    if measures:
+        described = describe_counts(value_counts(rows, measures, label))
+        parts.append(_metric_lines(described, _COMMON_METRICS | _MEASURE_METRICS))
+    if categories:
+        counted = value_counts(rows, categories).groupBy("column_name").agg(*named_columns(COLUMN_COUNTS))
+        parts.append(_metric_lines(counted, _COMMON_METRICS))
+    return reduce(lambda left, right: left.union(right), parts)
+
+
+def _metric_lines(columns: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
+    lines = ({"metric": literal(name), "metric_value": f"double({quoted(value)})"} for name, value in metrics.items())
+    return columns.selectExpr("column_name", rows_of(lines))
 
 
 def approximate_profile(rows: DataFrame, measures: Sequence[str], others: Sequence[str]) -> DataFrame:

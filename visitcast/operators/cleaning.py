@@ -95,13 +95,34 @@ def impute_means(
 
 def most_frequent(rows: DataFrame, categories: Sequence[str], keep: int) -> dict[str, dict[str, int]]:
     """The `keep` most frequent values of each category with their counts. Ties go to the smaller value."""
-    found: dict[str, dict[str, int]] = {name: {} for name in categories}
+    return _top_counts(rows, categories, keep, "text IS NOT NULL")
+
+
+def usable_categories(
+    rows: DataFrame,
+    categories: Sequence[str],
+    missing_percent: float = MISSING_PERCENT_LIMIT,
+    category_limit: int = CATEGORY_LIMIT,
+) -> dict[str, dict[str | None, int]]:
+    """The categories that `screen_columns` keeps, each with the counts of all its values and of null, from one scan.
+
+    The most frequent value comes first, and the smaller of equally frequent ones.
+    """
+    return {
+        name: counts
+        for name, counts in _top_counts(rows, categories, category_limit, "row_count > 0").items()
+        if len(counts) < category_limit and 100 * counts.get(None, 0) <= missing_percent * sum(counts.values())
+    }
+
+
+def _top_counts(rows: DataFrame, categories: Sequence[str], keep: int, eligible: str) -> dict[str, dict]:
+    found: dict[str, dict] = {name: {} for name in categories}
     if not categories:
         return found
     # Spark applies a limit on a row number in each task before the shuffle.
     rank = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, text)"
-    counts = value_counts(rows, categories).where("text IS NOT NULL")
-    for line in counts.selectExpr("*", f"{rank} AS place").where(f"place <= {keep}").collect():
+    ranked = value_counts(rows, categories).where(eligible).selectExpr("*", f"{rank} AS place")
+    for line in sorted(ranked.where(f"place <= {keep}").collect(), key=lambda line: line.place):
         found[line.column_name][line.text] = line.row_count
     return found
 

@@ -115,12 +115,10 @@ def _measure_features(rows: DataFrame, summaries: Mapping[str, Summary], options
 
 
 def _dummy_features(rows: DataFrame, categories: Sequence[str], options: DesignOptions) -> dict[str, str]:
-    dropped = cleaning.dropped_columns(cleaning.screen_columns(rows, [], categories, options.missing_percent))
-    remaining = [name for name in categories if name not in dropped]
-    row_count = rows.count()
     features = {}
-    for name, frequent in cleaning.most_frequent(rows, remaining, options.frequent_values).items():
-        levels = {*frequent, cleaning.OTHER} if sum(frequent.values()) < row_count else set(frequent)
-        combined = cleaning.kept_or_other(name, list(frequent))
+    for name, counts in cleaning.usable_categories(rows, categories, options.missing_percent).items():
+        frequent = [value for value in counts if value is not None][: options.frequent_values]
+        levels = {*frequent, cleaning.OTHER} if len(frequent) < len(counts) else set(frequent)
+        combined = cleaning.kept_or_other(name, frequent)
         features |= {f"{name}_{level}": f"{combined} = {literal(level)}" for level in sorted(levels)[1:]}
     return features

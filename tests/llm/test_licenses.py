@@ -60,6 +60,21 @@ def test_each_template_is_told_from_its_relatives(template):
     assert [(find["license"], find["coverage"]) for find in found] == [(template.license, 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint main;", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1"]),
+        ('<a href="https://creativecommons.org/licenses/by-nc-sa/2.5/">terms</a>', ["CC-BY-NC-SA-2.5"]),
+        ("Under the Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Creative Commons Attribution 4.0 International", ["CC-BY-4.0"]),
+        ("An SPDX identifier names a license. Version 2.0 was written at MIT.", []),
+    ],
+)
+def test_tags_links_and_older_versions_are_found(text, licenses):
+    assert [find["license"] for find in finds(text)] == licenses
+
+
 def test_an_edited_license_is_found_each_time_in_a_very_long_text():
     edited = "\n# ".join(word for place, word in enumerate(MIT.upper().split()) if place % 12 != 2)
     filler = "é the software " + " ".join(prose(100_000, 0))

@@ -1,5 +1,6 @@
 """The wording of common public licenses and of their usual notices, under SPDX identifiers where there is one."""
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -78,9 +79,13 @@ _GNU = {
     "AGPL-3.0": ("{Affero}", "{3}"),
 }
 
-# The Creative Commons terms, and the six ways to combine them.
+# The Creative Commons terms, the six ways to combine them, and the versions that have all six.
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The licenses that are also known by the one-line tag of a source file.
+_TAGGED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "Unlicense", *_GNU)
 
 
 def _gnu_templates(name: str, kind: str, version: str) -> list[Template]:
@@ -92,13 +97,15 @@ def _gnu_templates(name: str, kind: str, version: str) -> list[Template]:
     return [Template(name, header), Template(name, f"licensed under the {title}, version {version}")]
 
 
-def _commons_templates(terms: str) -> list[Template]:
+def _commons_templates(terms: str, version: str) -> list[Template]:
     spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-    return [
-        Template(f"CC-{terms}-4.0", f"{{CC {terms} 4.0}}"),
-        Template(f"CC-{terms}-4.0", f"licensed under {{CC {terms} 4.0}}"),
-        Template(f"CC-{terms}-4.0", f"{{Creative Commons {spelled} 4.0}} International"),
-    ]
+    wordings = (
+        f"{{CC {terms} {version}}}",
+        f"licensed under {{CC {terms} {version}}}",
+        f"{{Creative Commons {spelled} {version}}}",
+        f"{{creativecommons.org/licenses/{terms}/{version}}}",
+    )
+    return [Template(f"CC-{terms}-{version}", wording) for wording in wordings]
 
 
 TEMPLATES = (
@@ -119,5 +126,6 @@ TEMPLATES = (
     Template("CC0-1.0", "{CC0 1.0}"),
     Template("All-Rights-Reserved", "{All rights reserved}"),
     *(template for name, marks in _GNU.items() for template in _gnu_templates(name, *marks)),
-    *(template for terms in _COMMONS for template in _commons_templates(terms)),
+    *(template for kind in product(_COMMONS, _COMMONS_VERSIONS) for template in _commons_templates(*kind)),
+    *(Template(name, f"{{SPDX-License-Identifier: {name}}}") for name in _TAGGED),
 )

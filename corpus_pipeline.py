@@ -3,8 +3,13 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the last one kept. All but the last return the columns
 of `docs`, whatever their names and with their nulls. The two classifiers learn from the labelled tables in `sf_dir`.
 Texts of any length are read whole, and an empty table gives an empty table.
+
+As a program, it stores every stage's result and the finished sequences, and resumes where an earlier run stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +18,11 @@ from visitcast.llm.corpus import TRAINING_SEQUENCES, VOCABULARY_FILE, for_text_w
 from visitcast.llm.languages import fit_language_filters, language_of
 from visitcast.llm.line_chunks import remove_repeated_chunks
 from visitcast.llm.near_duplicates import drop_near_duplicates
-from visitcast.llm.packing import pack
+from visitcast.llm.packing import assemble_sequences, pack
 from visitcast.llm.quality import fit_quality_model, quality_of
+from visitcast.llm.stages import StageResult, run_stages
 from visitcast.llm.texts import spare_name
+from visitcast.session import build_session
 from visitcast.sources.tables import materialise
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -84,3 +91,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in cleaning:
         docs = materialise(stage(spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+def build(
+    spark: SparkSession, sf_dir: str, output: str, padding_id: int = 0, redo_from: str | None = None
+) -> list[StageResult]:
+    """Store the result of each stage under `output`, and last the padded sequences. Finished stages are skipped."""
+
+    def assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+        return assemble_sequences(pieces, TRAINING_SEQUENCES, padding_id)
+
+    return run_stages(spark, [*STAGES, ("sequences", assemble)], sf_dir, output, redo_from)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("sf_dir", metavar="data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results; a run that stopped is resumed from it")
+    parser.add_argument("--padding-id", type=int, default=0)
+    parser.add_argument("--redo-from", metavar="STAGE", help="run this stage and all later ones again")
+    options = parser.parse_args(arguments)
+    for stage, rows_in, rows_out, path in build(build_session(), **vars(options)):
+        print(f"{stage}: {rows_in:,} rows in, {rows_out:,} out, at {path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -37,6 +37,14 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tiny_dir, tmp_path, mon
     assert [row.text for row in outputs[3].where(f"doc_id >= {PLANTED}").orderBy("doc_id").collect()] == [lines, line]
 
 
+def test_a_build_stores_sequences_with_every_packed_token(spark, tiny_dir, tmp_path):
+    results = corpus_pipeline.build(spark, tiny_dir, str(tmp_path))
+    *_, kept, pieces, sequences = (pq.read_table(result.path).to_pydict() for result in results)
+    assert set(pieces["doc_id"]) == set(kept["doc_id"]) and 0 < len(kept["doc_id"]) < results[0].rows_in
+    assert sum(sequences["n_tokens"]) == sum(pieces["length"]) and max(sequences["n_tokens"]) == 2048
+    assert corpus_pipeline.build(spark, tiny_dir, str(tmp_path)) == results
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, tiny_dir, name, stage):
     clean = {label["doc_id"] for label in stored(tiny_dir, "labels") if label["quality"] == 1}

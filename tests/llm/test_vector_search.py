@@ -36,7 +36,7 @@ def test_most_blocks_are_never_read_and_true_neighbours_survive():
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(50, 256))[draw.integers(50, size=4000)] + draw.normal(0, 0.5, (4000, 256))
     vectors *= draw.uniform(0.8, 1.25, (4000, 1))
-    scanner = BlockScanner(256, 16, 0.001, draw)
+    scanner = BlockScanner.draw(256, 16, 0.001, draw)
     candidates, scores = scanner.prepare(np.arange(4000), vectors), vectors[:100] @ vectors.T
     bars = np.sort(scores, axis=1)[:, -20]
     rows, columns, blocks_read = scanner.survivors(candidates.take(np.arange(100)), candidates, bars)

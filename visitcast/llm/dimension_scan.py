@@ -59,20 +59,26 @@ class Leaders:
         return Hits(np.nonzero(found)[0], self._ids[found], self._scores[found])
 
 
-class BlockScanner:
+class BlockScanner(NamedTuple):
     """A random rotation, and the tests that follow each block of its columns."""
 
-    def __init__(self, dimensions: int, block_width: int, significance: float, random: np.random.Generator) -> None:
+    rotation: np.ndarray
+    block_width: int
+    critical_shares: list[float]
+
+    @classmethod
+    def draw(
+        cls, dimensions: int, block_width: int, significance: float, random: np.random.Generator
+    ) -> "BlockScanner":
         """Each test wrongly drops a true neighbour with a probability of at most `significance`."""
         orthogonal, triangle = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
-        rotation = orthogonal * np.sign(np.diag(triangle))
-        self._rotation = np.pad(rotation, ((0, 0), (0, -dimensions % block_width)))
-        self.block_width = block_width
+        rotation = np.pad(orthogonal * np.sign(np.diag(triangle)), ((0, 0), (0, -dimensions % block_width)))
         seen = range(block_width, dimensions, block_width)
-        self.critical_shares = [_beta_quantile(d / 2, (dimensions - d) / 2, 1 - significance) for d in seen] + [1.0]
+        shares = [_beta_quantile(d / 2, (dimensions - d) / 2, 1 - significance) for d in seen]
+        return cls(rotation, block_width, [*shares, 1.0])
 
     def prepare(self, ids: np.ndarray, originals: np.ndarray) -> Vectors:
-        directions = (originals / np.linalg.norm(originals, axis=1, keepdims=True)) @ self._rotation
+        directions = (originals / np.linalg.norm(originals, axis=1, keepdims=True)) @ self.rotation
         blocks = directions.reshape(len(ids), -1, self.block_width).transpose(1, 0, 2)
         return Vectors(ids, originals, np.ascontiguousarray(blocks, np.float32))
 

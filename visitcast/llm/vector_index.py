@@ -69,7 +69,7 @@ def build_index(embeddings: DataFrame, design: IndexDesign = IndexDesign()) -> V
     vectors = usable_vectors(embeddings)
     lengths = vectors.groupBy(F.size("embedding").alias("dimensions")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), F.desc("dimensions")).first() or (1, 0)
-    scanner = BlockScanner(dimensions, design.block_width, design.significance, random)
+    scanner = BlockScanner.draw(dimensions, design.block_width, design.significance, random)
     if not count:
         return VectorIndex(small_frame(spark, [], _SEGMENTS), np.zeros((0, 1)), np.zeros(0), 1, scanner, np.zeros(0))
 

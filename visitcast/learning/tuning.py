@@ -7,15 +7,19 @@ from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visitcast.functions.sql import literals, quoted, total_of
+from visitcast.functions.sql import literals, quoted
 from visitcast.learning.folds import Folds, Mix, resampled_folds
 from visitcast.learning.labelled import Labelled
 from visitcast.learning.linear import LinearFit, Problem, TrainingSet
 from visitcast.learning.losses import squared_hinge_loss
 from visitcast.model import Model
-from visitcast.operators.evaluation import scorecard
+from visitcast.operators.batches import vector_matrix
+from visitcast.operators.evaluation import SCORES_PER_TASK, scorecard
+from visitcast.operators.ranking import task_count
 from visitcast.sources.tables import small_frame
 
 TUNING_METRICS = ("f1", "recall", "precision")
@@ -187,11 +191,22 @@ def _held_out_areas(folds: Folds, fits: Mapping[tuple[Mix, int], LinearFit]) ->
         for held_by in folds.held_out.T
     )
     # The intercept is left out, as it does not change the order of a fit's scores.
-    margin = total_of(
-        f"array({literals(fit.weights[name] for fit in fits.values())})[fit] * {quoted(name)}"
-        for name in folds.data.features
-    )
-    held_out = folds.rows.selectExpr("*", f"explode(array({fits_of_stratum})[stratum]) AS fit")
-    scored = held_out.selectExpr("fit", quoted(folds.data.label), f"{margin} AS prob")
+    weights = np.array([[fit.weights[name] for name in folds.data.features] for fit in fits.values()])
+    is_scored_by = folds.held_out[[fold for _, fold in fits]].T
+
+    @F.arrow_udf("array<double>")
+    def margins(strata: pa.Array, vectors: pa.Array) -> pa.Array:
+        rows, places = is_scored_by[strata.to_numpy()].nonzero()
+        starts = np.searchsorted(rows, np.arange(len(strata) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, (vector_matrix(vectors)[rows] * weights[places]).sum(axis=1))
+
+    # Every mix scores every row, so the rows are dealt out by the number of scores that they will become.
+    scores = sum(int(folds.sizes @ folds.held_out[fold]) for _, fold in fits)
+    tasks = task_count(folds.rows.sparkSession, scores, SCORES_PER_TASK)
+    real = folds.rows.where(f"stratum IN ({literals(np.flatnonzero(folds.held_out.any(axis=0)))})")
+    vector = F.array(*map(quoted, folds.data.features)).cast("array<double>")
+    dealt = real.repartition(tasks, F.monotonically_increasing_id()).withColumn("_margins", margins("stratum", vector))
+    held_out = dealt.selectExpr("*", f"posexplode(array({fits_of_stratum})[stratum]) AS (_place, fit)")
+    scored = held_out.selectExpr("fit", quoted(folds.data.label), "_margins[_place] AS prob")
     areas = dict(scorecard(scored, by="fit", label=folds.data.label).select("fit", "roc_auc").collect())
     return {key: areas.get(place) for place, key in enumerate(fits)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from visitcast.columns import LABEL
 from visitcast.functions.metrics import CONFUSION_COUNTS, METRICS, metrics, ratio
 from visitcast.functions.sql import literal, literals, named, named_columns, quoted, rows_of
-from visitcast.operators.ranking import with_running_totals
+from visitcast.operators.ranking import running_totals_of_slices, task_count
 
 # One threshold for all models, or model name -> its own.
 Threshold = float | Mapping[str, float]
@@ -20,6 +20,10 @@ Threshold = float | Mapping[str, float]
 # Each class's scores are stood in for by this many quantiles, which puts the area within 0.002.
 _QUANTILE_POINTS = 1_000
 
+SCORES_PER_TASK = 1_000_000
+
+_CLASS_SUMS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
+
 # Over scores in falling order: every negative is beaten by the positives above it and ties with those beside it.
 _ROC_AREA = "try_divide(sum(negatives * (tp_so_far - positives / 2)), double(sum(positives)) * sum(negatives))"
 
@@ -31,7 +35,7 @@ def _outcomes(scored: DataFrame, by: str, label: str) -> DataFrame:
 
 
 def _summed(outcomes: DataFrame, *keys: str) -> DataFrame:
-    return outcomes.groupBy(*keys).agg(*named_columns({"positives": "sum(positives)", "negatives": "sum(negatives)"}))
+    return outcomes.groupBy(*keys).agg(*named_columns(_CLASS_SUMS))
 
 
 def _confusion_at(threshold: Threshold, by: str) -> dict[str, str]:
@@ -49,9 +53,23 @@ def _confusion_at(threshold: Threshold, by: str) -> dict[str, str]:
 
 
 def _ranked_scores(scored: DataFrame, by: str, label: str) -> DataFrame:
-    """One row per model and distinct score with running totals from the highest score down."""
-    counts = _summed(_outcomes(scored, by, label), by, "prob")
-    return with_running_totals(counts, [by], [F.desc("prob")], {"points": "1", "tp": "positives", "fp": "negatives"})
+    """One row per model and distinct score with running totals from the highest score down.
+
+    Most scores are distinct, so summing them where they are read would hold all of a task's scores in memory. They
+    are dealt to tasks of bounded size first. Equal scores from different sources meet only after each source's are
+    summed, so a very common score does not crowd one task.
+    """
+    tasks, falling = task_count(scored.sparkSession, scored.count(), SCORES_PER_TASK), F.desc("prob")
+    outcomes = _outcomes(scored, by, label).withColumn("_source", F.spark_partition_id())
+    counts = (
+        _summed(outcomes.repartition(tasks, by, "prob", "_source"), by, "prob", "_source")
+        .drop("_source")
+        .repartitionByRange(tasks, by, falling)
+        .withColumn("slice", F.spark_partition_id())
+        .groupBy(by, "prob")
+        .agg(*named_columns({**_CLASS_SUMS, "slice": "min(slice)"}))
+    )
+    return running_totals_of_slices(counts, [by], [falling], {"points": "1", "tp": "positives", "fp": "negatives"})
 
 
 def confusion_counts(scored: DataFrame, threshold: float, by: str = "model_name", label: str = LABEL) -> DataFrame:

@@ -15,8 +15,16 @@ from visitcast.functions.text import decimal_number
 from visitcast.functions.times import days_between, shard_day
 from visitcast.operators import facets
 from visitcast.operators.hits import INTERACTIONS, Tally, flag_tally, known_visitors, rows_with_hit
-from visitcast.operators.joins import SaltedGroups
-from visitcast.operators.journeys import Journey, summarise_visitors
+from visitcast.operators.journeys import (
+    Facet,
+    Journey,
+    Targets,
+    hour_of,
+    summarise_large_visitors,
+    summarise_small_visitors,
+    summarise_visitors,
+)
+from visitcast.operators.ranking import task_count
 from visitcast.operators.visitors import with_touch_columns
 from visitcast.sources.schemas import BEHAVIOUR_TYPES, HISTORY_TYPES
 from visitcast.sources.tables import materialise
@@ -62,6 +70,11 @@ ACCOUNT_FLAGS = {
 # The rules that give every column the production model reads.
 SERVING_RULES = FeatureRules(flags=ACCOUNT_FLAGS, purchase_history=True)
 
+# A visitor with more session rows than this, such as a shared kiosk, is never brought together in one task.
+SMALL_VISITOR_ROWS = 1_000
+# The session rows that one task summarises, each counted once for every window that it may be copied to.
+_COPIES_PER_TASK = 200_000
+
 # The lowest visit number of each day the visitor came. That is at most one entry per calendar day, and
 # enough to date the previous visit once the latest visit number is known, without another scan.
 _VISIT_CALENDAR = Tally(
@@ -87,30 +100,58 @@ def build_features(sessions: DataFrame, window: RunWindow, rules: FeatureRules =
     The label looks at every scanned hit, while the behaviour stops at the conversion point. A visitor
     without an interactive hit before that point has nothing to learn from and gets no row.
     """
-    features = _visitor_features(_scanned(sessions, window, rules), window.is_targeted, window.lookback_days, rules)
+    scanned, journey = _scanned(sessions, window, rules), Journey(rules.conversion, window.lookback_days)
+    visitors = summarise_visitors(scanned, _facets(rules), journey, _tallies(rules), window.is_targeted)
+    features = with_touch_columns(visitors).selectExpr(*_feature_columns(rules))
     return features.selectExpr("*", f"{literal(window.target_date)} AS target_date")
 
 
+def build_bulk_features(sessions: DataFrame, window: RunWindow, rules: FeatureRules = FeatureRules()) -> DataFrame:
+    """What `build_features` gives, with less shuffled. The price is a job, run at once, that sizes the visitors."""
+    day = literal(window.target_date)
+    targets = Targets(f"if({window.is_targeted}, array({day}), NULL)", day, day)
+    return _features_by_size(known_visitors(_scanned(sessions, window, rules)), targets, 1, window.lookback_days, rules)
+
+
 def build_daily_features(
     sessions: DataFrame, days: Sequence[date], lookback_days: int, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
-    """What `build_features` gives for the daily window of each of `days`, from one pass over their shards.
+    """What `build_features` gives for the daily window of each of `days`, from scans that all the days share.
 
-    A session row is copied only to the windows that scan it and have its visitor in their cohort. Each pair of day
-    and visitor then counts as a visitor of its own.
+    A session row is copied only to the windows that scan it and have its visitor in their cohort.
     """
     span = RunWindow(min(days), max(days) + timedelta(1), lookback_days)
     rows = known_visitors(_scanned(sessions, span, rules)).selectExpr("*", f"{shard_day('table_suffix')} AS shard")
-    visitors = SaltedGroups(rows.drop("customdimensions"), "clientid", spread_by="visitid")
-    seen_on = "array_union(collect_set(shard), collect_set(shard - 1))"
-    members = visitors.summary(days=f"array_intersect({seen_on}, array({literals(days)}))").where("size(days) > 0")
-    scanning = F.expr(f"filter(days, day -> shard BETWEEN day - {lookback_days} AND day + 1)")
-    copies = materialise(visitors.attach(members).withColumn("days", scanning)).withColumn("day", F.explode("days"))
+    cohort_dates = f"filter(array(shard - 1, shard), day -> day IN ({literals(days)}))"
+    targets = Targets(cohort_dates, "shard - 1", f"shard + {lookback_days}")
+    return _features_by_size(rows, targets, min(len(days), lookback_days + 2), lookback_days, rules)
 
-    paired = copies.withColumn("clientid", F.expr("string(day) || clientid"))
-    features = _visitor_features(paired, "shard >= day", lookback_days, rules)
-    day, visitor = F.expr("date(left(clientid, 10))"), F.expr("substr(clientid, 11)")
-    return features.withColumns({"clientid": visitor, "target_date": day})
+
+def _features_by_size(
+    rows: DataFrame, targets: Targets, windows_per_row: int, lookback_days: int, rules: FeatureRules
+) -> DataFrame:
+    """The features of all the targets' windows. Small visitors are summarised whole, and large ones hour by hour."""
+    # A row puts its visitor into two cohorts at most. All small visitors share the line without an id.
+    loads = materialise(
+        rows.groupBy("clientid")
+        .agg(F.expr("count(*) AS size"))
+        .groupBy(F.expr(f"if(size > {SMALL_VISITOR_ROWS}, clientid, NULL) AS clientid"))
+        .agg(F.expr(f"sum(size * least(2 * size, {windows_per_row})) AS copies"))
+    )
+    copies = dict(loads.groupBy(F.expr("if(clientid IS NULL, 'small', 'large')")).sum("copies").collect())
+    tasks = {size: task_count(rows.sparkSession, count, _COPIES_PER_TASK) for size, count in copies.items()}
+    wanted = (_facets(rules), Journey(rules.conversion, lookback_days), _tallies(rules), targets)
+    columns = [*_feature_columns(rules), "target_date"]
+
+    small = rows.join(loads, "clientid", "left_anti") if "large" in tasks else rows
+    visitors = summarise_small_visitors(small, *wanted, tasks.get("small", 1))
+    features = with_touch_columns(visitors, spread=False).selectExpr(*columns)
+    if "large" not in tasks:
+        return features
+    large = rows.join(loads, "clientid", "left_semi")
+    hot_hours = large.groupBy("clientid", F.expr(hour_of("visitid"))).count().where(F.col("count") > _COPIES_PER_TASK)
+    visitors = summarise_large_visitors(large, *wanted, tasks["large"] if hot_hours.isEmpty() else None)
+    return features.unionByName(with_touch_columns(visitors).selectExpr(*columns))
 
 
 def _scanned(sessions: DataFrame, window: RunWindow, rules: FeatureRules) -> DataFrame:
@@ -118,23 +159,19 @@ def _scanned(sessions: DataFrame, window: RunWindow, rules: FeatureRules) -> Dat
     return scanned if rules.brand is None else rows_with_hit(scanned, hits.shows_brand(rules.brand))
 
 
-def _visitor_features(scanned: DataFrame, cohort: str, lookback_days: int, rules: FeatureRules) -> DataFrame:
+def _facets(rules: FeatureRules) -> list[Facet]:
     parts = [facets.ENGAGEMENT, facets.LAST_VISIT_ATTRIBUTES, facets.FREQUENCY, facets.touches(rules.single_touch)]
-    columns = ["clientid", *BEHAVIOUR_TYPES]
-    if rules.purchase_history:
-        parts.append(facets.PURCHASES)
-        columns.extend(HISTORY_TYPES)
+    return [*parts, facets.PURCHASES] if rules.purchase_history else parts
+
 
-    flags = {**rules.flags, rules.label_column: hits.any_of(rules.positive_terms)}
+def _tallies(rules: FeatureRules) -> dict[str, Tally]:
     # Flags travel under numbered names, so that a shop's names cannot clash with working columns.
-    carried_as = {name: f"flag_{number}" for number, name in enumerate(flags)}
-    tallies = {
-        "num_interactions": INTERACTIONS,
-        "visit_calendar": _VISIT_CALENDAR,
-        **{carried_as[name]: flag_tally(rule) for name, rule in flags.items()},
-    }
-
-    visitors = summarise_visitors(scanned, parts, Journey(rules.conversion, lookback_days), tallies, cohort)
-    return with_touch_columns(visitors).selectExpr(
-        *named({name: _DERIVED.get(name, quoted(name)) for name in columns}), *named(carried_as)
-    )
+    flags = [*rules.flags.values(), hits.any_of(rules.positive_terms)]
+    numbered = {f"flag_{number}": flag_tally(rule) for number, rule in enumerate(flags)}
+    return {"num_interactions": INTERACTIONS, "visit_calendar": _VISIT_CALENDAR, **numbered}
+
+
+def _feature_columns(rules: FeatureRules) -> list[str]:
+    columns = ["clientid", *BEHAVIOUR_TYPES, *(HISTORY_TYPES if rules.purchase_history else ())]
+    flags = {name: f"flag_{number}" for number, name in enumerate([*rules.flags, rules.label_column])}
+    return named({name: _DERIVED.get(name, quoted(name)) for name in columns} | flags)

@@ -44,6 +44,10 @@ class Tally:
     value: str
     merge: str
 
+    def over(self, column: str, window: str) -> str:
+        """The merge of a column as a window function, given its `OVER` clause."""
+        return self.merge.replace("({})", f"({quoted(column)}) {window}")
+
 
 INTERACTIONS = Tally(hits.count_hits("hit.isinteraction IS NOT NULL"), "sum({})")
 

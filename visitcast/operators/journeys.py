@@ -9,12 +9,15 @@ shared kiosk, can hold a large part of the table. So no step gathers a visitor's
 3. The rest is aggregated by visit, without another shuffle, and then by visitor.
 
 What is measured on the way is declared as `Facet`s, and any number of them share those two scans.
+
+Visitors who are known to have few rows can do with one shuffle instead: see `summarise_small_visitors`.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitcast.functions import hits
 from visitcast.functions.sql import named, named_columns, quoted
@@ -57,6 +60,22 @@ class Facet:
     tallied: str | None = None
 
 
+@dataclass(frozen=True)
+class Targets:
+    """Which windows a session row belongs to, as expressions for their target dates.
+
+    The row puts its visitor into the cohorts of the array `cohort_dates`, and is scanned by the windows from
+    `first_date` to `last_date`.
+    """
+
+    cohort_dates: str
+    first_date: str
+    last_date: str
+
+
+_IN_COHORT = Tally("array_contains(cohort_dates, target_date)", "max({})")
+
+
 def before_conversion(steps: str) -> str:
     """For `Facet.joined`: the elements of an array of hits whose hitnumber is before the conversion."""
     cut = f"filter({steps}, step -> step.hitnumber < conversion.hitnumber)"
@@ -100,14 +119,67 @@ def summarise_visitors(
     ends = journey_ends(sessions, journey, tallies | membership)
     if cohort:
         ends = ends.where("in_cohort")
-    carried = {name: f"first({quoted(name)}, true)" for name in tallies}
-    facets = [*facets, Facet(visit=carried, visitor=carried)]
-    both_ends = {"last_visitid": "max(last_visitid)", "visitid_threshold": "max(visitid_threshold)"}
-    return (
-        _visits(sessions, ends, facets, carried)
-        .groupBy("clientid")
-        .agg(*named_columns(both_ends | _merged(facet.visitor for facet in facets)))
+    facets = [*facets, _carrying(tallies)]
+    within = _within_journeys(_session_rows(sessions, _merged(facet.row for facet in facets)), ends, tallies)
+    return _by_visitor(within, facets)
+
+
+def summarise_large_visitors(
+    sessions: DataFrame,
+    facets: Sequence[Facet],
+    journey: Journey,
+    tallies: Mapping[str, Tally],
+    targets: Targets,
+    tasks: int | None,
+) -> DataFrame:
+    """What `summarise_visitors` gives for the cohort of each `target_date`, for visitors of any size.
+
+    The full rows are shuffled once, by visitor and hour, and only the join copies them to their windows. Without a
+    number of `tasks` for that, Spark chooses one and can split a hot hour.
+    """
+    copies = (
+        _session_rows(sessions, _end_values(journey, tallies) | asdict(targets))
+        .withColumn("target_date", F.expr("explode(sequence(first_date, last_date))"))
+        .withColumn("in_cohort", F.expr(_IN_COHORT.value))
     )
+    ends = _ends(copies, journey, {**tallies, "in_cohort": _IN_COHORT}, "target_date").where("in_cohort")
+    facets = [*facets, _carrying(tallies)]
+    rows = _session_rows(sessions, _merged(facet.row for facet in facets) | asdict(targets))
+    placed = rows.repartition(tasks, "clientid", "visit_hour") if tasks else rows
+    within = _within_journeys(placed, ends, tallies, "target_date")
+    return _by_visitor(within.where("target_date BETWEEN first_date AND last_date"), facets, "target_date")
+
+
+def summarise_small_visitors(
+    sessions: DataFrame,
+    facets: Sequence[Facet],
+    journey: Journey,
+    tallies: Mapping[str, Tally],
+    targets: Targets,
+    tasks: int,
+) -> DataFrame:
+    """What `summarise_visitors` gives for the cohort of each `target_date`, from one shuffle however many there are.
+
+    Each visitor is brought together in one of the `tasks`, so none may have very many rows. Only there are the rows
+    copied to their windows. The journey must have a lookback.
+    """
+    in_window = "OVER (PARTITION BY clientid, target_date)"
+    facets, merged = [*facets, _carrying(tallies)], _with_conversion(journey, tallies)
+    scanning = "filter(array_distinct(flatten(cohort_dates)), day -> day BETWEEN first_date AND last_date)"
+    unconverted = "if(conversion IS NULL OR opening < conversion, visitid, NULL)"
+    within = (
+        _session_rows(sessions, _merged([_end_values(journey, tallies), asdict(targets), *(f.row for f in facets)]))
+        .repartition(tasks, "clientid")
+        .withColumn("cohort_dates", F.expr("collect_set(cohort_dates) OVER (PARTITION BY clientid)"))
+        .withColumn("target_date", F.expr(f"explode({scanning})"))
+        .withColumns({name: F.expr(tally.over(name, in_window)) for name, tally in merged.items()})
+        .withColumn("last_visitid", F.expr(f"max(if(opening IS NULL, NULL, {unconverted})) {in_window}"))
+        .withColumn("visitid_threshold", F.expr(f"last_visitid - {journey.lookback_days * SECONDS_PER_DAY}"))
+        .where("visitid BETWEEN visitid_threshold AND last_visitid")
+        .withColumns({name: F.expr(f"if(visitid = last_visitid, {quoted(name)}, NULL)") for name in tallies})
+        .withColumn("in_first_hour", F.expr(f"visit_hour = min(visit_hour) {in_window}"))
+    )
+    return _by_visitor(within, facets, "target_date")
 
 
 def hour_of(visitid: str) -> str:
@@ -122,8 +194,19 @@ def journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, Ta
     conversion is a candidate for the journey's end, and the last candidate up to the visitor's conversion
     wins. The lists are bounded by the calendar: an hour has 3,600 visit ids, and a year 8,760 hours.
     """
-    tallies = {**tallies, "conversion": conversion_tally(journey.conversion)}
-    merges = tally_merges(tallies)
+    return _ends(_session_rows(sessions, _end_values(journey, tallies)), journey, tallies)
+
+
+def _with_conversion(journey: Journey, tallies: Mapping[str, Tally]) -> dict[str, Tally]:
+    return {**tallies, "conversion": conversion_tally(journey.conversion)}
+
+
+def _end_values(journey: Journey, tallies: Mapping[str, Tally]) -> dict[str, str]:
+    return {"opening": hits.first_position(hits.INTERACTIVE), **tally_values(_with_conversion(journey, tallies))}
+
+
+def _ends(per_row: DataFrame, journey: Journey, tallies: Mapping[str, Tally], *further_keys: str) -> DataFrame:
+    merges = tally_merges(_with_conversion(journey, tallies))
     last_of_hour = "array_max(filter(openings, start -> conversion IS NULL OR start < conversion)).visitid"
     last_of_all = "array_max(filter(hourly_lasts, id -> conversion IS NULL OR id <= conversion.visitid))"
     if journey.lookback_days is None:
@@ -131,11 +214,10 @@ def journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, Ta
     else:
         threshold = f"last_visitid - {journey.lookback_days * SECONDS_PER_DAY}"
     hourly = {"hour_ends": "collect_list(hour_end)", "hourly_lasts": f"collect_list({last_of_hour})"}
-    per_row = _session_rows(sessions, {"opening": hits.first_position(hits.INTERACTIVE), **tally_values(tallies)})
     return (
-        per_row.groupBy("clientid", "visit_hour")
+        per_row.groupBy("clientid", *further_keys, "visit_hour")
         .agg(*named_columns({"hour_end": "max(visitid)", "openings": "collect_set(opening)", **merges}))
-        .groupBy("clientid")
+        .groupBy("clientid", *further_keys)
         .agg(*named_columns(hourly | merges))
         .selectExpr("*", f"{last_of_all} AS last_visitid")
         .where("last_visitid IS NOT NULL")
@@ -143,13 +225,17 @@ def journey_ends(sessions: DataFrame, journey: Journey, tallies: Mapping[str, Ta
     )
 
 
-def _visits(
-    sessions: DataFrame, ends: DataFrame, facets: Sequence[Facet], carried: Iterable[str] = ()
-) -> DataFrame:
+def _carrying(tallies: Iterable[str]) -> Facet:
+    carried = {name: f"first({quoted(name)}, true)" for name in tallies}
+    return Facet(visit=carried, visitor=carried)
+
+
+def _within_journeys(per_row: DataFrame, ends: DataFrame, carried: Iterable[str], *further_keys: str) -> DataFrame:
     in_journey = f"id -> id >= visitid_threshold AND {hour_of('id')} <= {hour_of('last_visitid')}"
     hours = ends.selectExpr("*", f"posexplode(sort_array(filter(hour_ends, {in_journey}))) AS (place, hour_end)")
     ends_by_hour = hours.selectExpr(
         "clientid",
+        *further_keys,
         f"{hour_of('hour_end')} AS visit_hour",
         "conversion",
         "last_visitid",
@@ -158,10 +244,8 @@ def _visits(
         # The tallies only pass through, so they ride on the last hour alone.
         *named({name: f"if(hour_end >= last_visitid, {quoted(name)}, NULL)" for name in carried}),
     )
-    per_row = _session_rows(sessions, _merged(facet.row for facet in facets))
     joined = join_large(per_row, ends_by_hour, "clientid", "visit_hour")
-    within = joined.where("visitid BETWEEN visitid_threshold AND last_visitid")
-    return _by_visit(within, facets, "last_visitid", "visitid_threshold")
+    return joined.where("visitid BETWEEN visitid_threshold AND last_visitid")
 
 
 def _session_rows(sessions: DataFrame, values: Mapping[str, str]) -> DataFrame:
@@ -183,6 +267,13 @@ def _by_visit(rows: DataFrame, facets: Sequence[Facet], *visitor_columns: str) -
     return joined.groupBy(*keys).agg(*named_columns(measures))
 
 
+def _by_visitor(rows: DataFrame, facets: Sequence[Facet], *further_keys: str) -> DataFrame:
+    both_ends = {"last_visitid": "max(last_visitid)", "visitid_threshold": "max(visitid_threshold)"}
+    visits = _by_visit(rows, facets, *further_keys, *both_ends)
+    measures = both_ends | _merged(facet.visitor for facet in facets)
+    return visits.groupBy("clientid", *further_keys).agg(*named_columns(measures))
+
+
 def _merged(levels: Iterable[Mapping[str, str]]) -> dict[str, str]:
     merged: dict[str, str] = {}
     for level in levels:

@@ -143,16 +143,19 @@ def previous_visits(sessions: DataFrame, journey: Journey = Journey()) -> DataFr
     )
 
 
-def with_touch_columns(visitors: DataFrame) -> DataFrame:
+def with_touch_columns(visitors: DataFrame, spread: bool = True) -> DataFrame:
     """Spell out a touches facet: one row for each earliest touch with each latest touch.
 
     Only distinct touches are paired in the visitor's task. A pair that comes very often is repeated by many tasks.
+    Where every visitor has few rows, `spread` may be turned off to save that shuffle.
     """
     pairs = (
         visitors.selectExpr("* EXCEPT (earliest_touches)", "explode_outer(earliest_touches) AS earliest")
         .selectExpr("* EXCEPT (latest_touches)", "explode_outer(latest_touches) AS latest")
         .selectExpr("* EXCEPT (earliest, latest)", *named(_TOUCH_COLUMNS), "earliest.times * latest.times AS pairs")
     )
+    if not spread:
+        return pairs.selectExpr("*", "explode(sequence(0L, pairs - 1)) AS pair")
     return one_row_per_copy(pairs, "pairs", "pair", read_once=True)
 
 

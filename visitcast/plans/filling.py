@@ -1,13 +1,13 @@
 """Filling the training, back-test, daily and monthly feature tables from the session table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.operators.features import build_daily_features, build_features
+from visitcast.operators.features import build_bulk_features, build_daily_features, build_features
 from visitcast.operators.identity import narrowed_to_cohort
 from visitcast.parallel import run_concurrently
 from visitcast.settings import Settings
@@ -85,15 +85,18 @@ def backfill(
     pending = [window for day, window in sorted(windows.items()) if refill or table.stamp(day) != str(window.end)]
 
     def fill(window: RunWindow) -> None:
-        table.replace(_features(spark, settings, window), [window.target_date], stamp=str(window.end))
+        features = _features(spark, settings, window, build_bulk_features)
+        table.replace(features, [window.target_date], stamp=str(window.end))
 
     run_concurrently(spark, fill, pending)
     return table.read(windows)
 
 
-def _features(spark: SparkSession, settings: Settings, window: RunWindow) -> DataFrame:
+def _features(
+    spark: SparkSession, settings: Settings, window: RunWindow, build: Callable[..., DataFrame] = build_features
+) -> DataFrame:
     log.info("building features for the visitors of %s to %s", window.target_date, window.end)
-    return build_features(shop_sessions(spark, settings), window, settings.rules)
+    return build(shop_sessions(spark, settings), window, settings.rules)
 
 
 def _fill(spark: SparkSession, settings: Settings, window: RunWindow, path: str, reuse: bool) -> DataFrame:

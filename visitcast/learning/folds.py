@@ -74,7 +74,7 @@ def resampled_folds(data: Labelled, mixes: Sequence[Mix], count: int = 5, seed:
     one. One more pool holds all rows. The mixes share their rows: each takes the first so many of a pool's
     synthetic converters, and of its non-converters in a drawn order.
     """
-    label, dealt = quoted(data.label), _dealt(data, count, seed)
+    label, dealt = quoted(data.label), materialise(_dealt(data, count, seed))
     dealt = dealt.selectExpr("*", f"{draw(seed, 'thinning', 'draw')} AS thinning")
     in_each_own_pool = f"explode(array_remove(sequence(0, {count}), part))"
 

@@ -90,25 +90,29 @@ class TrainingSet(Blocks):
 
     def _fit_together(self, problems: Sequence[Problem], loss: Loss, tolerance: float) -> Iterator[LinearFit]:
         unknowns = [self._unknowns(problem) for problem in problems]
+        shares = [np.array(problem.stratum_weights, float) for problem in problems]
 
         def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Derivatives]:
+            # Penalties are added later, so problems that differ only in those and stand at one point are measured once.
+            points = {place: (unknowns[place], shares[place].tobytes(), at.tobytes()) for place, at in trials.items()}
             alike = defaultdict(list)
-            for place in trials:
-                alike[unknowns[place]].append(place)
+            for place in {point: place for place, point in points.items()}.values():
+                alike[unknowns[place], (shares[place] != 0).tobytes()].append(place)
             groups = [
                 (
                     self.columns_of(names),
                     np.array([trials[place] for place in places]),
-                    np.array([problems[place].stratum_weights for place in places], float).T.copy(),
+                    *np.unique(np.column_stack([shares[place] for place in places]), axis=0, return_inverse=True),
                 )
-                for names, places in alike.items()
+                for (names, _), places in alike.items()
             ]
             totals = self.total(lambda block: [_derivatives(block, *group, loss) for group in groups])
-            return {
-                place: derivatives
-                for (names, places), total in zip(alike.items(), totals)
+            found = {
+                points[place]: derivatives
+                for ((names, _), places), total in zip(alike.items(), totals)
                 for place, derivatives in zip(places, _unpack(total, len(names)))
             }
+            return {place: found[point] for place, point in points.items()}
 
         descents = run_together([_descend(*pair, tolerance) for pair in zip(problems, unknowns)], evaluate)
         for problem, names, descent in zip(problems, unknowns, descents):
@@ -144,24 +148,33 @@ def _chunks(block: np.ndarray, width: int) -> list[np.ndarray]:
 
 
 def _derivatives(
-    block: np.ndarray, columns: Sequence[int], weights: np.ndarray, stratum_weights: np.ndarray, loss: Loss
+    block: np.ndarray, columns: Sequence[int], weights: np.ndarray, shares: np.ndarray, kinds: np.ndarray, loss: Loss
 ) -> np.ndarray:
-    """One line per model, given as a row of `weights`: its loss, gradient and upper Hessian triangle."""
+    """One line per model, given as a row of `weights`: its loss, gradient and upper Hessian triangle.
+
+    `shares[kinds[stratum]]` is what a row weighs in each model. Rows that weigh nothing in any are passed over.
+    """
     models, size = weights.shape
-    upper = np.triu_indices(size)
-    share_products = models > size
-    total = np.zeros((models, 1 + size + len(upper[0])))
-    for chunk in _chunks(block, max(models, len(upper[0])) if share_products else size):
-        signed, row_weights = chunk[:, columns] * chunk[:, 1:2], stratum_weights[chunk[:, 0].astype(int)]
-        value, slope, curvature = (part * row_weights for part in loss(signed @ weights.T))
-        if share_products:
-            hessians = curvature.T @ (signed[:, upper[0]] * signed[:, upper[1]])
-        else:
-            hessians = np.array([((signed.T * bend) @ signed)[upper] for bend in curvature.T])
-        total += np.column_stack([value.sum(axis=0), slope.T @ signed, hessians])
+    row_kinds = kinds.ravel()[block[:, 0].astype(int)]
+    total = np.zeros((models, 1 + size + size * (size + 1) // 2))
+    for kind in np.flatnonzero(shares.any(axis=1)):
+        if len(rows := block[row_kinds == kind]):
+            chunks = _chunks(rows[:, columns] * rows[:, 1:2], max(models, size))
+            total += shares[kind][:, None] * sum(_unweighted(chunk.T.copy(), weights, loss) for chunk in chunks)
     return total
 
 
+def _unweighted(signed: np.ndarray, weights: np.ndarray, loss: Loss) -> np.ndarray:
+    """The lines of `_derivatives` for rows of weight 1, given as columns and multiplied by their label's sign."""
+    models, size = weights.shape
+    value, slope, curvature = loss(weights @ signed)
+    if 2 * models > size:
+        hessians = np.hstack([curvature @ (signed[first:] * signed[first]).T for first in range(size)])
+    else:
+        hessians = np.array([(signed * bend) @ signed.T for bend in curvature])[:, np.tri(size, dtype=bool).T]
+    return np.column_stack([value.sum(axis=1), slope @ signed.T, hessians])
+
+
 def _unpack(total: np.ndarray, size: int) -> Iterator[Derivatives]:
     rows, columns = np.triu_indices(size)
     hessians = np.empty((len(total), size, size))

@@ -16,8 +16,9 @@ def log_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The loss of logistic regression, computed without overflow at any margin."""
     odds = np.exp(-np.abs(margin))
     likelier = 1 / (1 + odds)
-    unlikelier = odds * likelier
-    return np.log1p(odds) - np.minimum(margin, 0), -np.where(margin > 0, unlikelier, likelier), likelier * unlikelier
+    # The odds are at most 1, so this picks them for a positive margin and 1 otherwise, without a costly branch.
+    missed = np.maximum(odds, margin <= 0) * likelier
+    return np.log1p(odds) - np.minimum(margin, 0), -missed, likelier * (odds * likelier)
 
 
 def cautious_log_loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

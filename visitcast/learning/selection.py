@@ -103,7 +103,12 @@ def tree_importances(data: Labelled, trees: int = 50, depth: int = 5, seed: int
         forest = RandomForestRegressor(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", weightCol="copies", seed=seed
         )
-        per_tree = [tree.featureImportances.toArray() for tree in forest.fit(_forest_rows(data)).trees]
+        # The forest reads its input several times before it grows a tree, and would sort it anew each time.
+        rows = _forest_rows(data).persist()
+        try:
+            per_tree = [tree.featureImportances.toArray() for tree in forest.fit(rows).trees]
+        finally:
+            rows.unpersist()
         shares = np.array([tree for tree in per_tree if tree.any()] or shares)
     return [
         TreeImportance(name, mean, deviation, mean >= 1 / len(data.features))
